@@ -26,12 +26,13 @@ def add_levels(applicants: DataFrame, tables: LoanTables) -> DataFrame:
     """Add the worst level per source (NULL without rows there), the worst of all and the number of late sources."""
     months = with_expressions(tables["bureau_balance"], bureau.MONTH_FLAGS)
     per_loan = months.groupBy(BUREAU_LOAN).agg(*named(level="max(bureau_bal_is_dpd + bureau_bal_is_dpd_over120)"))
+    payments = instalments.add_row_features(tables["installments_payments"])
     # A severely late row has both flags set, so their sum is its level.
     rated_rows = {
         "bureau_level": (bureau.add_row_features(tables["bureau"]), "bureau_is_dpd + bureau_is_dpd_over120"),
         "bureau_bal_level": (bureau.with_applicant(per_loan, tables["bureau"]), "level"),
         "pos_level": (pos.add_row_features(tables["pos_cash_balance"]), "pos_is_dpd + pos_is_dpd_over_120"),
-        "ins_level": (instalments.add_row_features(tables["installments_payments"]), "ins_is_dpd + ins_is_dpd_over_120"),
+        "ins_level": (payments, "ins_is_dpd + ins_is_dpd_over_120"),
         "card_level": (cards.add_row_features(tables["credit_card_balance"]), "card_is_dpd + card_is_dpd_over_120"),
     }
     worst = [rows.groupBy(APPLICANT).agg(*named({name: f"max({level})"})) for name, (rows, level) in rated_rows.items()]

@@ -33,7 +33,7 @@ class TreeSettings:
         return self if rounds is None else replace(self, rounds=rounds)
 
     def estimator(self, label: str) -> GBTClassifier:
-        """The MLlib learner. It grows trees level by level, so the leaf limit becomes the depth that keeps within it."""
+        """The MLlib learner. It grows trees level by level, so the leaf limit becomes a depth that keeps to it."""
         return GBTClassifier(
             labelCol=label,
             maxIter=self.rounds,

@@ -41,7 +41,11 @@ def per_column(table: DataFrame, statistics: Statistics) -> DataFrame:
 
 def null_counts(table: DataFrame) -> DataFrame:
     """Every column with its type and its numbers of filled and missing values."""
-    return per_column(table, lambda value, _: {"n_filled": f"count({value})", "n_missing": f"count(*) - count({value})"})
+
+    def statistics(value: str, _: DataType) -> dict[str, str]:
+        return {"n_filled": f"count({value})", "n_missing": f"count(*) - count({value})"}
+
+    return per_column(table, statistics)
 
 
 def content_summary(table: DataFrame) -> DataFrame:

@@ -107,8 +107,8 @@ class Distribution:
 
     def density_histogram(self) -> DataFrame:
         """A histogram with the Freedman-Diaconis number of bins, or the square root of n if the quartiles coincide."""
-        width = "2 * (q3 - q1) * pow(n, -1D / 3)"
-        return self.histogram(f"least({MAX_DENSITY_BINS}, coalesce(ceil(try_divide(hi - lo, {width})), floor(sqrt(n))))")
+        by_spread = "ceil(try_divide(hi - lo, 2 * (q3 - q1) * pow(n, -1D / 3)))"
+        return self.histogram(f"least({MAX_DENSITY_BINS}, coalesce({by_spread}, floor(sqrt(n))))")
 
     def kernel_density(self, points: int = 200, overhang: float = 3) -> DataFrame:
         """The Gaussian kernel density on an even grid: ``point_no``, ``x``, ``density``, ``bandwidth`` and ``n``.
@@ -146,7 +146,7 @@ class Distribution:
     def coarsened(self, cells_per_bandwidth: int = 64) -> Distribution:
         """Merge neighbouring values into their centre of mass, for a fast ``kernel_density`` of very many values.
 
-        At z bandwidths from a cell its kernel is off by a share of at most ``|z*z - 1| / (8 * cells_per_bandwidth**2)``.
+        At z bandwidths away a cell's kernel is off by a share of up to ``|z*z - 1| / (8 * cells_per_bandwidth**2)``.
         """
         centres = (
             self._beside(self._bandwidths())

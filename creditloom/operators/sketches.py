@@ -29,7 +29,7 @@ def distinct_counts(table: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def quantiles(table: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
-    """Per column and ``percent``, an ``estimate`` among its ``n`` finite values, at most ``1 / accuracy`` off in rank."""
+    """Per column and ``percent``, an ``estimate`` among its ``n`` finite values, within ``1 / accuracy`` in rank."""
     sketches = _sketch_columns(table, columns, [], is_finite("value"), [share / 100 for share in percents], accuracy)
     estimates = sketches.selectExpr("column_name", "n", "posexplode(points) AS (position, estimate)")
     return estimates.selectExpr("column_name", f"array({literal_list(percents)})[position] AS percent", "n", "estimate")

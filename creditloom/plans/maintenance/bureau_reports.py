@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import bureau
 from creditloom.operators.cleaning import nans_to_nulls
-from creditloom.operators.columns import named, with_expressions
+from creditloom.operators.columns import named
 from creditloom.operators.incremental import former, refresh_summary, upsert_newer
 from creditloom.sources import files
 from creditloom.sources.keyed_table import KeyedTable
@@ -47,9 +47,18 @@ def refresh_bureau_profile(spark: SparkSession, data_dir: str, output_dir: str |
     loans = stored_loans(tables, folder)
     profile = KeyedTable(spark, files.child(folder, "profile"), APPLICANT)
     months = tables["bureau_balance"]
-    if not profile.version():
-        refresh_summary(profile, loans, lambda rows: with_expressions(bureau.profile(rows, months), {"refreshed": "false"}))
 
+    def first_build(all_loans: DataFrame) -> DataFrame:
+        return bureau.profile(all_loans, months).selectExpr("*", "false AS refreshed")
+
+    def recompute(touched_loans: DataFrame) -> DataFrame:
+        # Once stored their size is known, so that a few loans can be broadcast to pick their months out of the scan.
+        touched_loans = materialize(touched_loans, "touched_loans")
+        their_months = months.join(touched_loans, BUREAU_LOAN, "left_semi")
+        return bureau.profile(touched_loans, their_months).selectExpr("*", "true AS refreshed")
+
+    if not profile.version():
+        refresh_summary(profile, loans, first_build)
     apply_reports(loans, tables["bureau_updates"])
-    refresh_summary(profile, loans, lambda rows: with_expressions(bureau.profile(rows, months), {"refreshed": "true"}))
+    refresh_summary(profile, loans, recompute)
     return bureau.compact_view(profile.read())

@@ -25,13 +25,13 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_previous_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the delivered files into a typed table and set bad lines aside. A rerun loads only the files that are new."""
+    """Load the delivered files into a typed table and set bad lines aside. A rerun loads only new files."""
     folder = output_folder(spark, output_dir, "ingest_previous_csv")
     return _ingest(LoanTables(spark, data_dir), folder).typed_rows()
 
 
 def quarantined_previous_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the delivered files likewise, and list the lines that were set aside and why, to send back to their source."""
+    """Load the delivered files likewise, and list the lines that were set aside and why, for their senders."""
     folder = output_folder(spark, output_dir, "quarantined_previous_lines")
     return _ingest(LoanTables(spark, data_dir), folder).quarantine()
 
@@ -51,7 +51,8 @@ def previous_profile_from_files(spark: SparkSession, data_dir: str, output_dir:
     upsert_newer(history, _ingest(tables, folder).typed_rows(), newest_by=["file_id", "line_no"])
 
     merged = history.read()
-    return previous.profile(merged).join(merged.groupBy(APPLICANT).agg(*named(n_from_files="count(file_id)")), APPLICANT)
+    origins = merged.groupBy(APPLICANT).agg(*named(n_from_files="count(file_id)"))
+    return previous.profile(merged).join(origins, APPLICANT)
 
 
 def _ingest(tables: LoanTables, folder: str) -> deliveries.DeliveryStore:

@@ -32,9 +32,10 @@ GRAINS = {
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans and skew on each of the nine links between the tables, to show which history the features lose."""
     tables = LoanTables(spark, data_dir)
+    audits = {(child, key): link_audit(tables[child], tables[parent], key) for child, key, parent in LINKS}
     return stack_tables(
-        link_audit(tables[child], tables[parent], key).selectExpr(f"'{child}' AS child_table", f"'{key}' AS key_column", "*")
-        for child, key, parent in LINKS
+        audit.selectExpr(f"'{child}' AS child_table", f"'{key}' AS key_column", "*")
+        for (child, key), audit in audits.items()
     )
 
 

@@ -42,7 +42,8 @@ CHARTS = {
 def numeric_histograms(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
     """A histogram of income and of every other numeric application column."""
     labelled = LoanTables(spark, data_dir)["application_train"]
-    return Distribution.moments(melt(labelled, feature_names(labelled)), ["column_name"]).histogram(bins).drop("density")
+    cells = melt(labelled, feature_names(labelled))
+    return Distribution.moments(cells, ["column_name"]).histogram(bins).drop("density")
 
 
 def income_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def income_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve of all incomes, on 200 points."""
-    return Distribution.moments(_cells(spark, data_dir, [INCOME]), ["column_name"]).kernel_density().drop("column_name", "n")
+    incomes = _cells(spark, data_dir, [INCOME])
+    return Distribution.moments(incomes, ["column_name"]).kernel_density().drop("column_name", "n")
 
 
 def numeric_box_summaries(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MAIN_COLUMNS) -> DataFrame:
@@ -89,7 +91,7 @@ def violins_by_target(spark: SparkSession, data_dir: str, *, columns: Sequence[s
 
 
 def distribution_by_target(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MAIN_COLUMNS) -> DataFrame:
-    """The main application columns of good and of bad loans, as density bars and curves. Each class has its own bins."""
+    """The main application columns of good and of bad loans, each class with its own density bars and curve."""
     classes = _by_target(spark, data_dir, columns)
     charts = {
         "bars": classes.density_histogram().withColumnsRenamed({"bin_no": "point_no", "bin_low": "x"}),

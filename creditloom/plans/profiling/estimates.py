@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import instalments, matrix
 from creditloom.operators import sketches
-from creditloom.operators.columns import melt, numeric_columns, stack_labelled
+from creditloom.operators.columns import melt, numeric_columns, stack_labelled, with_expressions
 from creditloom.operators.distributions import Distribution
 from creditloom.operators.joins import lookup
 from creditloom.plans.profiling.charts import COMPARISON_CAP
@@ -37,7 +37,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_payment_box_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and lateness of all past payments of good and of bad applicants, as boxes with sketched quartiles."""
     tables = LoanTables(spark, data_dir)
-    payments = tables["installments_payments"].selectExpr(APPLICANT, "amt_payment", f"{instalments.DAYS_LATE} AS days_late")
+    payments = with_expressions(tables["installments_payments"], {"days_late": instalments.DAYS_LATE})
     labelled = lookup(payments, tables["application_train"].select(APPLICANT, TARGET), [APPLICANT])
     cells = melt(labelled, ["amt_payment", "days_late"], [TARGET]).withColumnRenamed("column_name", "measure")
     boxes = Distribution.sketched(cells, ["measure", TARGET]).box()

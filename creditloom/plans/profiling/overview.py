@@ -75,7 +75,8 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     pairs = [(split, name) for split in ("train", "test") for name in HISTORY_TABLES]
-    complete = small_table(spark, pairs, "split string, source_table string").join(found, ["split", "source_table"], "left")
+    every_pair = small_table(spark, pairs, "split string, source_table string")
+    complete = every_pair.join(found, ["split", "source_table"], "left")
     return complete.fillna(0, ["n_applicants", "n_with_history", "n_rows", "max_rows"])
 
 

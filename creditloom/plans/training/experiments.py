@@ -43,7 +43,8 @@ def early_stopping_curve(
 def feature_importance(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:
     """The raw application columns ranked by how often the early-stopped model splits on them."""
     examples = _raw_examples(LoanTables(spark, data_dir), scratch_path(spark, "codes"))
-    return fit_with_early_stopping(examples, IS_VALID, LIGHT.limited_to(rounds)).best.importance(spark).drop("gain_share")
+    fit = fit_with_early_stopping(examples, IS_VALID, LIGHT.limited_to(rounds))
+    return fit.best.importance(spark).drop("gain_share")
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:

@@ -64,8 +64,8 @@ def validate(deliveries: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def infer_types(deliveries: DataFrame) -> DataFrame:
     """Per header name, the files that have it, the kinds of field in well-formed lines, and the type that fits all."""
-    lines = _data_lines(deliveries, header="header")
-    cells = lines.selectExpr("inline(if(size(fields) = size(header), arrays_zip(header, fields), NULL)) AS (name, text)")
+    pairs = "if(size(fields) = size(header), arrays_zip(header, fields), NULL)"
+    cells = _data_lines(deliveries, header="header").selectExpr(f"inline({pairs}) AS (name, text)")
     kinds = cells.selectExpr("name AS column_name", f"{field_kind('text')} AS kind")
     # A mention in a header is one more kind of cell, which keeps the columns that never have a field.
     mentions = _with_header(deliveries).selectExpr("explode(array_distinct(header)) AS column_name", "'header' AS kind")
@@ -80,7 +80,7 @@ class DeliveryStore:
         self._types = types
 
     def load(self, deliveries: DataFrame) -> None:
-        """Parse the files that were not loaded before, in one pass. Their lines and ids are stored together or not at all."""
+        """Parse the files that are new, in one pass. Their lines and their ids are stored together or not at all."""
         new = deliveries.join(self._journal.read("files", "file_id bigint"), "file_id", "left_anti")
         if new.isEmpty():
             return

@@ -34,7 +34,7 @@ class KeyedTable:
         return int(self._current()[-1].label.rpartition("-")[2])
 
     def read(self) -> DataFrame:
-        """The current rows. While the changes are small Spark broadcasts their keys, and the snapshot is not shuffled."""
+        """The current rows. While the changes are small their keys are broadcast, and the snapshot is not shuffled."""
         base, *later = self._current()
         snapshot = self._spark.read.parquet(base.path)
         if not later:
@@ -77,7 +77,7 @@ class KeyedTable:
 
     def _read_changes(self, entries: Sequence[Entry]) -> DataFrame:
         reader = self._spark.read.schema(self._spark.read.parquet(entries[0].path).schema)
-        return stack_tables(reader.parquet(entry.path).selectExpr("*", f"{entry.number} AS _version") for entry in entries)
+        return stack_tables(reader.parquet(path).selectExpr("*", f"{number} AS _version") for number, _, path in entries)
 
     def _write(self, kind: str, rows: DataFrame, position: int) -> None:
         with self._journal.writing(f"{kind}-{position}") as path:
