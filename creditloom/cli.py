@@ -29,7 +29,6 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "int | None": {"type": _count_or_all, "metavar": "N|all"},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
-    "bool | None": {"action": argparse.BooleanOptionalAction},
     "Sequence[str]": {"nargs": "+"},
     "Measures": {"type": json.loads, "metavar": "JSON"},
 }
@@ -41,7 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of the source tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             required = parameter.default is parameter.empty

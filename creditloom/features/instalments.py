@@ -92,20 +92,33 @@ def recency_windows(payments: DataFrame, look_back_days: Sequence[int] = LOOK_BA
 
 
 def repayment_summary(previous: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each approved earlier loan beside what was paid on it, and how late; NULL if it has no payment rows."""
-    per_loan = (
+    """Each approved earlier loan beside what was paid on it, and how late; NULL if it has no payment rows.
+
+    Nearly every payment has an instalment number of its own, so ``count(DISTINCT)`` would shuffle the whole table.
+    The numbers are set as bits in 64-bit words instead, which is as exact and leaves about one row per loan.
+    """
+    per_word = (
         add_row_features(payments)
-        .groupBy(PREVIOUS_LOAN)
+        .groupBy(PREVIOUS_LOAN, *named(word="shiftright(num_instalment_number, 6)"))
         .agg(
             *named(
                 n_payments="count(*)",
-                n_instalments="count(DISTINCT num_instalment_number)",
+                instalment_bits="bit_or(shiftleft(1L, num_instalment_number & 63))",
                 n_late="sum(ins_is_dpd)",
                 max_days_late="max(sk_dpd)",
-                amt_paid=nan_to_null("coalesce(sum(double(amt_payment)), 0)"),
+                amt_paid="sum(double(amt_payment))",
             )
         )
     )
+    per_loan = per_word.groupBy(PREVIOUS_LOAN).agg(
+        *named(
+            n_payments="sum(n_payments)",
+            n_instalments="coalesce(sum(bit_count(instalment_bits)), 0)",
+            n_late="sum(n_late)",
+            max_days_late="max(max_days_late)",
+            amt_paid=nan_to_null("coalesce(sum(amt_paid), 0)"),
+        )
+    )
     approved = previous.where(f"{STATUS} = '{APPROVED}'").select(
         PREVIOUS_LOAN, APPLICANT, *named(amt_credit=nan_to_null("double(amt_credit)"))
     )

@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 
 from creditloom.concurrency import run_concurrently
 from creditloom.features import applications, bureau, cards, instalments, pos, previous
-from creditloom.operators.cleaning import fill_constant
 from creditloom.operators.columns import numeric_columns, pack_columns
-from creditloom.operators.encoding import build_dictionary, encode_text
 from creditloom.operators.joins import star_join
-from creditloom.sources import files
 from creditloom.sources.schemas import APPLICANT, APPLICATION_MEASURES, TARGET
 from creditloom.sources.tables import LoanTables
-from creditloom.sources.workspace import store
 
 # The history blocks, and the prefix of the columns of each.
 BLOCK_PREFIXES = {
@@ -35,9 +31,6 @@ FEATURE_SETS = {
     "all_history": tuple(BLOCK_PREFIXES),
 }
 
-# What stands for a missing number where the raw application columns are the only features.
-MISSING_NUMBER = -999
-
 
 def history_blocks(tables: LoanTables, feature_set: str) -> dict[str, DataFrame]:
     """The per-applicant tables of a feature set, by name. Only the histories it needs are opened, side by side."""
@@ -59,19 +52,6 @@ def feature_table(rows: DataFrame, tables: LoanTables, feature_set: str) -> Data
     return star_join(applications.add_features(rows), history_blocks(tables, feature_set).values(), APPLICANT)
 
 
-def store_dictionary(rows: DataFrame, folder: str) -> DataFrame:
-    """Store codes for the text of applications. Labelled rows come first, so new ones never change their codes."""
-    return store(build_dictionary(rows, APPLICANT, last=f"{TARGET} IS NULL"), files.child(folder, "dictionary"))
-
-
-def model_inputs(rows: DataFrame, tables: LoanTables, feature_set: str, dictionary: DataFrame) -> DataFrame:
-    """A feature set as numbers only. Text is coded while the rows are still narrow, before history is attached."""
-    coded = encode_text(rows, dictionary, APPLICANT)
-    if feature_set == "applications":
-        return fill_constant(coded, MISSING_NUMBER, exclude=[TARGET])
-    return feature_table(coded, tables, feature_set)
-
-
 def feature_names(table: DataFrame) -> list[str]:
     """Every numeric column but the applicant and the target."""
     return numeric_columns(table, exclude=(APPLICANT, TARGET))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from creditloom.functions.sql import literal, literal_list
 
@@ -35,24 +35,29 @@ def is_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     return f"coalesce({text} IN ({literal_list(tokens)}), true)"
 
 
-def parse_field(
-    text: str, data_type: str, tokens: Sequence[str] = MISSING_TOKENS, *, allow_infinity: bool = False
-) -> str:
-    """The field as a value of ``data_type``; NULL if it is missing or does not fit. Nothing is trimmed."""
-    fits = f"NOT {is_missing(text, tokens)}"
-    if data_type in INTEGER_TYPES:
-        fits += f" AND {text} RLIKE {literal(_INTEGER)}"
-    elif data_type in FLOAT_TYPES:
-        fits += f" AND {text} RLIKE {literal(f'{_DECIMAL}|{_INFINITY}' if allow_infinity else _DECIMAL)}"
-    return f"if({fits}, try_cast({text} AS {data_type}), NULL)"
+def parse_exactly(text: str, data_type: str) -> str:
+    """The field as a value of ``data_type``, or NULL. A number must be plain digits or a decimal, with no spaces."""
+    value = f"try_cast({text} AS {data_type})"
+    if data_type not in INTEGER_TYPES + FLOAT_TYPES:
+        return value
+    return f"if({text} RLIKE {literal(_INTEGER if data_type in INTEGER_TYPES else _DECIMAL)}, {value}, NULL)"
 
 
-def field_kind(text: str, tokens: Sequence[str] = MISSING_TOKENS, *, allow_infinity: bool = False) -> str:
-    """The first of 'missing', 'integer', 'decimal' and 'text' that describes a field."""
+def parse_loosely(text: str, data_type: str) -> str:
+    """The same, but a number may also have outer spaces or be an infinity. Most fields then need no pattern match."""
+    value = f"try_cast({text} AS {data_type})"
+    if data_type not in FLOAT_TYPES:
+        return value
+    is_number = f"right({text}, 1) BETWEEN '0' AND '9' OR trim({text}) RLIKE {literal(f'{_DECIMAL}|{_INFINITY}')}"
+    return f"if({is_number}, {value}, NULL)"
+
+
+def field_kind(text: str, parse: Callable[[str, str], str], tokens: Sequence[str] = MISSING_TOKENS) -> str:
+    """The first of 'missing', 'integer', 'decimal' and 'text' that describes a field, under one of the two parsers."""
     return f"""CASE
         WHEN {is_missing(text, tokens)} THEN 'missing'
-        WHEN {parse_field(text, "bigint", tokens)} IS NOT NULL THEN 'integer'
-        WHEN {parse_field(text, "double", tokens, allow_infinity=allow_infinity)} IS NOT NULL THEN 'decimal'
+        WHEN {parse(text, "bigint")} IS NOT NULL THEN 'integer'
+        WHEN {parse(text, "double")} IS NOT NULL THEN 'decimal'
         ELSE 'text'
     END"""
 

@@ -17,7 +17,7 @@ from creditloom.modelling.examples import Examples
 from creditloom.modelling.settings import TreeSettings
 from creditloom.operators.columns import small_table
 from creditloom.sources import files
-from creditloom.sources.schemas import TARGET
+from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.workspace import shared_folder
 
 
@@ -110,3 +110,17 @@ class Ensemble:
             [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
             for tree, weight in zip(trees, self.model.treeWeights, strict=True)
         ]
+
+
+def averaged_scores(models: Sequence[Ensemble], examples: Examples) -> DataFrame:
+    """Per applicant, ``score_<i>`` from each model, their mean ``score`` and their ``spread``, without a shuffle."""
+    names = [f"score_{number}" for number in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        examples = model.score(examples, name)
+    scores = f"array({', '.join(names)})"
+    return examples.rows.selectExpr(
+        APPLICANT,
+        *names,
+        f"({' + '.join(names)}) / {len(names)} AS score",
+        f"array_max({scores}) - array_min({scores}) AS spread",
+    )

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from creditloom.functions.sql import quoted
 from creditloom.operators.columns import numeric_columns, with_expressions
 from creditloom.sources.schemas import APPLICANT, TARGET
-from creditloom.sources.workspace import materialize
+from creditloom.sources.workspace import checkpoint
 
 # MLlib takes only finite numbers. Infinities are clamped and gaps go below them all, where one split sets them apart.
 LARGEST = 1e30
 MISSING = -1e31
 
+_FEWEST_ROWS_PER_TASK = 4_000
+_MOST_ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -36,9 +39,14 @@ class Examples:
         arrays = table.selectExpr(*kept, f"transform(array({cells}), {finite}) AS features")
         return cls(arrays.withColumn("features", array_to_vector("features")), names)
 
-    def stored(self) -> Examples:
-        """Computed once, so that fitting and scoring, and the recovery of a lost executor, start from a plain scan."""
-        return replace(self, rows=materialize(self.rows, "examples"))
+    def checkpointed(self, n_rows: int) -> Examples:
+        """Computed once and spread evenly, so that every fit, and recovery from a lost executor, starts from here.
+
+        Each partition sends a histogram of every feature for every tree node, so partitions should not be too small.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
+        return replace(self, rows=checkpoint(self.rows.repartition(partitions, APPLICANT)))
 
     def where(self, condition: str) -> Examples:
         """Only the rows that meet a condition."""

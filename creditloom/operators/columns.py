@@ -73,7 +73,9 @@ def melt(
     cells = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in columns)
     names = f"CAST(array({literal_list(columns)}) AS array<string>)"
     kept = [quoted(name) for name in keep]
-    exploded = table.selectExpr(*kept, f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (_position, _cell)")
+    # The array gets a projection of its own: Spark generates no code for an explode whose input is over 100 columns.
+    narrow = table.selectExpr(*kept, f"CAST(array({cells}) AS array<{data_type}>) AS _cells")
+    exploded = narrow.selectExpr(*kept, "posexplode(_cells) AS (_position, _cell)")
     return exploded.selectExpr(*kept, f"{names}[_position] AS column_name", f"_cell AS {quoted(value)}")
 
 

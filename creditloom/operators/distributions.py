@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.missing import is_finite
 from creditloom.operators.columns import named, with_expressions
@@ -14,8 +15,8 @@ from creditloom.operators.ordering import running_totals
 from creditloom.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-LOW_FENCE = "q1 - 1.5D * (q3 - q1)"
-HIGH_FENCE = "q3 + 1.5D * (q3 - q1)"
+_LOW_FENCE = "q1 - 1.5D * (q3 - q1)"
+_HIGH_FENCE = "q3 + 1.5D * (q3 - q1)"
 
 MAX_DENSITY_BINS = 50
 NEGLIGIBLE_DENSITY = 1e-200
@@ -39,6 +40,7 @@ class Distribution:
     values: DataFrame
     summary: DataFrame
     groups: Sequence[str]
+    few_groups: bool
 
     @classmethod
     def exact(cls, cells: DataFrame, groups: Sequence[str]) -> Distribution:
@@ -55,7 +57,7 @@ class Distribution:
                 **{name: _interpolated(share) for name, share in QUARTILES.items()},
             )
         )
-        return cls(counts, pin_summary(summary), groups)
+        return cls._pinned(counts, summary, groups)
 
     @classmethod
     def sketched(cls, cells: DataFrame, groups: Sequence[str], accuracy: int = 10_000) -> Distribution:
@@ -71,7 +73,12 @@ class Distribution:
         summary = values.groupBy(*groups).agg(
             *named(n="count(*)", lo="min(value)", hi="max(value)", std="stddev_samp(value)", **more)
         )
-        return cls(values, pin_summary(summary), groups)
+        return cls._pinned(values, summary, groups)
+
+    @classmethod
+    def _pinned(cls, values: DataFrame, summary: DataFrame, groups: Sequence[str]) -> Distribution:
+        pinned = pin_summary(summary)
+        return cls(values, pinned, groups, few_groups=pinned.isLocal())
 
     def where(self, condition: str) -> Distribution:
         """Only the groups that meet a condition on the group columns."""
@@ -157,7 +164,7 @@ class Distribution:
 
     def box(self) -> DataFrame:
         """``n``, the quartiles, the furthest values within 1.5 IQR of them, and how many values lie beyond those."""
-        within = f"value BETWEEN {LOW_FENCE} AND {HIGH_FENCE}"
+        within = f"value BETWEEN {_LOW_FENCE} AND {_HIGH_FENCE}"
         return (
             self._beside(self.summary)
             .groupBy(*self.groups, "n", *QUARTILES)
@@ -165,12 +172,21 @@ class Distribution:
                 *named(
                     whisker_low=f"min(value) FILTER (WHERE {within})",
                     whisker_high=f"max(value) FILTER (WHERE {within})",
-                    n_low=f"sum(if(value < {LOW_FENCE}, weight, 0))",
-                    n_high=f"sum(if(value > {HIGH_FENCE}, weight, 0))",
+                    n_low=f"sum(if(value < {_LOW_FENCE}, weight, 0))",
+                    n_high=f"sum(if(value > {_HIGH_FENCE}, weight, 0))",
                 )
             )
         )
 
+    def outliers(self, cells: DataFrame) -> DataFrame:
+        """The rows of ``cells`` that lie beyond the whiskers, with the ``side`` and the ``fence`` they have passed."""
+        beside = replace(self, values=cells.where(is_finite("value")))._beside(self.summary)
+        return beside.where(f"value NOT BETWEEN {_LOW_FENCE} AND {_HIGH_FENCE}").selectExpr(
+            *cells.columns,
+            "if(value < q1, 'low', 'high') AS side",
+            f"if(value < q1, {_LOW_FENCE}, {_HIGH_FENCE}) AS fence",
+        )
+
     def violin_curve(self) -> DataFrame:
         """The outline of a violin: the kernel density on 100 points that reach two bandwidths past the data."""
         return self.kernel_density(points=100, overhang=2)
@@ -185,7 +201,7 @@ class Distribution:
         return with_expressions(spread, {"bandwidth": _BANDWIDTH})
 
     def _beside(self, statistics: DataFrame) -> DataFrame:
-        return join_null_safe(self.values, statistics, self.groups)
+        return join_null_safe(self.values, F.broadcast(statistics) if self.few_groups else statistics, self.groups)
 
 
 def _interpolated(share: float) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterable, Sequence
 
@@ -23,10 +24,14 @@ def star_join(base: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFra
     """Attach tables that have one row per key, keeping every row of ``base``.
 
     Blocks that come out of an aggregate on ``key`` are already partitioned by it, so only ``base`` is shuffled, once.
+    Each table passes through the joins as one struct, which is copied as a block of bytes instead of field by field.
     """
-    for block in blocks:
-        base = base.join(block, key, "left")
-    return base
+    folded = []
+    for position, table in enumerate([base, *blocks]):
+        fields = ", ".join(quoted(name) for name in table.columns if name != key)
+        folded.append(table.selectExpr(quoted(key), f"struct({fields}) AS _table_{position}"))
+    joined = functools.reduce(lambda left, right: left.join(right, key, "left"), folded)
+    return joined.selectExpr(quoted(key), *(f"_table_{position}.*" for position in range(len(folded))))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,11 +42,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def pin_summary(summary: DataFrame) -> DataFrame:
-    """Compute per-group statistics now, ready to be joined back: broadcast if there are few, and stored otherwise."""
+    """Compute per-group statistics now: as a local table (see ``isLocal``) if they prove few, else as a stored one."""
     rows = summary.limit(MAX_SUMMARY_ROWS + 1).collect()
     if len(rows) > MAX_SUMMARY_ROWS:
         return materialize(summary, "summary")
-    return F.broadcast(small_table(summary.sparkSession, rows, summary.schema))
+    return small_table(summary.sparkSession, rows, summary.schema)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:

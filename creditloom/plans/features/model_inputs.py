@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.concurrency import run_concurrently
 from creditloom.features import matrix
+from creditloom.features.preparation import MISSING_NUMBER, Preparation, application_dictionary
 from creditloom.operators.cleaning import fill_constant
 from creditloom.operators.column_stats import null_counts
 from creditloom.operators.columns import stack_labelled, text_columns
-from creditloom.operators.encoding import build_dictionary, encode_text
+from creditloom.operators.encoding import encode_text
 from creditloom.operators.splits import fold_rule, holdout_rule, split_by_label
 from creditloom.sources import files
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.tables import LoanTables
-from creditloom.sources.workspace import materialize, output_folder, store
+from creditloom.sources.workspace import checkpoint, output_folder, store
 
 
 def category_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``dictionary``: the code of every text value in the applications, and where and how often it occurs."""
     folder = output_folder(spark, output_dir, "category_dictionary")
-    return matrix.store_dictionary(LoanTables(spark, data_dir)["applications"], folder)
+    return _store_dictionary(LoanTables(spark, data_dir)["applications"], folder)
 
 
 def encode_new_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def encode_new_applications(spark: SparkSession, data_dir: str, output_dir: str
     """
     tables = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "encode_new_applications")
-    dictionary = store(build_dictionary(tables["application_train"], APPLICANT), files.child(folder, "dictionary"))
+    dictionary = _store_dictionary(tables["application_train"], folder)
     new = tables["application_test"]
     return encode_text(new.select(APPLICANT, *text_columns(new)), dictionary, APPLICANT, unseen_count="n_unseen")
 
@@ -42,15 +43,15 @@ def prepare_application_inputs(spark: SparkSession, data_dir: str, output_dir: s
     """
     rows = LoanTables(spark, data_dir)["applications"]
     folder = output_folder(spark, output_dir, "prepare_application_inputs")
-    coded = materialize(encode_text(rows, matrix.store_dictionary(rows, folder), APPLICANT), "coded")
-    filled = fill_constant(coded, matrix.MISSING_NUMBER)
+    coded = checkpoint(encode_text(rows, _store_dictionary(rows, folder), APPLICANT))
+    filled = fill_constant(coded, MISSING_NUMBER)
     report = stack_labelled({"before": null_counts(coded), "after": null_counts(filled)}, "stage")
     delivered, _ = run_concurrently(
         spark,
-        lambda: _store_by_label(filled, folder, missing=matrix.MISSING_NUMBER),
+        lambda: _store_by_label(filled, folder, missing=MISSING_NUMBER),
         lambda: store(report, files.child(folder, "null_report")),
     )
-    return matrix.compact_view(delivered.fillna({TARGET: matrix.MISSING_NUMBER}), rows)
+    return matrix.compact_view(delivered.fillna({TARGET: MISSING_NUMBER}), rows)
 
 
 def model_input_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,10 +59,11 @@ def model_input_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     tables = LoanTables(spark, data_dir)
     rows = tables["applications"]
     folder = output_folder(spark, output_dir, "model_input_tables")
-    inputs = matrix.model_inputs(rows, tables, "all_history", matrix.store_dictionary(rows, folder))
-    inputs = materialize(inputs, "inputs")
-    matrix.check_row_count(inputs, rows)
-    return matrix.compact_view(_store_by_label(inputs, folder), rows)
+    preparation = Preparation.learn(rows, "all_history")
+    preparation.save(folder)
+    stored = _store_by_label(checkpoint(preparation.apply(rows, tables)), folder)
+    matrix.check_row_count(stored, rows)
+    return matrix.compact_view(stored, rows)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,10 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr(APPLICANT, TARGET, f"{fold_rule(labelled, APPLICANT)} AS fold")
 
 
+def _store_dictionary(rows: DataFrame, folder: str) -> DataFrame:
+    return store(application_dictionary(rows), files.child(folder, "dictionary"))
+
+
 def _store_by_label(table: DataFrame, folder: str, missing: float | None = None) -> DataFrame:
     """Store the labelled rows, and the others without a target, and return both with a last column ``split``."""
     labelled, unlabelled = split_by_label(table, TARGET, missing)

@@ -15,15 +15,13 @@ from creditloom.sources.workspace import output_folder, store
 LOADED_TABLES = ("applications", *HISTORY_TABLES)
 
 
-def load_csv_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, multiline: bool | None = None
-) -> DataFrame:
+def load_csv_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the CSV sources in ``data_dir`` as seven typed tables, and report what arrived in each column.
 
     The two application files become one table. A value that does not fit its declared type fails the load. The output
     folder can be the ``data_dir`` of any other job.
     """
-    sources = LoanTables(spark, data_dir, multiline_csv=multiline)
+    sources = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "load_csv_sources")
 
     def load(name: str) -> tuple[str, DataFrame]:

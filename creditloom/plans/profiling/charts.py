@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.matrix import feature_names
-from creditloom.functions.missing import is_finite
 from creditloom.functions.sql import literal_list
 from creditloom.operators.columns import melt, stack_labelled
-from creditloom.operators.distributions import HIGH_FENCE, LOW_FENCE, Distribution
+from creditloom.operators.distributions import Distribution
 from creditloom.sources import files
 from creditloom.sources.schemas import APPLICANT, APPLICATION_MEASURES, TARGET
 from creditloom.sources.tables import LoanTables
@@ -65,19 +64,9 @@ def numeric_box_summaries(spark: SparkSession, data_dir: str, *, columns: Sequen
 
 def income_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants whose income lies more than 1.5 IQR beyond a quartile, with the fence it passed."""
-    incomes = _cells(spark, data_dir, [INCOME], is_finite(INCOME))
-    quartiles = Distribution.exact(incomes, ["column_name"]).summary
-    return (
-        incomes.join(quartiles, "column_name")
-        .where(f"value NOT BETWEEN {LOW_FENCE} AND {HIGH_FENCE}")
-        .selectExpr(
-            APPLICANT,
-            TARGET,
-            f"value AS {INCOME}",
-            "if(value < q1, 'low', 'high') AS side",
-            f"if(value < q1, {LOW_FENCE}, {HIGH_FENCE}) AS fence",
-        )
-    )
+    incomes = _cells(spark, data_dir, [INCOME])
+    outliers = Distribution.exact(incomes, ["column_name"]).outliers(incomes)
+    return outliers.drop("column_name").withColumnRenamed("value", INCOME)
 
 
 def income_violin_by_target(spark: SparkSession, data_dir: str) -> DataFrame:

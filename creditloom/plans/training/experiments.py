@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.concurrency import map_concurrently
+from creditloom.concurrency import map_concurrently, run_concurrently
 from creditloom.features import matrix
 from creditloom.modelling.early_stopping import auc_by_size, best_so_far, ensemble_auc, fit_with_early_stopping
 from creditloom.modelling.ensemble import Ensemble
 from creditloom.modelling.examples import Examples
+from creditloom.modelling.scorer import Scorer
 from creditloom.modelling.settings import LIGHT, LIGHT_WITH_HISTORY, PRESETS, TRIAL_ROUNDS, TUNED
 from creditloom.operators.columns import small_table
-from creditloom.plans.training.inputs import IS_VALID, build_examples, with_holdout
+from creditloom.plans.training.inputs import IS_VALID, holdout_examples
 from creditloom.sources import files
 from creditloom.sources.tables import LoanTables
-from creditloom.sources.workspace import output_folder, scratch_path, store
+from creditloom.sources.workspace import output_folder, require_unused, store
 
 MAX_PRUNING_PASSES = 5
 
@@ -24,14 +23,18 @@ MAX_PRUNING_PASSES = 5
 def early_stopping_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int | None = TRIAL_ROUNDS
 ) -> DataFrame:
-    """Training and held-out AUC after every tree until patience runs out. Stores the ``model`` as of its best tree."""
+    """Training and held-out AUC after every tree until patience runs out. Stores a ``scorer`` as of the best tree."""
     tables = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "early_stopping_curve")
+    require_unused(spark, folder, "scorer")
     settings = LIGHT.limited_to(rounds)
-    fit = fit_with_early_stopping(_raw_examples(tables, folder), IS_VALID, settings)
-    fit.best.save(spark, files.child(folder, "model"))
-
-    train_curve = islice(auc_by_size(fit.grown, fit.training), len(fit.valid_curve))
+    examples, preparation = holdout_examples(tables["application_train"], tables, "applications")
+    fit = fit_with_early_stopping(examples, IS_VALID, settings)
+    train_curve, _ = run_concurrently(
+        spark,
+        lambda: list(auc_by_size(fit.grown.first(len(fit.valid_curve)), fit.training)),
+        lambda: Scorer(preparation, [fit.best]).save(spark, files.child(folder, "scorer")),
+    )
     points = zip(train_curve, fit.valid_curve, best_so_far(fit.valid_curve), strict=True)
     return small_table(
         spark,
@@ -42,7 +45,8 @@ def early_stopping_curve(
 
 def feature_importance(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:
     """The raw application columns ranked by how often the early-stopped model splits on them."""
-    examples = _raw_examples(LoanTables(spark, data_dir), scratch_path(spark, "codes"))
+    tables = LoanTables(spark, data_dir)
+    examples, _ = holdout_examples(tables["application_train"], tables, "applications")
     fit = fit_with_early_stopping(examples, IS_VALID, LIGHT.limited_to(rounds))
     return fit.best.importance(spark).drop("gain_share")
 
@@ -50,7 +54,7 @@ def feature_importance(spark: SparkSession, data_dir: str, *, rounds: int | None
 def compare_feature_sets(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:
     """What each added history is worth: the same model on four growing feature sets, cut from one feature table."""
     tables = LoanTables(spark, data_dir)
-    examples = _full_examples(tables, scratch_path(spark, "codes"))
+    examples, _ = holdout_examples(tables["applications"], tables, "all_history")
     sizes = _split_sizes(examples)
 
     def evaluate(feature_set: str) -> tuple:
@@ -68,7 +72,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, *, rounds: int | No
 
 def compare_tree_settings(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:
     """The three presets by held-out AUC on the raw columns. ``rounds`` limits 'tuned', and the others in proportion."""
-    examples = _raw_examples(LoanTables(spark, data_dir), scratch_path(spark, "codes"))
+    tables = LoanTables(spark, data_dir)
+    examples, _ = holdout_examples(tables["application_train"], tables, "applications")
     sizes = _split_sizes(examples)
     tuned_rounds = TUNED.limited_to(rounds).rounds
     limited = [preset.limited_to(max(1, preset.rounds * tuned_rounds // TUNED.rounds)) for preset in PRESETS.values()]
@@ -87,8 +92,10 @@ def prune_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int | None = TRIAL_ROUNDS
 ) -> DataFrame:
     """Shrink the full feature set by refitting without the features no tree uses. Stores ``kept_features``."""
+    tables = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "prune_features")
-    examples = _full_examples(LoanTables(spark, data_dir), folder)
+    require_unused(spark, folder, "kept_features")
+    examples, _ = holdout_examples(tables["applications"], tables, "all_history")
     kept, passes = list(examples.names), []
     for pass_no in range(1, MAX_PRUNING_PASSES + 1):
         current = examples.restricted_to(kept)
@@ -104,13 +111,5 @@ def prune_features(
     return small_table(spark, passes, "pass_no int, n_features int, dropped array<string>, valid_auc double")
 
 
-def _raw_examples(tables: LoanTables, folder: str) -> Examples:
-    return with_holdout(build_examples(tables["application_train"], tables, "applications", folder))
-
-
-def _full_examples(tables: LoanTables, folder: str) -> Examples:
-    return with_holdout(build_examples(tables["applications"], tables, "all_history", folder))
-
-
 def _split_sizes(examples: Examples) -> tuple[int, int]:
     return tuple(examples.rows.selectExpr("count_if(split = 'train')", f"count_if({IS_VALID})").first())

@@ -1,28 +1,45 @@
-"""The steps that all training jobs begin with."""
+"""The steps that training jobs share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from creditloom.concurrency import run_concurrently
 from creditloom.features import matrix
+from creditloom.features.preparation import Preparation
 from creditloom.modelling.examples import Examples
 from creditloom.operators.splits import holdout_rule
+from creditloom.sources import files
+from creditloom.sources.csv_files import write_score_file
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.tables import LoanTables
+from creditloom.sources.workspace import store
 
 IS_VALID = "split = 'valid'"
 IS_NEW = f"{TARGET} IS NULL"
 
 
-def build_examples(rows: DataFrame, tables: LoanTables, feature_set: str, folder: str) -> Examples:
-    """Stored feature vectors for application rows, checked for lost rows. The text codes are kept in ``folder``."""
-    inputs = matrix.model_inputs(rows, tables, feature_set, matrix.store_dictionary(rows, folder))
-    examples = Examples.of(inputs).stored()
+def build_examples(rows: DataFrame, tables: LoanTables, preparation: Preparation) -> Examples:
+    """Checkpointed feature vectors for application rows, checked for lost and repeated rows."""
+    examples = Examples.of(preparation.apply(rows, tables)).checkpointed(rows.count())
     matrix.check_row_count(examples.rows, rows)
     return examples
 
 
-def with_holdout(examples: Examples) -> Examples:
-    """Add ``split``: 'valid' for a random 30% of the labelled rows, 'train' for the rest, 'test' without a label."""
-    rule = holdout_rule(examples.rows.where(f"NOT {IS_NEW}"), APPLICANT)
-    return examples.with_column("split", f"if({IS_NEW}, 'test', {rule})")
+def holdout_examples(rows: DataFrame, tables: LoanTables, feature_set: str) -> tuple[Examples, Preparation]:
+    """Examples with a ``split``: 'valid' for a random 30% of the labelled rows, 'train' for the rest, else 'test'."""
+    preparation, rule = run_concurrently(
+        tables.spark,
+        lambda: Preparation.learn(rows, feature_set),
+        lambda: holdout_rule(rows.where(f"NOT {IS_NEW}"), APPLICANT),
+    )
+    examples = build_examples(rows, tables, preparation)
+    return examples.with_column("split", f"if({IS_NEW}, 'test', {rule})"), preparation
+
+
+def publish_scores(scores: DataFrame, folder: str) -> DataFrame:
+    """Store all ``scores``, and those of the new applications once more as ``test_scores.csv``."""
+    stored = store(scores, files.child(folder, "scores"))
+    new = stored.where(IS_NEW) if TARGET in stored.columns else stored
+    write_score_file(new, files.child(folder, "test_scores.csv"))
+    return stored

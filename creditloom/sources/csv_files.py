@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.csv_text import MISSING_TOKENS, field_kind, is_missing, narrowest_type, parse_field
+from creditloom.functions.csv_text import MISSING_TOKENS, field_kind, is_missing, narrowest_type, parse_loosely
 from creditloom.functions.sql import literal, quoted
 from creditloom.operators.columns import melt, named, with_expressions
 from creditloom.sources.schemas import APPLICANT, TARGET
@@ -21,25 +21,24 @@ def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
-    *,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of files with the same header. Column names come out in lower case.
 
     ``types`` declares columns by name, in any order. The others are kept and inferred as bigint, double or string,
     which costs one more pass. A malformed line, or a value that does not fit its type, fails the job that reads it.
 
-    Spark cannot split a file whose quoted text may span lines. By default that is allowed only if there are text
-    columns; pass ``multiline=False`` to split large files that are known to have one line per row.
+    Spark cannot split a file in which quoted text spans lines, so a quick scan checks whether any does. Only then is
+    the source read with one task per file.
     """
     declared = {name.lower(): data_type for name, data_type in (types or {}).items()}
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).schema
     names = [name.lower() for name in header.names]
-    if multiline is None:
-        multiline = any(declared.get(name, "string") == "string" for name in names)
-    texts = reader.csv(path, schema=header, multiLine=multiline).toDF(*names)
+    if any(declared.get(name, "string") == "string" for name in names) and _has_open_quote(spark, path):
+        # Left to find the line ending by itself, the parser would also rewrite it inside quoted text.
+        reader = reader.options(multiLine=True, lineSep=_line_ending(spark, path))
+    texts = reader.csv(path, schema=header).toDF(*names)
 
     resolved = declared | infer_types(texts, [name for name in names if name not in declared], missing_tokens)
     return with_expressions(texts, {name: _strict_value(name, resolved[name], missing_tokens) for name in names})
@@ -49,7 +48,7 @@ def infer_types(texts: DataFrame, columns: Sequence[str], missing_tokens: Sequen
     """The narrowest type that holds every value of each of the given text columns."""
     if not columns:
         return {}
-    kind = field_kind("value", missing_tokens, allow_infinity=True)
+    kind = field_kind("value", parse_loosely, missing_tokens)
     cells = melt(texts, columns, data_type="string").selectExpr("column_name", f"{kind} AS kind")
     found = {row.column_name: row.inferred_type for row in type_evidence(cells).collect()}
     return {name: found.get(name, "double") for name in columns}
@@ -72,8 +71,17 @@ def write_score_file(scores: DataFrame, path: str, *, single_file: bool = False)
     write_csv(scores.select(APPLICANT, "score").toDF(APPLICANT.upper(), TARGET.upper()), path, single_file=single_file)
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quotes."""
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
+    return not spark.read.text(path).where(f"({n_quotes}) % 2 = 1").isEmpty()
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    return "\r\n" if spark.read.text(path, lineSep="\n").first().value.endswith("\r") else "\n"
+
+
 def _strict_value(name: str, data_type: str, missing_tokens: Sequence[str]) -> str:
     text = quoted(name)
     complaint = f"raise_error(concat({literal(f'column {name} is declared {data_type} but holds: ')}, {text}))"
-    parsed = parse_field(text, data_type, missing_tokens, allow_infinity=True)
-    return f"coalesce({parsed}, if({is_missing(text, missing_tokens)}, NULL, {complaint}))"
+    return f"if({is_missing(text, missing_tokens)}, NULL, coalesce({parse_loosely(text, data_type)}, {complaint}))"

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.csv_text import INTEGER_TYPES, field_kind, is_missing, parse_field, split_fields
+from creditloom.functions.csv_text import INTEGER_TYPES, field_kind, is_missing, parse_exactly, split_fields
 from creditloom.functions.sql import literal, quoted
 from creditloom.operators.columns import named, with_expressions
 from creditloom.sources import files
@@ -33,7 +33,8 @@ def parse_lines(deliveries: DataFrame, types: Mapping[str, str]) -> DataFrame:
     positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in types)
     lines = _data_lines(deliveries, n_fields="size(header)", positions=f"array({positions})")
     texts = with_expressions(lines, {slot: f"get(fields, positions[{i}])" for i, slot in enumerate(slots.values())})
-    values = with_expressions(texts, {name: parse_field(slots[name], data_type) for name, data_type in types.items()})
+    typed = {name: f"if({is_missing(slot)}, NULL, {parse_exactly(slot, types[name])})" for name, slot in slots.items()}
+    values = with_expressions(texts, typed)
 
     problems = {"fields IS NULL": "broken quoting", "NOT (size(fields) <=> n_fields)": "wrong number of fields"}
     for name, data_type in types.items():
@@ -66,7 +67,7 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
     """Per header name, the files that have it, the kinds of field in well-formed lines, and the type that fits all."""
     pairs = "if(size(fields) = size(header), arrays_zip(header, fields), NULL)"
     cells = _data_lines(deliveries, header="header").selectExpr(f"inline({pairs}) AS (name, text)")
-    kinds = cells.selectExpr("name AS column_name", f"{field_kind('text')} AS kind")
+    kinds = cells.selectExpr("name AS column_name", f"{field_kind('text', parse_exactly)} AS kind")
     # A mention in a header is one more kind of cell, which keeps the columns that never have a field.
     mentions = _with_header(deliveries).selectExpr("explode(array_distinct(header)) AS column_name", "'header' AS kind")
     return type_evidence(kinds.unionByName(mentions), n_files="count_if(kind = 'header')")

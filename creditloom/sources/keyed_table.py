@@ -77,7 +77,9 @@ class KeyedTable:
 
     def _read_changes(self, entries: Sequence[Entry]) -> DataFrame:
         reader = self._spark.read.schema(self._spark.read.parquet(entries[0].path).schema)
-        return stack_tables(reader.parquet(path).selectExpr("*", f"{number} AS _version") for number, _, path in entries)
+        return stack_tables(
+            reader.parquet(entry.path).selectExpr("*", f"{entry.number} AS _version") for entry in entries
+        )
 
     def _write(self, kind: str, rows: DataFrame, position: int) -> None:
         with self._journal.writing(f"{kind}-{position}") as path:

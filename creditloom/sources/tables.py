@@ -20,10 +20,9 @@ class LoanTables:
     may hold either that table or its two halves, and both forms can be read from either.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, multiline_csv: bool | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self._multiline_csv = multiline_csv
         self._paths = {name.lower(): files.child(folder, name) for name in files.list_names(spark, folder)}
         self._opened: dict[str, DataFrame] = {}
 
@@ -51,7 +50,7 @@ class LoanTables:
         if path := self._paths.get(f"{name}.parquet"):
             return _conform(self.spark.read.parquet(path), name)
         if path := self._paths.get(f"{name}.csv"):
-            return read_csv(self.spark, path, DECLARED_TYPES.get(name), multiline=self._multiline_csv)
+            return read_csv(self.spark, path, DECLARED_TYPES.get(name))
         if name == "applications":
             return stack_tables([self["application_train"], self["application_test"].drop(TARGET)])
         if name in APPLICATION_TABLES and self._paths.keys() & {"applications.parquet", "applications.csv"}:

@@ -36,6 +36,12 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return str(folder)
 
 
+def require_unused(spark: SparkSession, folder: str, *names: str) -> None:
+    """Fail before a long job, instead of after it, if any of the outputs it would write exists already."""
+    if taken := sorted(set(names) & set(files.list_names(spark, folder))):
+        raise FileExistsError(f"{folder} already holds {', '.join(taken)}; results are never overwritten")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, removed when the application ends."""
     return files.child(_scratch_root(spark, shared_folder(spark)), _unique(label))
@@ -55,6 +61,12 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return store(table, scratch_path(table.sparkSession, label))
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Like ``materialize`` but as raw rows, which is several times faster for a wide table that is read back whole."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
 @functools.cache
 def _scratch_root(spark: SparkSession, folder: str) -> str:
     return files.make_transient_folder(spark, folder, _unique("scratch"))

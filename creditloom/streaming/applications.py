@@ -9,6 +9,7 @@ from creditloom.features import applications, matrix
 from creditloom.modelling.scorer import Scorer
 from creditloom.modelling.settings import LIGHT, TRIAL_ROUNDS
 from creditloom.operators.joins import star_join
+from creditloom.plans.training.saved_models import train_scorer
 from creditloom.sources import files
 from creditloom.sources.journal import Journal
 from creditloom.sources.schemas import APPLICANT
@@ -56,7 +57,7 @@ def stream_score_applications(
     folder = output_folder(spark, output_dir, "stream_score_applications")
 
     def train(path: str) -> None:
-        Scorer.train(tables, "applications", LIGHT.limited_to(rounds)).save(spark, path)
+        train_scorer(tables, "applications", LIGHT.limited_to(rounds)).save(spark, path)
 
     scorer = Scorer.load(spark, Journal(spark, files.child(folder, "model")).once("scorer", train))
     arrivals = tables.stream("application_test", max_files_per_batch)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.columns import small_table
 from creditloom.session import local_session
+from creditloom.sources import files
 from tests.awkward_data import awkward_rows, write_tables
 from tests.support import AS_IF_LARGE, session_settings
 
@@ -30,6 +31,21 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def crash_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Arm one crash: the next journal write whose path holds a text fails after its data is on disk."""
+    touch, armed = files.touch, set()
+
+    def touch_or_crash(spark: SparkSession, path: str) -> None:
+        for text in [text for text in armed if text in path]:
+            armed.remove(text)
+            raise RuntimeError("simulated crash")
+        touch(spark, path)
+
+    monkeypatch.setattr(files, "touch", touch_or_crash)
+    return armed.add
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
