@@ -10,7 +10,6 @@ from creditloom.features.lateness import lateness_flags
 from creditloom.features.previous import APPROVED, STATUS
 from creditloom.functions.arithmetic import difference, ratio, smoothed_ratio
 from creditloom.functions.missing import nan_to_null
-from creditloom.functions.sql import literal_list
 from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.operators.columns import named, with_expressions
 from creditloom.operators.rollup import ALL_ROWS, Rollup
@@ -42,6 +41,15 @@ MEASURES = {
 }
 ROLLUP = Rollup(MEASURES, {"ins_": ALL_ROWS, "ins_d365": IS_RECENT})
 
+_MEASURES_BY_PERIOD = {
+    PREVIOUS_LOAN: ("count", "nunique"),
+    "ins_is_dpd": ("sum",),
+    "ins_is_dpd_over_120": ("sum",),
+    "sk_dpd": ("max",),
+    "amt_payment": ("sum",),
+    "amt_diff": ("sum",),
+}
+
 
 def add_row_features(payments: DataFrame) -> DataFrame:
     """Add the shortfall, the paid ratio, the days late (negative if early) and the lateness flags to each payment."""
@@ -54,40 +62,21 @@ def profile(payments: DataFrame) -> DataFrame:
 
 
 def recency_windows(payments: DataFrame, look_back_days: Sequence[int] = LOOK_BACK_DAYS) -> DataFrame:
-    """Payment behaviour per applicant and look-back period, for the periods in which they paid anything.
-
-    The periods are nested. Each payment is summed once, per loan, into the shortest period that holds it; only those
-    sums are then repeated for the longer ones.
-    """
-    periods = sorted(set(look_back_days))
-    shortest = " ".join(f"WHEN days_entry_payment >= {-days} THEN {days}" for days in periods)
-    recent = add_row_features(payments.where(f"days_entry_payment >= {-periods[-1]}"))
-    per_loan = recent.groupBy(APPLICANT, PREVIOUS_LOAN, *named(shortest_period=f"CASE {shortest} END")).agg(
-        *named(
-            n_payments="count(*)",
-            n_late="sum(ins_is_dpd)",
-            n_over_120="sum(ins_is_dpd_over_120)",
-            max_days_late="max(sk_dpd)",
-            amt_paid="sum(double(amt_payment))",
-            amt_shortfall="sum(amt_diff)",
-        )
-    )
-    per_period = per_loan.selectExpr("*", f"explode(array({literal_list(periods)})) AS window_days")
-    return (
-        per_period.where("window_days >= shortest_period")
-        .groupBy(APPLICANT, "window_days")
-        .agg(
-            *named(
-                n_payments="sum(n_payments)",
-                n_loans=f"count(DISTINCT {PREVIOUS_LOAN})",
-                n_late="sum(n_late)",
-                n_over_120="sum(n_over_120)",
-                late_share="sum(n_late) / sum(n_payments)",
-                max_days_late="max(max_days_late)",
-                amt_paid=nan_to_null("coalesce(sum(amt_paid), 0)"),
-                amt_shortfall=nan_to_null("coalesce(sum(amt_shortfall), 0)"),
-            )
-        )
+    """Payment behaviour per applicant and look-back period, for the periods in which they paid anything."""
+    scopes = {f"d{days}_": f"days_entry_payment >= {-days}" for days in look_back_days}
+    recent = add_row_features(payments.where(f"days_entry_payment >= {-max(look_back_days)}"))
+    rollup = Rollup(_MEASURES_BY_PERIOD, scopes)
+    return rollup.by_scope(recent, APPLICANT, "window_days", look_back_days).selectExpr(
+        APPLICANT,
+        "window_days",
+        "sk_id_prev_count AS n_payments",
+        "sk_id_prev_nunique AS n_loans",
+        "ins_is_dpd_sum AS n_late",
+        "ins_is_dpd_over_120_sum AS n_over_120",
+        "ins_is_dpd_sum / sk_id_prev_count AS late_share",
+        "sk_dpd_max AS max_days_late",
+        "amt_payment_sum AS amt_paid",
+        "amt_diff_sum AS amt_shortfall",
     )
 
 

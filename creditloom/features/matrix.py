@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_concurrently
 from creditloom.features import applications, bureau, cards, instalments, pos, previous
 from creditloom.operators.columns import numeric_columns, pack_columns
-from creditloom.operators.joins import star_join
+from creditloom.operators.joins import fits_broadcast, star_join
 from creditloom.sources.schemas import APPLICANT, APPLICATION_MEASURES, TARGET
 from creditloom.sources.tables import LoanTables
 
@@ -32,16 +33,25 @@ FEATURE_SETS = {
 }
 
 
-def history_blocks(tables: LoanTables, feature_set: str) -> dict[str, DataFrame]:
-    """The per-applicant tables of a feature set, by name. Only the histories it needs are opened, side by side."""
+def history_blocks(tables: LoanTables, feature_set: str, batch: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The per-applicant tables of a feature set, by name. Only the histories it needs are opened, side by side.
+
+    If the applicants of ``batch`` are few enough to broadcast, the history of all others is dropped during the scan.
+    """
+    wanted = batch.select(APPLICANT) if batch is not None and FEATURE_SETS[feature_set] else None
+    narrow = wanted is not None and fits_broadcast(wanted)
+
+    def history(name: str) -> DataFrame:
+        return tables[name].join(F.broadcast(wanted), APPLICANT, "left_semi") if narrow else tables[name]
+
     builders = {
-        "previous_profile": lambda: previous.profile(tables["previous_application"]),
+        "previous_profile": lambda: previous.profile(history("previous_application")),
         "bureau_profile": lambda: bureau.profile(
-            tables["bureau"], tables["bureau_balance"], active_shares=feature_set == "all_history"
+            history("bureau"), tables["bureau_balance"], active_shares=feature_set == "all_history"
         ),
-        "pos_profile": lambda: pos.profile(tables["pos_cash_balance"]),
-        "instalment_profile": lambda: instalments.profile(tables["installments_payments"]),
-        "card_profile": lambda: cards.profile(tables["credit_card_balance"]),
+        "pos_profile": lambda: pos.profile(history("pos_cash_balance")),
+        "instalment_profile": lambda: instalments.profile(history("installments_payments")),
+        "card_profile": lambda: cards.profile(history("credit_card_balance")),
     }
     names = FEATURE_SETS[feature_set]
     return dict(zip(names, run_concurrently(tables.spark, *(builders[name] for name in names)), strict=True))

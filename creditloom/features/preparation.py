@@ -60,15 +60,16 @@ class Preparation:
         recipe = {"feature_set": self.feature_set, "spread_fill": self.spread_fill}
         files.write_json(self.dictionary.sparkSession, files.child(folder, "preparation.json"), recipe)
 
-    def apply(self, rows: DataFrame, tables: LoanTables) -> DataFrame:
+    def apply(self, rows: DataFrame, tables: LoanTables, *, is_batch: bool = False) -> DataFrame:
         """The features of application rows. Of ``tables`` only the histories are read.
 
         Text is coded while the rows are still narrow. Gaps are filled only in the set without history.
+        ``is_batch`` says that the rows are a small part of all applicants, so that most history can be skipped.
         """
         coded, blocks = run_concurrently(
             tables.spark,
             lambda: encode_text(rows, self.dictionary, APPLICANT),
-            lambda: matrix.history_blocks(tables, self.feature_set),
+            lambda: matrix.history_blocks(tables, self.feature_set, rows if is_batch else None),
         )
         if not blocks:
             return fill_constant(coded, MISSING_NUMBER, exclude=[TARGET])

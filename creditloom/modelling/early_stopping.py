@@ -40,12 +40,12 @@ class StoppedFit:
     @cached_property
     def train_auc(self) -> float | None:
         """The AUC of the best ensemble on the rows it learnt from."""
-        return ensemble_auc(self.best, self.training)
+        return ensemble_auc(self.grown.first(self.best_round), self.training)
 
     @cached_property
     def best(self) -> Ensemble:
-        """The ensemble cut off at its best size."""
-        return self.grown.first(self.best_round)
+        """The ensemble cut off at its best size, and centred on the rows it learnt from."""
+        return self.grown.first(self.best_round).centred_on(self.training)
 
 
 def fit_with_early_stopping(examples: Examples, held_out: str, settings: TreeSettings) -> StoppedFit:
@@ -62,6 +62,8 @@ def fit_with_early_stopping(examples: Examples, held_out: str, settings: TreeSet
         fit = StoppedFit(grown, training, until_patience_ends(auc_by_size(grown, validation), settings.patience))
         if len(fit.valid_curve) - fit.best_round >= settings.patience:
             break
+    else:
+        log.info("the limit of %d trees came before patience ran out; more trees may do better", settings.rounds)
     log.info("kept %d of %d trees, held-out AUC %s", fit.best_round, grown.n_trees, fit.valid_auc)
     return fit
 
@@ -70,15 +72,12 @@ def auc_by_size(ensemble: Ensemble, examples: Examples) -> Iterator[float | None
     """The exact AUC after one tree, two trees and so on; None if a class is absent. Blocks are computed on demand."""
     end = ensemble.n_trees + 1
     for start in range(1, end, SIZES_PER_JOB):
-        sizes = range(start, min(start + SIZES_PER_JOB, end))
-        counts = class_counts(ensemble.margins_by_size(examples, sizes), ["n_trees"], "margin", TARGET)
-        found = {row.n_trees: row.auc for row in roc_auc(counts, ["n_trees"]).collect()}
-        yield from map(found.get, sizes)
+        yield from _aucs(ensemble, examples, range(start, min(start + SIZES_PER_JOB, end)))
 
 
 def ensemble_auc(ensemble: Ensemble, examples: Examples) -> float | None:
     """The exact AUC of a whole ensemble."""
-    return roc_auc(class_counts(ensemble.score(examples).rows, [], "score", TARGET), []).first().auc
+    return _aucs(ensemble, examples, range(ensemble.n_trees, ensemble.n_trees + 1))[0]
 
 
 def until_patience_ends(aucs: Iterable[float | None], patience: int) -> list[float | None]:
@@ -96,6 +95,12 @@ def best_so_far(aucs: Iterable[float | None]) -> list[int]:
     return [best for _, best in _with_best_size(aucs)]
 
 
+def _aucs(ensemble: Ensemble, examples: Examples, sizes: range) -> list[float | None]:
+    counts = class_counts(ensemble.margins_by_size(examples, sizes), ["n_trees"], "margin", TARGET)
+    found = {row.n_trees: row.auc for row in roc_auc(counts, ["n_trees"]).collect()}
+    return [found.get(size) for size in sizes]
+
+
 def _with_best_size(aucs: Iterable[float | None]) -> Iterator[tuple[float | None, int]]:
     best_size, best_auc = 1, -1.0
     for size, auc in enumerate(aucs, 1):

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.sql import literal
 from creditloom.modelling.examples import Examples
 from creditloom.modelling.settings import TreeSettings
-from creditloom.operators.columns import small_table
+from creditloom.operators.columns import named, small_table
 from creditloom.sources import files
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.workspace import shared_folder
@@ -23,10 +24,11 @@ from creditloom.sources.workspace import shared_folder
 
 @dataclass(frozen=True)
 class Ensemble:
-    """An MLlib ``GBTClassificationModel`` that can also be cut short and followed tree by tree."""
+    """An MLlib model that can also be cut short and followed tree by tree. ``offset`` is added to its log-odds."""
 
     model: GBTClassificationModel
     names: Sequence[str]
+    offset: float = 0.0
 
     @classmethod
     def fit(cls, examples: Examples, settings: TreeSettings) -> Ensemble:
@@ -39,12 +41,13 @@ class Ensemble:
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
         """Read what ``save`` wrote."""
         model = GBTClassificationModel.load(files.child(folder, "trees"))
-        return cls(model, files.read_json(spark, files.child(folder, "features.json")))
+        return cls(model, **files.read_json(spark, files.child(folder, "features.json")))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees in MLlib's own format, and the feature list beside them."""
+        """Write the trees in MLlib's own format, and the feature list and offset beside them."""
         self.model.write().save(files.child(folder, "trees"))
-        files.write_json(spark, files.child(folder, "features.json"), list(self.names))
+        details = {"names": list(self.names), "offset": self.offset}
+        files.write_json(spark, files.child(folder, "features.json"), details)
 
     @property
     def n_trees(self) -> int:
@@ -61,12 +64,26 @@ class Ensemble:
         )
         return replace(self, model=GBTClassificationModel(cut))
 
+    def centred_on(self, examples: Examples) -> Ensemble:
+        """With the offset that makes the mean score of labelled rows their default rate. No ranking changes.
+
+        MLlib starts from a regression tree on the labels instead of from the base rate, so a short ensemble overstates
+        a rare outcome. The offset is solved on a histogram of the log-odds, which has at most 6,001 bins.
+        """
+        bins = self._with_log_odds(examples).groupBy(*named(bin="round(greatest(-30, least(30, _log_odds)), 2)"))
+        totals = bins.agg(*named(log_odds="avg(_log_odds)", n_rows="count(*)", n_bad=f"sum({TARGET})"))
+        _, log_odds, n_rows, n_bad = np.array(totals.collect(), dtype=float).T
+        low, high = -30.0, 30.0
+        while high - low > 1e-9:
+            middle = (low + high) / 2
+            expected_bad = np.sum(n_rows / (1 + np.exp(-(log_odds + middle))))
+            low, high = (middle, high) if expected_bad < n_bad.sum() else (low, middle)
+        return replace(self, offset=low)
+
     def score(self, examples: Examples, column: str = "score") -> Examples:
         """Add the probability of target 1."""
-        if list(examples.names) != list(self.names):
-            raise ValueError("the examples do not have the features that the model was fitted on")
-        probability = vector_to_array("probability")[1].alias(column)
-        return replace(examples, rows=self.model.transform(examples.rows).select(*examples.rows.columns, probability))
+        probability = f"1 / (1 + exp(-(_log_odds + {literal(self.offset)}))) AS {column}"
+        return replace(examples, rows=self._with_log_odds(examples).selectExpr(*examples.rows.columns, probability))
 
     def margins_by_size(self, examples: Examples, sizes: range) -> DataFrame:
         """Each row once per ensemble size ``n_trees`` in a range, with the ``margin`` that so many trees give it.
@@ -102,6 +119,12 @@ class Ensemble:
             "feature string, n_splits bigint, split_share double, rank_no int, gain_share double",
         )
 
+    def _with_log_odds(self, examples: Examples) -> DataFrame:
+        if list(examples.names) != list(self.names):
+            raise ValueError("the examples do not have the features that the model was fitted on")
+        # MLlib's margin is half the log-odds.
+        return self.model.transform(examples.rows).withColumn("_log_odds", 2 * vector_to_array("rawPrediction")[1])
+
     @cached_property
     def _leaf_steps(self) -> list[list[float]]:
         """What each leaf adds to the margin, per tree. MLlib prints and numbers leaves in the same order."""

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.missing import is_finite
 from creditloom.operators.columns import named, with_expressions
 from creditloom.operators.joins import join_null_safe, pin_summary
-from creditloom.operators.ordering import running_totals
-from creditloom.sources.workspace import materialize
+from creditloom.operators.ordering import accumulate, store_slices
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _LOW_FENCE = "q1 - 1.5D * (q3 - q1)"
@@ -46,8 +45,8 @@ class Distribution:
     def exact(cls, cells: DataFrame, groups: Sequence[str]) -> Distribution:
         """With exact, linearly interpolated quartiles, read off a distributed running count of the distinct values."""
         counts = cells.where(is_finite("value")).groupBy(*groups, "value").agg(*named(weight="count(*)"))
-        counts = materialize(counts, "value_counts")
-        running = running_totals(counts, groups, ["value"], {"rows": "weight", "mass": "weight * value"})
+        slices = store_slices(counts, groups, ["value"])
+        running = accumulate(slices, ["value"], {"rows": "weight", "mass": "weight * value"})
         summary = running.groupBy(*groups).agg(
             *named(
                 n="sum(weight)",
@@ -57,7 +56,7 @@ class Distribution:
                 **{name: _interpolated(share) for name, share in QUARTILES.items()},
             )
         )
-        return cls._pinned(counts, summary, groups)
+        return cls._pinned(slices.select(*counts.columns), summary, groups)
 
     @classmethod
     def sketched(cls, cells: DataFrame, groups: Sequence[str], accuracy: int = 10_000) -> Distribution:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from creditloom.operators.columns import with_expressions
+from creditloom.operators.joins import lookup
 from creditloom.operators.ordering import latest_per_key
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.workspace import materialize
@@ -18,7 +19,7 @@ def former(column: str) -> str:
 
 
 def upsert_newer(
-    table: KeyedTable, candidates: DataFrame, newest_by: Sequence[str], remember: Sequence[str] = ()
+    table: KeyedTable, candidates: DataFrame, newest_by: Sequence[str], remember: Sequence[str] = (), position: int = 0
 ) -> None:
     """Store, per key, the newest candidate if it is newer than the stored row or there is none.
 
@@ -34,12 +35,10 @@ def upsert_newer(
     winners = newest.join(held, table.key, "left").where("_stored_age IS NULL OR _age > _stored_age")
     winners = materialize(winners.select(*stored.columns), "winners")
     if not winners.isEmpty():
-        table.upsert(winners)
+        table.upsert(winners, position=position)
 
 
-def refresh_summary(
-    summary: KeyedTable, source: KeyedTable, summarise: Callable[[DataFrame], DataFrame]
-) -> None:
+def refresh_summary(summary: KeyedTable, source: KeyedTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
     """Bring a per-group summary of ``source`` up to date, recomputing only the groups whose rows have changed.
 
     A group is a value of the summary's key. If ``source`` remembers that column, the group that a row has left is
@@ -56,5 +55,5 @@ def refresh_summary(
     owners = [name for name in (summary.key, former(summary.key)) if name in changes.columns]
     groups = changes.selectExpr(f"explode(array({', '.join(owners)})) AS {summary.key}").dropna().distinct()
     touched = materialize(groups, "touched")
-    rows = source.read().join(touched, summary.key, "left_semi")
+    rows = lookup(source.read(), touched, [summary.key])
     summary.upsert(summarise(rows), replacing=touched, position=version)

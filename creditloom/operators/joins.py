@@ -67,7 +67,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     Both inputs are read more than once and should be plain scans.
     """
     keys = list(keys)
-    if size_in_bytes(table) <= broadcast_limit(table.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys)
     hot = F.broadcast(materialize(heavy_keys(rows, keys, HOT_KEY_SHARE).select(*keys), "hot_keys"))
     in_place = rows.join(F.broadcast(table.join(hot, keys, "left_semi")), keys)
@@ -75,6 +75,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return in_place.unionByName(shuffled)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, as measured by a scan, is within the session's broadcast threshold."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and size_in_bytes(table) <= limit
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The measured size of a table of numbers and text, as rows in memory."""
     lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(table)]

@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from creditloom.functions.flags import flag
 from creditloom.functions.missing import nan_to_null
 from creditloom.functions.sql import quoted
 from creditloom.operators.columns import named, with_expressions
-from creditloom.operators.ordering import row_numbers, running_totals
+from creditloom.operators.ordering import running_totals
 
 
 def class_counts(rows: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -66,15 +67,20 @@ def score_bands(rows: DataFrame, key: str, score: str, label: str, n_bands: int
     scored = rows.selectExpr(
         f"{quoted(key)} AS id", f"{nan_to_null(f'double({score})')} AS value", f"{quoted(label)} = 1 AS is_bad"
     )
-    bands = (
-        row_numbers(scored.where("value IS NOT NULL"), [], ["value", "id"])
-        .groupBy(*named(band=f"int({n_bands} * (row_no - 1) DIV group_size) + 1"))
-        .agg(*named(n_rows="count(*)", n_bad="count_if(is_bad)", min_score="min(value)", max_score="max(value)"))
-    )
-    return bands.selectExpr(
-        "*",
-        "n_bad / n_rows AS default_rate",
-        "try_divide(sum(n_bad) OVER (ORDER BY band), sum(n_bad) OVER ()) AS captured_share",
+    amounts = {"rows": "1", "bad": flag("is_bad")}
+    return (
+        running_totals(scored.where("value IS NOT NULL"), [], ["value", "id"], amounts)
+        .groupBy(*named(band=f"int({n_bands} * (rows_so_far - 1) DIV rows_total) + 1"))
+        .agg(
+            *named(
+                n_rows="count(*)",
+                n_bad="count_if(is_bad)",
+                min_score="min(value)",
+                max_score="max(value)",
+                default_rate="count_if(is_bad) / count(*)",
+                captured_share="try_divide(max(bad_so_far), max(bad_total))",
+            )
+        )
     )
 
 

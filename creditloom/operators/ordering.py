@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.operators.columns import named
 from creditloom.sources.workspace import materialize
 
 
@@ -22,26 +23,34 @@ def running_totals(
     The first is the sum over the group's rows up to and including this one, the second over the whole group.
     ``order`` must tell the rows of a group apart, so count tied rows into one first. Amounts must not be NULL.
     """
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    # Range bounds are sampled, so the slices are stored: both readers below, and any retried task, must agree on them.
-    sliced = materialize(ranged, "slices").withColumn("_part", F.struct("_slice", *groups))
-
-    in_group = Window.partitionBy(*(f"_part.{name}" for name in groups)).orderBy("_part._slice")
-    earlier_slices = in_group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = sliced.groupBy("_part").agg(*(F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items()))
-    offsets = sums.select(
-        "_part",
-        *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts),
-    )
+    return accumulate(store_slices(rows, groups, order), order, amounts)
+
+
+def store_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The rows with ``_slice``, which grows with their order, and with their group as one NULL-safe key ``_group``.
 
-    in_slice = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    Range bounds are sampled, so the slices are stored: all their readers, and any retried task, must agree on them.
+    """
+    labels = {"_group": F.struct(*groups) if groups else F.lit(0), "_slice": F.spark_partition_id()}
+    return materialize(rows.repartitionByRange(*groups, *order).withColumns(labels), "slices")
+
+
+def accumulate(slices: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, str]) -> DataFrame:
+    """The second half of ``running_totals``, for callers that have another use for the stored slices."""
+    sums = slices.groupBy("_group", "_slice").agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
+    earlier = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = sums.selectExpr(
+        "_group",
+        "_slice",
+        *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS {name}_so_far" for name in amounts),
+        *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts),
+    )
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     so_far = {
         f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(F.expr(amount)).over(in_slice)
         for name, amount in amounts.items()
     }
-    return sliced.join(offsets, "_part").withColumns(so_far).drop("_part", "_slice")
+    return slices.join(offsets, ["_group", "_slice"]).withColumns(so_far).drop("_group", "_slice")
 
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ByteType, FractionalType, ShortType
 
 from creditloom.functions.missing import nan_to_null
-from creditloom.functions.sql import literal, literal_list, quoted
+from creditloom.functions.sql import Scalar, literal, literal_list, quoted
 from creditloom.operators.columns import columns_of_type, float_columns, named, stack_tables, with_expressions
 from creditloom.operators.distinct import first_occurrences
 
@@ -65,6 +65,15 @@ class Rollup:
             totals = totals.join(self._distinct_counts(rows, key, column), key, "left")
         return self._finish(totals, key)
 
+    def by_scope(self, rows: DataFrame, key: str, label: str, labels: Sequence[Scalar]) -> DataFrame:
+        """One row per key and scope that has rows. The column ``label`` names the scope, in place of its prefix."""
+        members = []
+        for prefix, value in zip(self.scopes, labels, strict=True):
+            fields = ", ".join(f"{quoted(prefix + name)} AS {quoted(name)}" for name in self.names(""))
+            members.append(f"struct({literal(value)} AS {quoted(label)}, {fields})")
+        stacked = self.apply(rows, key).selectExpr(quoted(key), f"inline(array({', '.join(members)}))")
+        return stacked.dropna("all", subset=[quoted(name) for name in self.names("")])
+
     def partials(self, rows: DataFrame, key: str) -> DataFrame:
         """Totals per key that ``merge`` can combine under a coarser one. This also works on a stream."""
         if self._distinct_columns():

@@ -14,8 +14,8 @@ from creditloom.functions.sql import literal, quoted
 
 SEED = 2020
 
-# The leading 16 bits of a draw name its bucket. Draws are uniform, so the 65,536 buckets are equally full.
-_BUCKET = "shiftright(draw, 48)"
+# The leading 12 bits of a draw name its bucket. Draws are uniform, so the 4,096 buckets are equally full.
+_BUCKET = "shiftright(draw, 52)"
 
 
 def split_by_label(table: DataFrame, label: str, missing: float | None = None) -> tuple[DataFrame, DataFrame]:

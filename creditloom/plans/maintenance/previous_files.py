@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.concurrency import run_concurrently
 from creditloom.features import previous
 from creditloom.operators.columns import named
 from creditloom.operators.incremental import upsert_newer
@@ -44,17 +45,23 @@ def previous_profile_from_files(spark: SparkSession, data_dir: str, output_dir:
     """
     tables = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "previous_profile_from_files")
-    history = KeyedTable(spark, files.child(folder, "history"), PREVIOUS_LOAN)
-    if not history.version():
-        origin = named(file_id="bigint(NULL)", line_no="int(NULL)")
-        history.upsert(tables["previous_application"].select(*PREVIOUS_APPLICATION, *origin))
-    upsert_newer(history, _ingest(tables, folder).typed_rows(), newest_by=["file_id", "line_no"])
+    history, loaded = run_concurrently(spark, lambda: _stored_history(tables, folder), lambda: _ingest(tables, folder))
+    unmerged = loaded.typed_rows(since=history.position())
+    upsert_newer(history, unmerged, newest_by=["file_id", "line_no"], position=loaded.version())
 
     merged = history.read()
     origins = merged.groupBy(APPLICANT).agg(*named(n_from_files="count(file_id)"))
     return previous.profile(merged).join(origins, APPLICANT)
 
 
+def _stored_history(tables: LoanTables, folder: str) -> KeyedTable:
+    history = KeyedTable(tables.spark, files.child(folder, "history"), PREVIOUS_LOAN)
+    if not history.version():
+        origin = named(file_id="bigint(NULL)", line_no="int(NULL)")
+        history.upsert(tables["previous_application"].select(*PREVIOUS_APPLICATION, *origin))
+    return history
+
+
 def _ingest(tables: LoanTables, folder: str) -> deliveries.DeliveryStore:
     loaded = deliveries.DeliveryStore(tables.spark, files.child(folder, "deliveries"), PREVIOUS_APPLICATION)
     loaded.load(tables["previous_csv_files"])

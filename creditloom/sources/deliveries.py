@@ -91,10 +91,14 @@ class DeliveryStore:
             lines.write.partitionBy("outcome").parquet(files.child(path, "lines"))
             new.drop("csv_text").write.parquet(files.child(path, "files"))
 
-    def typed_rows(self) -> DataFrame:
-        """The good lines of all loads: ``file_id``, ``line_no`` and the typed values."""
+    def version(self) -> int:
+        """A number that grows with every load; 0 before the first."""
+        return self._journal.version()
+
+    def typed_rows(self, since: int = 0) -> DataFrame:
+        """The good lines of the loads after a version: ``file_id``, ``line_no`` and the typed values."""
         columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self._types.items())
-        return self._journal.read("lines/outcome=typed", f"file_id bigint, line_no int, {columns}")
+        return self._journal.read("lines/outcome=typed", f"file_id bigint, line_no int, {columns}", since)
 
     def quarantine(self) -> DataFrame:
         """The bad lines of all loads, with their text and what is wrong with them."""

@@ -42,6 +42,10 @@ class Journal:
             if name["marker"]
         )
 
+    def version(self) -> int:
+        """The number of the last finished write; 0 before the first."""
+        return max((entry.number for entry in self.entries()), default=0)
+
     def find(self, label: str) -> Entry | None:
         """The latest finished write with a label, if any."""
         return next((entry for entry in reversed(self.entries()) if entry.label == label), None)
@@ -62,9 +66,12 @@ class Journal:
             write(path)
         return path
 
-    def read(self, subfolder: str = "", schema: str | None = None) -> DataFrame:
-        """The Parquet rows of all finished writes, or of one subfolder of each. Given a schema, there may be none."""
-        paths = [files.child(entry.path, subfolder) for entry in self.entries()]
+    def read(self, subfolder: str = "", schema: str | None = None, since: int = 0) -> DataFrame:
+        """The Parquet rows of the writes after version ``since``, or of one subfolder of each.
+
+        Given a schema, there may be none.
+        """
+        paths = [files.child(entry.path, subfolder) for entry in self.entries() if entry.number > since]
         paths = [path for path in paths if files.exists(self.spark, path)]
         if schema is None:
             return self.spark.read.parquet(*paths)

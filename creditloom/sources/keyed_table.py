@@ -27,7 +27,7 @@ class KeyedTable:
 
     def version(self) -> int:
         """A number that grows with every write; 0 before the first."""
-        return max((entry.number for entry in self._journal.entries()), default=0)
+        return self._journal.version()
 
     def position(self) -> int:
         """The position that the last write recorded."""

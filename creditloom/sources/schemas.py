@@ -172,7 +172,7 @@ CREDIT_CARD_BALANCE = {
 DECLARED_TYPES = {
     "applications": APPLICATION,
     "application_train": APPLICATION,
-    "application_test": APPLICATION,
+    "application_test": {name: data_type for name, data_type in APPLICATION.items() if name != TARGET},
     "previous_application": PREVIOUS_APPLICATION,
     "bureau": BUREAU,
     "bureau_balance": BUREAU_BALANCE,

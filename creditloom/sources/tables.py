@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.missing import nan_to_null
@@ -11,6 +12,9 @@ from creditloom.sources import files
 from creditloom.sources.csv_files import read_csv
 from creditloom.sources.schemas import APPLICATION_TABLES, DECLARED_TYPES, TARGET
 
+# A backlog is streamed in batches of this many files, so that a failure costs one batch and not all of it.
+FILES_PER_BATCH = 2000
+
 
 class LoanTables:
     """Tables by name: ``tables["bureau"]`` reads ``bureau.parquet`` or else ``bureau.csv``, as a file or a folder.
@@ -31,16 +35,15 @@ class LoanTables:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A Parquet table as a stream of the files that are in it now and those that arrive later."""
         path = self._paths.get(f"{name}.parquet")
         if path is None:
             raise FileNotFoundError(f"{self.folder} has no {name}.parquet to stream")
-        reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema)
+        reader = self.spark.readStream.schema(self._read_parquet(path, name).schema)
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         if not files.is_folder(self.spark, path):
             # A file source takes folders and patterns, so a single file is named by a pattern that only it matches.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -48,7 +51,7 @@ class LoanTables:
 
     def _open(self, name: str) -> DataFrame:
         if path := self._paths.get(f"{name}.parquet"):
-            return _conform(self.spark.read.parquet(path), name)
+            return _conform(self._read_parquet(path, name), name)
         if path := self._paths.get(f"{name}.csv"):
             return read_csv(self.spark, path, DECLARED_TYPES.get(name))
         if name == "applications":
@@ -59,6 +62,16 @@ class LoanTables:
             return self["applications"].where(f"{TARGET} IS NULL").drop(TARGET)
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
 
+    def _read_parquet(self, path: str, name: str) -> DataFrame:
+        """A folder in which no file has arrived yet is an empty table with the declared columns."""
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in DECLARED_TYPES:
+                raise
+        columns = ", ".join(f"{column} {data_type}" for column, data_type in DECLARED_TYPES[name].items())
+        return self.spark.read.schema(columns).parquet(path)
+
 
 def _conform(table: DataFrame, name: str) -> DataFrame:
     """Lower-case the column names and cast whatever was stored under another type than the declared one."""

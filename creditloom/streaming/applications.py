@@ -13,13 +13,13 @@ from creditloom.plans.training.saved_models import train_scorer
 from creditloom.sources import files
 from creditloom.sources.journal import Journal
 from creditloom.sources.schemas import APPLICANT
-from creditloom.sources.tables import LoanTables
+from creditloom.sources.tables import FILES_PER_BATCH, LoanTables
 from creditloom.sources.workspace import output_folder
 from creditloom.streaming.runner import append_once
 
 
 def stream_application_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append each new application to ``features`` with all its history features.
 
@@ -38,7 +38,7 @@ def stream_application_features(
         return star_join(applications.add_features_with_fill(batch, stored["spread_fill"]), theirs, APPLICANT)
 
     arrivals = tables.stream("application_test", max_files_per_batch)
-    return matrix.compact_view(append_once(arrivals, attach, folder, "features").read(), arrivals)
+    return matrix.compact_view(append_once(arrivals, attach, folder, "features"), arrivals)
 
 
 def stream_score_applications(
@@ -47,7 +47,7 @@ def stream_score_applications(
     output_dir: str | None = None,
     *,
     rounds: int | None = TRIAL_ROUNDS,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each new application's score to ``scores``, from a model of the raw columns saved on the first start.
 
@@ -61,7 +61,7 @@ def stream_score_applications(
 
     scorer = Scorer.load(spark, Journal(spark, files.child(folder, "model")).once("scorer", train))
     arrivals = tables.stream("application_test", max_files_per_batch)
-    scores = append_once(arrivals, lambda batch: scorer.score(batch, tables), folder, "scores").read()
+    scores = append_once(arrivals, lambda batch: scorer.score(batch, tables), folder, "scores")
     outside = scorer.score(tables["application_test"], tables).withColumnRenamed("score", "batch_score")
     return scores.join(outside, APPLICANT, "left")
 

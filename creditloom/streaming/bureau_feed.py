@@ -13,7 +13,7 @@ from creditloom.plans.maintenance.bureau_reports import apply_reports, stored_lo
 from creditloom.sources import files
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
-from creditloom.sources.tables import LoanTables
+from creditloom.sources.tables import FILES_PER_BATCH, LoanTables
 from creditloom.sources.workspace import materialize, output_folder
 from creditloom.streaming.runner import drain, keep_current
 
@@ -22,7 +22,7 @@ _UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
 
 
 def stream_bureau_monthly_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each applicant's monthly bureau features current as loan-months arrive.
 
@@ -42,7 +42,7 @@ def stream_bureau_monthly_status(
 
 
 def stream_bureau_exposure(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Apply reports to the stored ``loans`` as they arrive, and keep each applicant's active outside debt current.
 
@@ -58,12 +58,11 @@ def stream_bureau_exposure(
         refresh_summary(exposure, loans, bureau.exposure)
 
     drain(tables.stream("bureau_updates", max_files_per_batch), folder, apply)
-    refresh_summary(exposure, loans, bureau.exposure)
     return exposure.read()
 
 
 def stream_bureau_feed_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Count the reports sent on each UTC day, and those that show arrears. A message counts once, however late."""
     reports = LoanTables(spark, data_dir).stream("bureau_updates", max_files_per_batch)

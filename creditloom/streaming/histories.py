@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import arrears, instalments, previous
 from creditloom.sources.schemas import APPLICANT
-from creditloom.sources.tables import LoanTables
+from creditloom.sources.tables import FILES_PER_BATCH, LoanTables
 from creditloom.sources.workspace import output_folder
 from creditloom.streaming.runner import keep_current
 
 
 def stream_instalment_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each applicant's 58 instalment features current as payments arrive."""
     payments = LoanTables(spark, data_dir).stream("installments_payments", max_files_per_batch)
@@ -21,7 +21,7 @@ def stream_instalment_profile(
 
 
 def stream_previous_status_shares(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each applicant's approval and refusal shares current as decisions arrive."""
     decisions = LoanTables(spark, data_dir).stream("previous_application", max_files_per_batch)
@@ -30,7 +30,7 @@ def stream_previous_status_shares(
 
 
 def stream_balance_arrears(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a watch list of applicants in arrears as monthly loan and card balances arrive on two streams."""
     tables = LoanTables(spark, data_dir)

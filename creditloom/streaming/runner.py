@@ -13,10 +13,14 @@ from creditloom.sources.keyed_table import KeyedTable
 
 
 def drain(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand each micro-batch of the data that is available to ``on_batch``, with the checkpoint kept in ``folder``."""
+    """Hand each micro-batch of the data that is available to ``on_batch``, with the checkpoint kept in ``folder``.
+
+    Until the first file arrives it gets an empty batch -1 instead, so that its tables exist from the start.
+    """
+    checkpoint = files.child(folder, "checkpoint")
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", files.child(folder, "checkpoint"))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(on_batch)
         .start()
@@ -25,23 +29,23 @@ def drain(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], N
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.list_names(stream.sparkSession, files.child(checkpoint, "commits")):
+        on_batch(small_table(stream.sparkSession, [], stream.schema), -1)
 
 
 def keep_current(aggregate: DataFrame, key: str, folder: str) -> DataFrame:
     """Upsert the rows that each batch changes in a running aggregate into the table ``current``, and return it."""
     table = KeyedTable(aggregate.sparkSession, files.child(folder, "current"), key)
     drain(aggregate, folder, lambda changed, _: table.upsert(changed))
-    return table.read() if table.version() else small_table(aggregate.sparkSession, [], aggregate.schema)
+    return table.read()
 
 
-def append_once(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, name: str) -> Journal:
-    """Append what ``transform`` makes of each batch to the table ``name``, skipping a batch that is already there."""
+def append_once(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, name: str) -> DataFrame:
+    """Append what ``transform`` makes of each batch to the table ``name``, unless it is there, and return the table."""
     table = Journal(stream.sparkSession, files.child(folder, name))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if not table.find(f"batch-{batch_id}"):
-            with table.writing(f"batch-{batch_id}") as path:
-                transform(batch).write.parquet(path)
+        table.once(f"batch-{batch_id}", lambda path: transform(batch).write.parquet(path))
 
     drain(stream, folder, append)
-    return table
+    return table.read()

@@ -38,10 +38,7 @@ DAYS = [-731, -730, -485, -366, -365, -245, -180, -150, -90, -31, -30, -29, 0]
 
 
 def schema_of(name: str) -> pa.Schema:
-    columns = {column: ARROW_TYPES[data_type] for column, data_type in DECLARED_TYPES[name].items()}
-    if name == "application_test":
-        del columns["target"]
-    return pa.schema(columns)
+    return pa.schema({column: ARROW_TYPES[data_type] for column, data_type in DECLARED_TYPES[name].items()})
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict[str, Any]]]) -> str:

@@ -75,6 +75,20 @@ def test_a_cut_model_equals_a_shorter_fit_and_can_be_saved(spark, model, example
     np.testing.assert_allclose(scores_of(loaded, examples), scores_of(shorter, examples))
 
 
+def test_centring_gives_the_default_rate_and_keeps_the_ranking(spark, model, examples, tmp_path):
+    stump = model.first(1)
+    stump.centred_on(examples).save(spark, str(tmp_path))
+    centred = Ensemble.load(spark, str(tmp_path))
+    default_rate, mean_score = np.mean(scores_of(centred, examples), axis=0)
+    assert mean_score == pytest.approx(default_rate, abs=1e-5)
+    assert auc_of(centred, examples) == auc_of(stump, examples)
+
+
+def test_without_an_offset_the_score_is_the_probability_from_mllib(model, examples):
+    expected = [row.probability[1] for row in model.model.transform(examples.rows).orderBy("sk_id_curr").collect()]
+    assert [score for _, score in scores_of(model, examples)] == pytest.approx(expected)
+
+
 def test_the_curve_equals_the_auc_of_each_cut_model(model, examples, monkeypatch):
     monkeypatch.setattr(early_stopping, "SIZES_PER_JOB", 2)
     held_out = examples.where(HELD_OUT)

@@ -39,6 +39,7 @@ class Feed:
         self._streamed = streamed
         for name, rows in self.rows.items():
             random.Random(0).shuffle(rows)
+            (folder / f"{name}.parquet").mkdir(parents=True)
             if name not in streamed:
                 self._write(name, rows, 0)
 
@@ -49,14 +50,14 @@ class Feed:
 
     def _write(self, name: str, rows: list[dict], lot: int) -> None:
         path = self.folder / f"{name}.parquet" / f"lot-{lot}.parquet"
-        path.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(pa.Table.from_pylist(rows, schema_of(name)), path)
         dated = path.stat().st_mtime - lot * 30 * 86400
         os.utime(path, (dated, dated))
 
 
 def run_with_two_crashes(run, feed: Feed, stored: str, crash_before_commit, monkeypatch):
-    """Stop cleanly, then crash before a write is finished, then between a finished write and Spark's own commit."""
+    """Run without data and with some, then crash before a write is finished, then before Spark commits its batch."""
+    run()
     feed.deliver(0)
     run()
     feed.deliver(1, 2)
