@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.concurrency import run_concurrently
 from creditloom.features import applications, matrix
 from creditloom.operators.cleaning import fill_constant
+from creditloom.operators.columns import text_columns
 from creditloom.operators.encoding import build_dictionary, encode_text
 from creditloom.operators.joins import star_join
 from creditloom.sources import files
@@ -27,12 +29,13 @@ def application_dictionary(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preparation:
-    """What a feature set learns from the data: the text codes and the fill for the score spread.
+    """What a feature set learns from the data: the text columns, their codes and the fill for the score spread.
 
     Once these are fixed no prepared row depends on any other, so later applications get features that mean the same.
     """
 
     feature_set: str
+    text_columns: Sequence[str]
     dictionary: DataFrame
     spread_fill: float | None
 
@@ -46,7 +49,7 @@ class Preparation:
             lambda: materialize(application_dictionary(rows), "dictionary"),
             lambda: applications.mean_score_spread(rows),
         )
-        return cls(feature_set, dictionary, spread_fill)
+        return cls(feature_set, text_columns(rows), dictionary, spread_fill)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
@@ -57,7 +60,7 @@ class Preparation:
     def save(self, folder: str) -> None:
         """Write ``dictionary`` and ``preparation.json``."""
         self.dictionary.write.parquet(files.child(folder, "dictionary"))
-        recipe = {"feature_set": self.feature_set, "spread_fill": self.spread_fill}
+        recipe = {"feature_set": self.feature_set, "text_columns": self.text_columns, "spread_fill": self.spread_fill}
         files.write_json(self.dictionary.sparkSession, files.child(folder, "preparation.json"), recipe)
 
     def apply(self, rows: DataFrame, tables: LoanTables, *, is_batch: bool = False) -> DataFrame:
@@ -68,7 +71,7 @@ class Preparation:
         """
         coded, blocks = run_concurrently(
             tables.spark,
-            lambda: encode_text(rows, self.dictionary, APPLICANT),
+            lambda: encode_text(rows, self.dictionary, APPLICANT, columns=self.text_columns),
             lambda: matrix.history_blocks(tables, self.feature_set, rows if is_batch else None),
         )
         if not blocks:

@@ -75,7 +75,10 @@ def melt(
     kept = [quoted(name) for name in keep]
     # The array gets a projection of its own: Spark generates no code for an explode whose input is over 100 columns.
     narrow = table.selectExpr(*kept, f"CAST(array({cells}) AS array<{data_type}>) AS _cells")
-    exploded = narrow.selectExpr(*kept, "posexplode(_cells) AS (_position, _cell)")
+    # From an inner explode Spark infers a filter on the whole array, and pushing that through many computed columns
+    # takes the optimiser exponential time. The outer form gives the same rows as long as there is a column.
+    explode = "posexplode_outer" if columns else "posexplode"
+    exploded = narrow.selectExpr(*kept, f"{explode}(_cells) AS (_position, _cell)")
     return exploded.selectExpr(*kept, f"{names}[_position] AS column_name", f"_cell AS {quoted(value)}")
 
 

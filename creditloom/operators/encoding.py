@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from creditloom.functions.flags import flag
@@ -23,7 +25,7 @@ def build_dictionary(table: DataFrame, key: str, last: str = "false") -> DataFra
     """
     marked = with_expressions(table, {"_is_last": f"({last}) IS TRUE"})
     categories = (
-        _text_cells(marked, [key, "_is_last"])
+        _text_cells(marked, text_columns(table, exclude=[key]), [key, "_is_last"])
         .groupBy("column_name", "category")
         .agg(
             *named(
@@ -37,14 +39,21 @@ def build_dictionary(table: DataFrame, key: str, last: str = "false") -> DataFra
     return ranked.selectExpr("column_name", "category", "int(row_no - 1) AS code", "first_id", "n_rows")
 
 
-def encode_text(table: DataFrame, dictionary: DataFrame, key: str, unseen_count: str | None = None) -> DataFrame:
-    """Replace every text column by its code from a stored dictionary. ``key`` must be unique.
+def encode_text(
+    table: DataFrame,
+    dictionary: DataFrame,
+    key: str,
+    unseen_count: str | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Replace ``columns``, or else every text column, by codes from a stored dictionary. ``key`` must be unique.
 
     All columns are looked up together as narrow (key, column, text) cells, so the wide table takes part in one join on
     its key however many text columns it has. ``unseen_count`` names an extra column that counts the values of each row
     which the dictionary lacks.
     """
-    slots = {name: f"_code_{position}" for position, name in enumerate(text_columns(table))}
+    columns = text_columns(table, exclude=[key]) if columns is None else columns
+    slots = {name: f"_code_{position}" for position, name in enumerate(columns)}
     replaced = {name: f"coalesce({slot}, {NO_CODE})" for name, slot in slots.items()}
     if unseen_count:
         misses = [flag(f"{quoted(name)} IS NOT NULL AND {slot} IS NULL") for name, slot in slots.items()]
@@ -53,13 +62,12 @@ def encode_text(table: DataFrame, dictionary: DataFrame, key: str, unseen_count:
         return with_expressions(table, replaced)
 
     entries = dictionary.select("column_name", "category", "code")
-    cells = lookup(_text_cells(table, [key]), entries, ["column_name", "category"])
+    cells = lookup(_text_cells(table, columns, [key]), entries, ["column_name", "category"])
     by_column = {slot: f"max(code) FILTER (WHERE column_name = {literal(name)})" for name, slot in slots.items()}
     codes = cells.groupBy(key).agg(*named(by_column))
     encoded = with_expressions(table.join(codes, key, "left"), replaced)
     return encoded.selectExpr(*map(quoted, dict.fromkeys([*table.columns, *replaced])))
 
 
-def _text_cells(table: DataFrame, keep: list[str]) -> DataFrame:
-    cells = melt(table, text_columns(table), keep, value="category", data_type="string")
-    return cells.where("category IS NOT NULL")
+def _text_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    return melt(table, columns, keep, value="category", data_type="string").where("category IS NOT NULL")

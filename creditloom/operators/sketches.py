@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
 from creditloom.functions.missing import is_finite, nan_to_null
 from creditloom.functions.sql import literal_list, quoted
+from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.operators.column_stats import for_every_column, per_column
-from creditloom.operators.columns import melt, named, stack_tables
+from creditloom.operators.columns import melt, named, numeric_columns, stack_tables, with_expressions
 from creditloom.operators.metrics import roc_auc
 
 # Spark keeps 128 sketches per task in a hash map and sorts its whole input beyond that. This many columns, in two
@@ -20,12 +22,13 @@ _COLUMNS_PER_SCAN = 60
 def distinct_counts(table: DataFrame, precision: int = 14) -> DataFrame:
     """``n_filled`` and an estimated ``n_distinct`` per column; the standard error is ``1.04 / sqrt(2**precision)``."""
 
-    def statistics(value: str, _: object) -> dict[str, str]:
-        # The sketch takes few types and skips empty text, so it is fed a hash of each value.
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {precision})"
-        return {"n_filled": f"count({value})", "n_distinct": f"least(count({value}), hll_sketch_estimate({sketch}))"}
+    def statistics(value: str, _: DataType) -> dict[str, str]:
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({value}, {precision}))"
+        return {"n_filled": f"count({value})", "n_distinct": f"least(count({value}), {estimate})"}
 
-    return per_column(table, statistics).drop("column_no", "data_type")
+    # The sketch takes few types and skips empty text, so it is fed a hash of each value.
+    hashes = {name: f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in table.columns}
+    return per_column(with_expressions(nans_to_nulls(table), hashes), statistics).drop("column_no", "data_type")
 
 
 def quantiles(table: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
@@ -35,22 +38,26 @@ def quantiles(table: DataFrame, columns: Sequence[str], percents: Sequence[int],
     return estimates.selectExpr("column_name", f"array({literal_list(percents)})[position] AS percent", "n", "estimate")
 
 
-def column_aucs(table: DataFrame, columns: Sequence[str], label: str, max_error: float = 0.005) -> DataFrame:
-    """Per column, exact ``n_bad`` and ``n_good`` and an ``auc`` within ``max_error``. ``table`` should be stored.
+def column_aucs(tables: Sequence[DataFrame], label: str, max_error: float = 0.005) -> DataFrame:
+    """Per numeric column of labelled tables, exact ``n_bad`` and ``n_good`` and an ``auc`` within ``max_error``.
 
     Each class is stood in for by k evenly spaced quantiles. Their distribution function is within 1/(2k) of the class's
     own, plus the rank error of the sketch, and the AUC moves by no more than the sum of that over both classes.
     """
     k = round(2 / max_error)
     shares = [(index + 0.5) / k for index in range(k)]
-    sketches = _sketch_columns(table, columns, [label], f"{nan_to_null('value')} IS NOT NULL", shares, accuracy=4 * k)
+    columns = [numeric_columns(table, exclude=[label]) for table in tables]
+    sketches = stack_tables(
+        _sketch_columns(table, names, [label], f"{nan_to_null('value')} IS NOT NULL", shares, accuracy=4 * k)
+        for table, names in zip(tables, columns, strict=True)
+    )
     # The weights are whole and sum to k times the size of the class, from which the size comes back exactly.
     weights = {name: f"sum(if({quoted(label)} = {code}, n, 0))" for name, code in (("n_bad", 1), ("n_good", 0))}
     counts = sketches.selectExpr("*", "explode(points) AS value").groupBy("column_name", "value").agg(*named(weights))
     found = roc_auc(counts, ["column_name"]).selectExpr(
         "column_name", f"n_bad DIV {k} AS n_bad", f"n_good DIV {k} AS n_good", "auc"
     )
-    return for_every_column(found, columns, zero=list(weights))
+    return for_every_column(found, [name for names in columns for name in names], zero=list(weights))
 
 
 def _sketch_columns(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.features import instalments, matrix
+from creditloom.features import applications, instalments, matrix
 from creditloom.operators import sketches
 from creditloom.operators.columns import melt, numeric_columns, stack_labelled, with_expressions
 from creditloom.operators.distributions import Distribution
@@ -12,7 +12,6 @@ from creditloom.operators.joins import lookup
 from creditloom.plans.profiling.charts import COMPARISON_CAP
 from creditloom.sources.schemas import APPLICANT, SOURCE_TABLES, TARGET
 from creditloom.sources.tables import LoanTables
-from creditloom.sources.workspace import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 TABLES_WITH_AMOUNTS = ("previous_application", "bureau", "installments_payments", "credit_card_balance")
@@ -52,9 +51,12 @@ def approx_payment_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_matrix_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each numeric feature of the full table alone separates bad loans from good ones, to within 0.005."""
+    """How well each numeric feature of the full table alone separates bad loans from good ones, to within 0.005.
+
+    A feature is judged only where it is present, so each block meets just the labels and the wide table is not built.
+    """
     tables = LoanTables(spark, data_dir)
-    features = matrix.feature_table(tables["applications"], tables, "all_history")
-    names = matrix.feature_names(features)
-    labelled = materialize(features.where(f"{TARGET} IS NOT NULL").select(TARGET, *names), "labelled_features")
-    return sketches.column_aucs(labelled, names, TARGET)
+    labels = tables["application_train"].select(APPLICANT, TARGET)
+    own = applications.add_features(tables["applications"]).where(f"{TARGET} IS NOT NULL")
+    histories = [block.join(labels, APPLICANT) for block in matrix.history_blocks(tables, "all_history").values()]
+    return sketches.column_aucs([part.drop(APPLICANT) for part in (own, *histories)], TARGET)

@@ -37,9 +37,9 @@ def holdout_examples(rows: DataFrame, tables: LoanTables, feature_set: str) -> t
     return examples.with_column("split", f"if({IS_NEW}, 'test', {rule})"), preparation
 
 
-def publish_scores(scores: DataFrame, folder: str) -> DataFrame:
-    """Store all ``scores``, and those of the new applications once more as ``test_scores.csv``."""
+def publish_scores(scores: DataFrame, folder: str, single_file: bool) -> DataFrame:
+    """Store all ``scores``, and those of the new applications once more in the folder ``test_scores.csv``."""
     stored = store(scores, files.child(folder, "scores"))
     new = stored.where(IS_NEW) if TARGET in stored.columns else stored
-    write_score_file(new, files.child(folder, "test_scores.csv"))
+    write_score_file(new, files.child(folder, "test_scores.csv"), single_file=single_file)
     return stored

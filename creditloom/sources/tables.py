@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.missing import nan_to_null
 from creditloom.functions.sql import quoted
-from creditloom.operators.columns import float_columns, stack_tables, with_expressions
+from creditloom.operators.columns import float_columns, numeric_columns, stack_tables, text_columns, with_expressions
 from creditloom.sources import files
 from creditloom.sources.csv_files import read_csv
 from creditloom.sources.schemas import APPLICATION_TABLES, DECLARED_TYPES, TARGET
@@ -37,50 +39,66 @@ class LoanTables:
 
     def stream(self, name: str, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A Parquet table as a stream of the files that are in it now and those that arrive later."""
-        path = self._paths.get(f"{name}.parquet")
+        path, types = self._paths.get(f"{name}.parquet"), DECLARED_TYPES.get(name, {})
         if path is None:
             raise FileNotFoundError(f"{self.folder} has no {name}.parquet to stream")
-        reader = self.spark.readStream.schema(self._read_parquet(path, name).schema)
+        reader = self.spark.readStream.schema(self._read_parquet(path, types).schema)
         # By default Spark skips a file that is dated a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch)
         if not files.is_folder(self.spark, path):
             # A file source takes folders and patterns, so a single file is named by a pattern that only it matches.
             path = f"{path[:-1]}[{path[-1]}]"
-        return _conform(reader.parquet(path), name)
+        return _conform(reader.parquet(path), types)
+
+    def _is_stored(self, name: str) -> bool:
+        return f"{name}.parquet" in self._paths or f"{name}.csv" in self._paths
 
     def _open(self, name: str) -> DataFrame:
+        if not self._is_stored(name):
+            if name == "applications":
+                return self._stack_applications()
+            if name == "application_train" and self._is_stored("applications"):
+                return self["applications"].where(f"{TARGET} IS NOT NULL")
+            if name == "application_test" and self._is_stored("applications"):
+                return self["applications"].where(f"{TARGET} IS NULL").drop(TARGET)
+        return self._read(name, DECLARED_TYPES.get(name, {}))
+
+    def _stack_applications(self) -> DataFrame:
+        """An undeclared column may be text in one half and look like numbers in the other; it is then text in both."""
+        halves = {name: self[name] for name in APPLICATION_TABLES}
+        texts = {column: "string" for half in halves.values() for column in text_columns(half)}
+        train, test = (
+            self._read(name, DECLARED_TYPES[name] | texts) if texts.keys() & numeric_columns(half) else half
+            for name, half in halves.items()
+        )
+        return stack_tables([train, test.drop(TARGET)])
+
+    def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
         if path := self._paths.get(f"{name}.parquet"):
-            return _conform(self._read_parquet(path, name), name)
+            return _conform(self._read_parquet(path, types), types)
         if path := self._paths.get(f"{name}.csv"):
-            return read_csv(self.spark, path, DECLARED_TYPES.get(name))
-        if name == "applications":
-            return stack_tables([self["application_train"], self["application_test"].drop(TARGET)])
-        if name in APPLICATION_TABLES and self._paths.keys() & {"applications.parquet", "applications.csv"}:
-            if name == "application_train":
-                return self["applications"].where(f"{TARGET} IS NOT NULL")
-            return self["applications"].where(f"{TARGET} IS NULL").drop(TARGET)
+            return read_csv(self.spark, path, types)
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
 
-    def _read_parquet(self, path: str, name: str) -> DataFrame:
+    def _read_parquet(self, path: str, types: Mapping[str, str]) -> DataFrame:
         """A folder in which no file has arrived yet is an empty table with the declared columns."""
         try:
             return self.spark.read.parquet(path)
         except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in DECLARED_TYPES:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not types:
                 raise
-        columns = ", ".join(f"{column} {data_type}" for column, data_type in DECLARED_TYPES[name].items())
-        return self.spark.read.schema(columns).parquet(path)
+        schema = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in types.items())
+        return self.spark.read.schema(schema).parquet(path)
 
 
-def _conform(table: DataFrame, name: str) -> DataFrame:
+def _conform(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Lower-case the column names and cast whatever was stored under another type than the declared one."""
     if any(column != column.lower() for column in table.columns):
         table = table.toDF(*(column.lower() for column in table.columns))
-    declared, floats = DECLARED_TYPES.get(name, {}), float_columns(table)
+    floats = float_columns(table)
     casts = {
-        column: f"CAST({nan_to_null(quoted(column)) if column in floats else quoted(column)} AS {declared[column]})"
+        column: f"CAST({nan_to_null(quoted(column)) if column in floats else quoted(column)} AS {types[column]})"
         for column, stored in table.dtypes
-        if declared.get(column, stored) != stored
+        if types.get(column, stored) != stored
     }
     return with_expressions(table, casts)

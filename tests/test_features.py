@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pytest
 
@@ -99,13 +101,22 @@ def test_feature_sets_have_their_sizes_and_can_be_cut_from_the_full_one(spark, t
     rows = tables["applications"]
     learnt = Preparation.learn(rows, "all_history")
     names = {
-        name: matrix.feature_names(Preparation(name, learnt.dictionary, None).apply(rows, tables))
+        name: matrix.feature_names(replace(learnt, feature_set=name).apply(rows, tables))
         for name in matrix.FEATURE_SETS
     }
     assert [len(features) for features in names.values()] == [120, 174, 274, 446]
     assert {name: matrix.narrow_names(names["all_history"], rows.columns, name) for name in names} == names
 
 
+def test_text_is_still_coded_when_a_later_batch_makes_it_look_like_numbers(spark, table, tmp_path):
+    scores = "ext_source_1 double, ext_source_2 double, ext_source_3 double"
+    labelled = table(f"sk_id_curr int, target int, branch string, note string, {scores}", [(1, 0, "77", "x", 0, 0, 0)])
+    later = table(f"sk_id_curr int, branch bigint, note double, {scores}", [(2, 77, None, 0, 0, 0)])
+    Preparation.learn(labelled, "applications").save(str(tmp_path))
+    prepared = Preparation.load(spark, str(tmp_path)).apply(later, LoanTables(spark, str(tmp_path)))
+    assert tuples(prepared.select("branch", "note")) == [(0, -1)]
+
+
 def test_lost_or_multiplied_applications_fail_the_check(spark):
     with pytest.raises(ValueError, match="turned 3 applications into 4 rows"):
         matrix.check_row_count(spark.range(4), spark.range(3))

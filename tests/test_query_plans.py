@@ -8,6 +8,7 @@ import pytest
 
 from creditloom.catalog import jobs
 from creditloom.features import matrix
+from creditloom.operators.columns import melt
 from creditloom.sources.tables import LoanTables
 from tests.support import plan_of
 
@@ -54,6 +55,10 @@ def test_filters_reach_the_scan(spark, tiny_data, name, pushed):
     assert pushed in plan_of(jobs()[name](spark, tiny_data))
 
 
+def test_melting_adds_no_filter_on_the_array_of_cells(spark):
+    assert "Filter" not in plan_of(melt(spark.range(5).selectExpr("id", "id * 2 AS twice"), ["id", "twice"]))
+
+
 def test_scans_read_only_the_columns_in_use(spark, tiny_data):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(jobs()["delinquency_across_sources"](spark, tiny_data)))
     assert len(schemas) == 8

@@ -123,6 +123,13 @@ def test_unknown_application_columns_pass_through_to_the_stored_features(spark,
     assert len(spark.read.parquet(str(tmp_path / "out" / "features")).columns) == 122 + 2 + 54
 
 
+def test_a_column_that_is_text_in_one_half_of_the_applications_is_text_in_both(spark, csv_file, tmp_path):
+    csv_file("SK_ID_CURR,TARGET,DESK,HOBBY\n1,0,007,chess\n", "application_train.csv")
+    csv_file("SK_ID_CURR,DESK,HOBBY\n2,A1,\n", "application_test.csv")
+    stacked = LoanTables(spark, str(tmp_path))["applications"]
+    assert tuples(stacked, "sk_id_curr") == [(1, 0, "007", "chess"), (2, None, "A1", None)]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bureau.parquet nor bureau.csv"):
         LoanTables(spark, str(tmp_path))["bureau"]
