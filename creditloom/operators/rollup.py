@@ -67,12 +67,14 @@ class Rollup:
 
     def by_scope(self, rows: DataFrame, key: str, label: str, labels: Sequence[Scalar]) -> DataFrame:
         """One row per key and scope that has rows. The column ``label`` names the scope, in place of its prefix."""
+        # The key is never NULL, so its count tells a scope without rows from one with only missing values.
+        counted = Rollup({**self.measures, key: sorted({"count", *self.measures.get(key, ())})}, self.scopes)
         members = []
         for prefix, value in zip(self.scopes, labels, strict=True):
-            fields = ", ".join(f"{quoted(prefix + name)} AS {quoted(name)}" for name in self.names(""))
+            fields = ", ".join(f"{quoted(prefix + name)} AS {quoted(name)}" for name in counted.names(""))
             members.append(f"struct({literal(value)} AS {quoted(label)}, {fields})")
-        stacked = self.apply(rows, key).selectExpr(quoted(key), f"inline(array({', '.join(members)}))")
-        return stacked.dropna("all", subset=[quoted(name) for name in self.names("")])
+        stacked = counted.apply(rows, key).selectExpr(quoted(key), f"inline(array({', '.join(members)}))")
+        return stacked.where(f"{quoted(f'{key}_count')} > 0").select(*map(quoted, [key, label, *self.names("")]))
 
     def partials(self, rows: DataFrame, key: str) -> DataFrame:
         """Totals per key that ``merge`` can combine under a coarser one. This also works on a stream."""

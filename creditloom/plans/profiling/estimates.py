@@ -53,7 +53,7 @@ def approx_payment_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_matrix_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature of the full table alone separates bad loans from good ones, to within 0.005.
 
-    A feature is judged only where it is present, so each block meets just the labels and the wide table is not built.
+    A feature counts only where it is present, so each block meets just the labels and the wide table is not built.
     """
     tables = LoanTables(spark, data_dir)
     labels = tables["application_train"].select(APPLICANT, TARGET)

@@ -56,6 +56,11 @@ def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def medium_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())

@@ -10,7 +10,7 @@ from creditloom.catalog import jobs
 from creditloom.features import matrix
 from creditloom.operators.columns import melt
 from creditloom.sources.tables import LoanTables
-from tests.support import plan_of
+from tests.support import assert_same_table, plan_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -55,6 +55,16 @@ def test_filters_reach_the_scan(spark, tiny_data, name, pushed):
     assert pushed in plan_of(jobs()[name](spark, tiny_data))
 
 
+def test_a_small_batch_narrows_the_history_only_if_it_may_be_broadcast(spark, tiny_data):
+    tables = LoanTables(spark, tiny_data)
+    batch = tables["application_test"]
+    (whole,) = matrix.history_blocks(tables, "previous", batch).values()
+    assert "Broadcast" not in plan_of(whole)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        (narrowed,) = matrix.history_blocks(tables, "previous", batch).values()
+    assert_same_table(narrowed.toArrow(), whole.join(batch, "sk_id_curr", "left_semi").toArrow())
+
+
 def test_melting_adds_no_filter_on_the_array_of_cells(spark):
     assert "Filter" not in plan_of(melt(spark.range(5).selectExpr("id", "id * 2 AS twice"), ["id", "twice"]))
 

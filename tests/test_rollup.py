@@ -43,6 +43,13 @@ def test_only_missing_values_differ_from_no_rows(table):
     assert tuples(found, "id") == [(1, 0, None, None, 0, None, 0), (2, None, None, None, None, None, None)]
 
 
+def test_one_row_per_scope_leaves_out_scopes_without_rows(table):
+    rows = table("id int, month int, x double", [(1, 0, None), (1, -9, 2.0), (2, -9, 4.0)])
+    found = Rollup({"x": ["max"]}, SCOPES).by_scope(rows, "id", "period", ["all", "recent"])
+    assert found.columns == ["id", "period", "x_max"]
+    assert tuples(found, "id", "period") == [(1, "all", 2), (1, "recent", None), (2, "all", 4)]
+
+
 def test_infinities_flow_into_aggregates_but_nan_never_comes_out(table):
     rows = table("id int, x double", [(1, 1.0), (1, INF), (2, INF), (2, -INF)])
     found = aggregate_by_spec(rows, "id", "", {"x": ["min", "max", "sum", "mean"]})

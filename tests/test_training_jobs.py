@@ -85,6 +85,14 @@ def test_holdout_jobs(spark, small_data, tmp_path, targets, split_sizes, job, n_
     assert all(spark.read.parquet(str(tmp_path / name)).count() for name in ("importance", *more_reports))
 
 
+def test_ten_thousand_labels_give_good_and_unbiased_scores_in_one_file(spark, medium_data, tmp_path):
+    scores = holdout.score_from_applications(spark, medium_data, str(tmp_path), single_file=True)
+    valid = scores.where("split = 'valid'").collect()
+    assert auc_of(valid) > 0.75
+    assert np.mean([row.score for row in valid]) == pytest.approx(np.mean([row.target for row in valid]), abs=0.02)
+    assert len(list((tmp_path / "test_scores.csv").glob("*.csv"))) == 1
+
+
 def test_the_main_job(spark, small_data, tmp_path, targets):
     result = cross_validation.score_all_history_five_fold(spark, small_data, str(tmp_path), rounds=ROUNDS)
     scores = by_key(result, "sk_id_curr")
