@@ -48,8 +48,8 @@ def parse_loosely(text: str, data_type: str) -> str:
     value = f"try_cast({text} AS {data_type})"
     if data_type not in FLOAT_TYPES:
         return value
-    is_number = f"right({text}, 1) BETWEEN '0' AND '9' OR trim({text}) RLIKE {literal(f'{_DECIMAL}|{_INFINITY}')}"
-    return f"if({is_number}, {value}, NULL)"
+    ends_in_digit = f"contains('0123456789', right({text}, 1))"
+    return f"if({ends_in_digit} OR trim({text}) RLIKE {literal(f'{_DECIMAL}|{_INFINITY}')}, {value}, NULL)"
 
 
 def field_kind(text: str, parse: Callable[[str, str], str], tokens: Sequence[str] = MISSING_TOKENS) -> str:
