@@ -8,9 +8,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from creditloom.functions.sql import quoted
-from creditloom.operators.columns import small_table, text_columns
+from creditloom.operators.columns import columns_of_type, small_table
 from creditloom.sources.workspace import materialize
 
 # A key is hot if it holds this share of the rows, so there are never more than 2,000 hot keys.
@@ -59,8 +60,8 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFr
     return counts.where(F.col("n_rows") / F.col("n_table_rows") >= min_share)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner many-to-one join for ``rows`` that cannot be aggregated first, and whose keys may be badly skewed.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left many-to-one join for ``rows`` that cannot be aggregated first, and whose keys may be badly skewed.
 
     ``table`` is measured, and broadcast if it is within the session's threshold. Beyond that only its rows for the hot
     keys are broadcast, so that the rows of those keys stay where they are, and the evenly spread rest is shuffled.
@@ -68,10 +69,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys)
+        return rows.join(F.broadcast(table), keys, how)
     hot = F.broadcast(materialize(heavy_keys(rows, keys, HOT_KEY_SHARE).select(*keys), "hot_keys"))
-    in_place = rows.join(F.broadcast(table.join(hot, keys, "left_semi")), keys)
-    shuffled = rows.join(hot, keys, "left_anti").join(table, keys)
+    in_place = rows.join(hot, keys, "left_semi").join(F.broadcast(table.join(hot, keys, "left_semi")), keys, how)
+    shuffled = rows.join(hot, keys, "left_anti").join(table, keys, how)
     return in_place.unionByName(shuffled)
 
 
@@ -82,8 +83,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """The measured size of a table of numbers and text, as rows in memory."""
-    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(table)]
+    """The measured size of a table of numbers, text and bytes, as rows in memory."""
+    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in columns_of_type(table, StringType, BinaryType)]
     row_size = " + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths])
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 

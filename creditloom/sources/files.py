@@ -40,11 +40,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small document, such as a feature list, failing if the file exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, failing if it exists."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(bytearray(json.dumps(content, indent=2), "utf-8"))
+        stream.write(bytearray(content))
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small document, such as a feature list, failing if the file exists."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +54,22 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
+def materialize(table: DataFrame, label: str, *, free_shuffles: bool = False) -> DataFrame:
     """Compute a table once for several readers.
 
     The copy outlives any executor, is pruned by column, and has a known size for Spark to choose joins by.
+    ``free_shuffles`` has Spark drop the step's shuffle files as soon as it is done, and not at some later garbage
+    collection, for steps that shuffle more than their input.
     """
-    return store(table, scratch_path(table.sparkSession, label))
+    spark = table.sparkSession
+    if not free_shuffles:
+        return store(table, scratch_path(spark, label))
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return store(table, scratch_path(spark, label))
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
