@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from creditloom.functions.missing import is_finite
 from creditloom.functions.sql import literal, literal_list
 
 # The spellings of a missing value in delivered files.
@@ -30,6 +31,11 @@ def split_fields(line: str) -> str:
     END"""
 
 
+def is_whole_record(line: str) -> str:
+    """Whether every quote in a line is in its place, and closed."""
+    return f"""(NOT contains({line}, '"') OR {line} RLIKE {literal(_LINE)})"""
+
+
 def is_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
     """Whether a field is absent or spells a missing value."""
     return f"coalesce({text} IN ({literal_list(tokens)}), true)"
@@ -44,16 +50,25 @@ def parse_exactly(text: str, data_type: str) -> str:
 
 
 def parse_loosely(text: str, data_type: str) -> str:
-    """The same, but a number may also have outer spaces or be an infinity. Most fields then need no pattern match."""
+    """The same, but a number may have outer spaces or spell an infinity, and may not overflow into one."""
     value = f"try_cast({text} AS {data_type})"
     if data_type not in FLOAT_TYPES:
         return value
-    ends_in_digit = f"contains('0123456789', right({text}, 1))"
-    return f"if({ends_in_digit} OR trim({text}) RLIKE {literal(f'{_DECIMAL}|{_INFINITY}')}, {value}, NULL)"
+    # Most fields need no pattern match: without a decimal or hexadecimal exponent, 38 characters cannot overflow.
+    exponent = " OR ".join(f"contains({text}, '{letter}')" for letter in "eEpP")
+    is_plain = f"contains('0123456789', right({text}, 1)) AND octet_length({text}) <= 38 AND NOT ({exponent})"
+    spelling = f"if({is_finite(value)}, trim({text}) RLIKE {literal(_DECIMAL)}, trim({text}) RLIKE {literal(_INFINITY)})"
+    return f"if({is_plain} OR {spelling}, {value}, NULL)"
+
+
+def parse_losslessly(text: str, data_type: str) -> str:
+    """Like ``parse_loosely`` but without outer spaces, which would be lost if such a column were taken for numbers."""
+    pattern = _INTEGER if data_type in INTEGER_TYPES else f"{_DECIMAL}|{_INFINITY}"
+    return f"if({text} RLIKE {literal(pattern)}, {parse_loosely(text, data_type)}, NULL)"
 
 
 def field_kind(text: str, parse: Callable[[str, str], str], tokens: Sequence[str] = MISSING_TOKENS) -> str:
-    """The first of 'missing', 'integer', 'decimal' and 'text' that describes a field, under one of the two parsers."""
+    """The first of 'missing', 'integer', 'decimal' and 'text' that describes a field, under one of the parsers."""
     return f"""CASE
         WHEN {is_missing(text, tokens)} THEN 'missing'
         WHEN {parse(text, "bigint")} IS NOT NULL THEN 'integer'

@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.concurrency import map_concurrently
 from creditloom.operators.column_stats import content_summary
 from creditloom.operators.columns import stack_labelled
 from creditloom.sources import files
-from creditloom.sources.schemas import HISTORY_TABLES
+from creditloom.sources.schemas import DECLARED_TYPES, HISTORY_TABLES
 from creditloom.sources.tables import LoanTables
 from creditloom.sources.workspace import output_folder, store
 
 LOADED_TABLES = ("applications", *HISTORY_TABLES)
 
 
-def load_csv_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, infer: Sequence[str] = ()
+) -> DataFrame:
     """Store the CSV sources in ``data_dir`` as seven typed tables, and report what arrived in each column.
 
-    The two application files become one table. A value that does not fit its declared type fails the load. The output
-    folder can be the ``data_dir`` of any other job.
+    The two application files become one table. A value that does not fit its declared type fails the load. Columns
+    without one, and those named in ``infer``, get their type from their values. The output folder can be the
+    ``data_dir`` of any other job.
     """
-    sources = LoanTables(spark, data_dir)
+    declared = {
+        table: {column: data_type for column, data_type in types.items() if column not in infer}
+        for table, types in DECLARED_TYPES.items()
+    }
+    sources = LoanTables(spark, data_dir, declared)
     folder = output_folder(spark, output_dir, "load_csv_sources")
 
     def load(name: str) -> tuple[str, DataFrame]:
         return name, content_summary(store(sources[name], files.child(folder, f"{name}.parquet")))
 
     return stack_labelled(dict(map_concurrently(spark, load, LOADED_TABLES)), "table_name")
+
+
+def load_csv_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the two application sources as one table without any declared type, and report what arrived.
+
+    A column is bigint, double or string by all its fields in both sources, so that every value survives unchanged.
+    """
+    rows = LoanTables(spark, data_dir, declared={})["applications"]
+    folder = output_folder(spark, output_dir, "load_csv_applications")
+    return content_summary(store(rows, files.child(folder, "applications.parquet")))

@@ -6,9 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.csv_text import MISSING_TOKENS, field_kind, is_missing, narrowest_type, parse_loosely
-from creditloom.functions.sql import literal, quoted
+from creditloom.functions import csv_text
+from creditloom.functions.csv_text import MISSING_TOKENS
+from creditloom.functions.sql import literal, literal_list, quoted
 from creditloom.operators.columns import melt, named, with_expressions
+from creditloom.sources.csv_records import read_records
 from creditloom.sources.schemas import APPLICANT, TARGET
 
 FIELD_KINDS = ("missing", "integer", "decimal", "text")
@@ -25,30 +27,60 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of files with the same header. Column names come out in lower case.
 
-    ``types`` declares columns by name, in any order. The others are kept and inferred as bigint, double or string,
-    which costs one more pass. A malformed line, or a value that does not fit its type, fails the job that reads it.
+    See ``read_fields`` for the format and ``with_types`` for the types.
+    """
+    return with_types(read_fields(spark, path), types, missing_tokens)
+
+
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of an RFC 4180 source as text, under the lower-cased names of its header. Files are always split.
 
-    Spark cannot split a file in which quoted text spans lines, so a quick scan checks whether any does. Only then is
-    the source read with one task per file.
+    Records end in LF or CRLF, in any mixture, and empty ones are skipped. No other is ever lost: a quote that is not
+    closed or stands inside an unquoted field, or a wrong number of fields, fails the read and names the file.
+
+    A quick scan tells whether every line is a whole record, in which case Spark's own reader can take the files.
     """
-    declared = {name.lower(): data_type for name, data_type in (types or {}).items()}
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).schema
     names = [name.lower() for name in header.names]
-    if any(declared.get(name, "string") == "string" for name in names) and _has_open_quote(spark, path):
-        # Left to find the line ending by itself, the parser would also rewrite it inside quoted text.
-        reader = reader.options(multiLine=True, lineSep=_line_ending(spark, path))
-    texts = reader.csv(path, schema=header).toDF(*names)
+    if spark.read.text(path).where(f"NOT {csv_text.is_whole_record('value')}").isEmpty():
+        return reader.csv(path, schema=header).toDF(*names)
+
+    def fail(problem: str) -> str:
+        return f"raise_error(concat(file, ', line ', line_no, {literal(f': {problem}')}))"
+
+    records = read_records(spark, path).where("record != '' OR line_no = 1")
+    # A generator keeps Spark from splitting the record anew for each use of its fields.
+    split = records.selectExpr("file", "line_no", f"explode_outer(array({csv_text.split_fields('record')})) AS fields")
+    is_data = f"""CASE
+        WHEN fields IS NULL THEN {fail("MALFORMED record with a stray or unclosed quote")}
+        WHEN line_no > 1 AND size(fields) = {len(names)} THEN true
+        WHEN line_no > 1 THEN {fail(f"MALFORMED record that does not have {len(names)} fields")}
+        WHEN forall(zip_with(fields, array({literal_list(names)}), (found, name) -> lower(found) IN (name, '')), x -> x)
+            THEN false
+        ELSE {fail("the header differs from that of the first file, or repeats a name")}
+    END"""
+    return split.where(is_data).selectExpr(*(f"get(fields, {at}) AS {quoted(name)}" for at, name in enumerate(names)))
+
+
+def with_types(
+    texts: DataFrame, types: Mapping[str, str] | None = None, missing_tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """Give text columns the ``types`` that are declared for them by name. A value that does not fit is an error.
 
-    resolved = declared | infer_types(texts, [name for name in names if name not in declared], missing_tokens)
-    return with_expressions(texts, {name: _strict_value(name, resolved[name], missing_tokens) for name in names})
+    The other columns are kept and inferred as bigint, double or string, which costs one more pass.
+    """
+    declared = {name.lower(): data_type for name, data_type in (types or {}).items()}
+    resolved = declared | infer_types(texts, [name for name in texts.columns if name not in declared], missing_tokens)
+    values = {name: _strict_value(name, resolved[name], missing_tokens) for name in texts.columns}
+    return with_expressions(texts, values)
 
 
 def infer_types(texts: DataFrame, columns: Sequence[str], missing_tokens: Sequence[str]) -> dict[str, str]:
     """The narrowest type that holds every value of each of the given text columns."""
     if not columns:
         return {}
-    kind = field_kind("value", parse_loosely, missing_tokens)
+    kind = csv_text.field_kind("value", csv_text.parse_losslessly, missing_tokens)
     cells = melt(texts, columns, data_type="string").selectExpr("column_name", f"{kind} AS kind")
     found = {row.column_name: row.inferred_type for row in type_evidence(cells).collect()}
     return {name: found.get(name, "double") for name in columns}
@@ -58,7 +90,7 @@ def type_evidence(cells: DataFrame, **more: str) -> DataFrame:
     """Per ``column_name``, any ``more`` aggregates, how many fields are of each ``kind``, and the ``inferred_type``."""
     kinds = {f"n_{kind}": f"count_if(kind = '{kind}')" for kind in FIELD_KINDS}
     counts = cells.groupBy("column_name").agg(*named(more | kinds))
-    return with_expressions(counts, {"inferred_type": narrowest_type("n_integer", "n_decimal", "n_text")})
+    return with_expressions(counts, {"inferred_type": csv_text.narrowest_type("n_integer", "n_decimal", "n_text")})
 
 
 def write_csv(table: DataFrame, path: str, *, single_file: bool = False) -> None:
@@ -71,17 +103,8 @@ def write_score_file(scores: DataFrame, path: str, *, single_file: bool = False)
     write_csv(scores.select(APPLICANT, "score").toDF(APPLICANT.upper(), TARGET.upper()), path, single_file=single_file)
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether any line has an odd number of quotes."""
-    n_quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
-    return not spark.read.text(path).where(f"({n_quotes}) % 2 = 1").isEmpty()
-
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    return "\r\n" if spark.read.text(path, lineSep="\n").first().value.endswith("\r") else "\n"
-
-
 def _strict_value(name: str, data_type: str, missing_tokens: Sequence[str]) -> str:
     text = quoted(name)
     complaint = f"raise_error(concat({literal(f'column {name} is declared {data_type} but holds: ')}, {text}))"
-    return f"if({is_missing(text, missing_tokens)}, NULL, coalesce({parse_loosely(text, data_type)}, {complaint}))"
+    value = f"coalesce({csv_text.parse_loosely(text, data_type)}, {complaint})"
+    return f"if({csv_text.is_missing(text, missing_tokens)}, NULL, {value})"

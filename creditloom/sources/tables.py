@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.concurrency import map_concurrently
 from creditloom.functions.missing import nan_to_null
 from creditloom.functions.sql import quoted
 from creditloom.operators.columns import float_columns, numeric_columns, stack_tables, text_columns, with_expressions
 from creditloom.sources import files
-from creditloom.sources.csv_files import read_csv
+from creditloom.sources.csv_files import read_csv, read_fields, with_types
 from creditloom.sources.schemas import APPLICATION_TABLES, DECLARED_TYPES, TARGET
 
 # A backlog is streamed in batches of this many files, so that a failure costs one batch and not all of it.
@@ -26,9 +28,12 @@ class LoanTables:
     may hold either that table or its two halves, and both forms can be read from either.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, declared: Mapping[str, Mapping[str, str]] = DECLARED_TYPES
+    ) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self._declared = declared
         self._paths = {name.lower(): files.child(folder, name) for name in files.list_names(spark, folder)}
         self._opened: dict[str, DataFrame] = {}
 
@@ -37,9 +42,17 @@ class LoanTables:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def replacing(self, tables: Mapping[str, DataFrame]) -> LoanTables:
+        """The same folder, with some of its tables swapped for other versions of them."""
+        swapped = copy.copy(self)
+        swapped._opened = {**self._opened, **tables}
+        return swapped
+
     def stream(self, name: str, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A Parquet table as a stream of the files that are in it now and those that arrive later."""
-        path, types = self._paths.get(f"{name}.parquet"), DECLARED_TYPES.get(name, {})
+        if name == "application_test" and not self._is_stored(name) and self._is_stored("applications"):
+            return self.stream("applications", max_files_per_batch).where(f"{TARGET} IS NULL").drop(TARGET)
+        path, types = self._paths.get(f"{name}.parquet"), self._declared.get(name, {})
         if path is None:
             raise FileNotFoundError(f"{self.folder} has no {name}.parquet to stream")
         reader = self.spark.readStream.schema(self._read_parquet(path, types).schema)
@@ -61,14 +74,18 @@ class LoanTables:
                 return self["applications"].where(f"{TARGET} IS NOT NULL")
             if name == "application_test" and self._is_stored("applications"):
                 return self["applications"].where(f"{TARGET} IS NULL").drop(TARGET)
-        return self._read(name, DECLARED_TYPES.get(name, {}))
+        return self._read(name, self._declared.get(name, {}))
 
     def _stack_applications(self) -> DataFrame:
         """An undeclared column may be text in one half and look like numbers in the other; it is then text in both."""
+        paths = [self._paths.get(f"{name}.csv") for name in APPLICATION_TABLES if f"{name}.parquet" not in self._paths]
+        if len(paths) == len(APPLICATION_TABLES) and all(paths):
+            train, test = map_concurrently(self.spark, lambda path: read_fields(self.spark, path), paths)
+            return with_types(stack_tables([train, test.drop(TARGET)]), self._declared.get("applications"))
         halves = {name: self[name] for name in APPLICATION_TABLES}
         texts = {column: "string" for half in halves.values() for column in text_columns(half)}
         train, test = (
-            self._read(name, DECLARED_TYPES[name] | texts) if texts.keys() & numeric_columns(half) else half
+            self._read(name, {**self._declared.get(name, {}), **texts}) if texts.keys() & numeric_columns(half) else half
             for name, half in halves.items()
         )
         return stack_tables([train, test.drop(TARGET)])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import io
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,13 +14,15 @@ from pyspark.errors import AnalysisException
 from creditloom.functions.csv_text import MISSING_TOKENS
 from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.plans.features.matrices import matrix_previous
-from creditloom.plans.maintenance.loading import LOADED_TABLES, load_csv_sources
+from creditloom.plans.maintenance.loading import LOADED_TABLES, load_csv_applications, load_csv_sources
 from creditloom.sources import workspace
 from creditloom.sources.csv_files import read_csv, write_csv, write_score_file
 from creditloom.sources.schemas import SOURCE_TABLES
 from creditloom.sources.tables import LoanTables
 from tests.support import INF, NAN, assert_same_table, by_key, session_settings, tuples
 
+MISFITS = ["twelve,1", "1.5,1", "3000000000,1", "1,12d", '1,"1,5"', "1,1e50", "1,-4e38", "1,0x1p3", "1," + "9" * 39]
+
 
 @pytest.fixture
 def csv_file(tmp_path):
@@ -43,7 +47,7 @@ def test_declared_text_keeps_its_digits_and_missing_tokens_can_be_chosen(spark,
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("line", ["twelve,1", "1.5,1", "3000000000,1", "1,12d", '1,"1,5"'])
+@pytest.mark.parametrize("line", MISFITS)
 def test_a_value_that_does_not_fit_fails_the_read(spark, csv_file, line, ansi):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="is declared"):
         read_csv(spark, csv_file(f"n,x\n1,1\n{line}\n"), {"n": "int", "x": "float"}).collect()
@@ -70,8 +74,49 @@ def test_a_file_with_one_line_per_row_is_split_among_tasks(spark, csv_file):
         assert tuples(table.groupBy("t").count()) == [('a, "b"', 2000)]
 
 
-def test_parts_with_different_column_orders_are_never_mixed_up(spark, csv_file, tmp_path):
-    csv_file("a,b\n1,2\n", "one.csv")
+def test_a_file_with_quoted_line_breaks_is_split_among_tasks_too(spark, csv_file):
+    chance, text = random.Random(0), io.StringIO()
+    rows = [(n, "." + "".join(chance.choices('a,"\n\r\\ é', k=chance.randrange(9)))) for n in range(3000)]
+    rows.append((3000, "a record that spans several splits\n" * 500))
+    for row in [("id", "t"), *rows]:
+        csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=csv.QUOTE_NONNUMERIC).writerow(row)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = read_csv(spark, csv_file(text.getvalue()))
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert tuples(table, "id") == rows
+
+
+@pytest.mark.parametrize("first_value", ["0", "a\nb"])
+def test_line_endings_may_be_mixed_within_and_across_parts(spark, csv_file, tmp_path, first_value):
+    csv_file(f'id,status\n1,"{first_value}"\n2,5\r\n\r\n3,NA\r\n', "one.csv")
+    csv_file("ID,STATUS\r\n4,5\r\n5,C\n6,X", "two.csv")
+    assert [row.status for row in read_csv(spark, str(tmp_path)).orderBy("id").collect()] == [
+        *(first_value, "5", None),
+        *("5", "C", "X"),
+    ]
+
+
+@pytest.mark.parametrize("broken", [{10: '"5'}, {10: '"5', 500: '"5'}, {10: '5"'}, {10: '"5"5"5"'}])
+def test_broken_quoting_fails_the_read_and_names_the_file(spark, csv_file, broken):
+    path = csv_file("id,status\n" + "".join(f"{n},{broken.get(n, 0)}\n" for n in range(1000)), "months.csv")
+    with pytest.raises(Exception, match=r"months\.csv.* line 12\b"):
+        read_csv(spark, path, {"id": "int", "status": "int"}).count()
+
+
+def test_inference_keeps_as_text_what_a_number_would_change(spark, csv_file, tmp_path):
+    csv_file("ID,TARGET,HEX,HUGE,SPACED,LATE,WIDE\n1,0,0x1p3,1e999, 1,,9223372036854775808\n", "application_train.csv")
+    csv_file("WIDE,LATE,SPACED,HUGE,HEX,ID\n-inf,+7,2,1,1,2\n", "application_test.csv")
+    report = load_csv_applications(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [row.data_type for row in report.collect()] == ["bigint"] * 2 + ["string"] * 3 + ["bigint", "double"]
+    assert tuples(LoanTables(spark, str(tmp_path / "out"))["applications"], "id") == [
+        (1, 0, "0x1p3", "1e999", " 1", None, 2.0**63),
+        (2, None, "1", "1", "2", 7, -INF),
+    ]
+
+
+@pytest.mark.parametrize("value", ["2", '"2\n"'])
+def test_parts_with_different_column_orders_are_never_mixed_up(spark, csv_file, tmp_path, value):
+    csv_file(f"a,b\n1,{value}\n", "one.csv")
     csv_file("b,a\n2,1\n", "two.csv")
     with pytest.raises(Exception, match="header"):
         read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
