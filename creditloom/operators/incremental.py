@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from creditloom.operators.columns import with_expressions
 from creditloom.operators.joins import lookup
 from creditloom.operators.ordering import latest_per_key
+from creditloom.sources import files
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.workspace import materialize
 
@@ -26,7 +27,7 @@ def upsert_newer(
     Rows are compared by the columns ``newest_by`` in turn, NULL being the oldest, so the order of arrival does not
     matter. For each column in ``remember`` the table has a ``former`` column, which gets the replaced value.
     """
-    stored = table.read()
+    stored = table.read(near=candidates)
     age = f"struct({', '.join(newest_by)})"
     held = stored.selectExpr(table.key, f"{age} AS _stored_age", *(f"{name} AS {former(name)}" for name in remember))
     # Narrowing the stored side first lets Spark broadcast a small batch's keys instead of shuffling the table.
@@ -49,11 +50,38 @@ def refresh_summary(summary: KeyedTable, source: KeyedTable, summarise: Callable
     if not summary.version():
         summary.upsert(summarise(source.read()), position=version)
         return
-    changes = source.changes_since(summary.position())
+    groups = changed_groups(source, summary.key, summary.position())
+    if groups is not None:
+        touched = materialize(groups, "touched")
+        summary.upsert(summarise(rows_of_groups(source, touched)), replacing=touched, position=version)
+
+
+def changed_groups(table: KeyedTable, column: str, version: int, along: Sequence[str] = ()) -> DataFrame | None:
+    """The distinct values of a column that rows have had or left since a version; None if nothing was written."""
+    changes = table.changes_since(version)
     if changes is None:
-        return
-    owners = [name for name in (summary.key, former(summary.key)) if name in changes.columns]
-    groups = changes.selectExpr(f"explode(array({', '.join(owners)})) AS {summary.key}").dropna().distinct()
-    touched = materialize(groups, "touched")
-    rows = lookup(source.read(), touched, [summary.key])
-    summary.upsert(summarise(rows), replacing=touched, position=version)
+        return None
+    owners = [name for name in (column, former(column)) if name in changes.columns]
+    return changes.selectExpr(f"explode(array({', '.join(owners)})) AS {column}", *along).dropna().distinct()
+
+
+def rows_of_groups(table: KeyedTable, groups: DataFrame) -> DataFrame:
+    """The current rows with the distinct values in the one column of ``groups``, read from their partitions alone.
+
+    A table whose partitions follow another column keeps a second copy for this, which is brought up to date first.
+    """
+    (column,) = groups.columns
+    if table.key != column and table.n_partitions > 1:
+        table = _regrouped(table, column)
+    return lookup(table.read(near=groups), groups, [column])
+
+
+def _regrouped(table: KeyedTable, column: str) -> KeyedTable:
+    copy = KeyedTable(table.spark, files.child(table.folder, f"by_{column}"), [column, *table.keys])
+    grouped = f"{column} IS NOT NULL"
+    if not copy.version():
+        copy.upsert(table.read().where(grouped), position=table.version())
+    elif (places := changed_groups(table, column, copy.position(), along=table.keys)) is not None:
+        rows = table.read(near=places).where(grouped).join(places, table.keys, "left_semi")
+        copy.upsert(rows, replacing=places, position=table.version())
+    return copy

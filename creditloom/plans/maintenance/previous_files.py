@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.concurrency import run_concurrently
 from creditloom.features import previous
 from creditloom.operators.columns import named
-from creditloom.operators.incremental import upsert_newer
+from creditloom.operators.incremental import former, upsert_newer
 from creditloom.sources import deliveries, files
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT, PREVIOUS_APPLICATION, PREVIOUS_LOAN
@@ -43,21 +43,26 @@ def previous_profile_from_files(spark: SparkSession, data_dir: str, output_dir:
     The last line delivered for an application replaces its whole row. ``n_from_files`` counts an applicant's rows that
     came from a file.
     """
-    tables = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "previous_profile_from_files")
-    history, loaded = run_concurrently(spark, lambda: _stored_history(tables, folder), lambda: _ingest(tables, folder))
-    unmerged = loaded.typed_rows(since=history.position())
-    upsert_newer(history, unmerged, newest_by=["file_id", "line_no"], position=loaded.version())
-
-    merged = history.read()
+    merged = merged_history(LoanTables(spark, data_dir), folder).read()
     origins = merged.groupBy(APPLICANT).agg(*named(n_from_files="count(file_id)"))
     return previous.profile(merged).join(origins, APPLICANT)
 
 
+def merged_history(tables: LoanTables, folder: str) -> KeyedTable:
+    """The table ``history`` in a folder: the earlier applications, with the good lines of all files merged in."""
+    history, loaded = run_concurrently(
+        tables.spark, lambda: _stored_history(tables, folder), lambda: _ingest(tables, folder)
+    )
+    unmerged = loaded.typed_rows(since=history.position())
+    upsert_newer(history, unmerged, newest_by=["file_id", "line_no"], remember=[APPLICANT], position=loaded.version())
+    return history
+
+
 def _stored_history(tables: LoanTables, folder: str) -> KeyedTable:
     history = KeyedTable(tables.spark, files.child(folder, "history"), PREVIOUS_LOAN)
     if not history.version():
-        origin = named(file_id="bigint(NULL)", line_no="int(NULL)")
+        origin = named({former(APPLICANT): "bigint(NULL)"}, file_id="bigint(NULL)", line_no="int(NULL)")
         history.upsert(tables["previous_application"].select(*PREVIOUS_APPLICATION, *origin))
     return history
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.concurrency import map_concurrently
 from creditloom.operators.columns import small_table
 from creditloom.sources import files
 
@@ -27,7 +30,8 @@ class Journal:
     """A folder of numbered subfolders, each of which counts only once a ``.done`` file stands beside it.
 
     Nothing is overwritten or deleted. What a stopped run left half-written is ignored, and the next run writes anew
-    under a higher number. One job at a time may write to a journal.
+    under a higher number. One job at a time may write to a journal. The folder is listed once, so an instance sees
+    what was there when it was first used, and its own writes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,7 +42,7 @@ class Journal:
         """The finished writes, oldest first."""
         return sorted(
             Entry(int(name["number"]), name["label"], files.child(self.folder, name["folder"]))
-            for name in self._names()
+            for name in self._names
             if name["marker"]
         )
 
@@ -53,10 +57,12 @@ class Journal:
     @contextmanager
     def writing(self, label: str) -> Iterator[str]:
         """Give an unused path to write to, and mark it as finished if the block ends without an error."""
-        number = 1 + max((int(name["number"]) for name in self._names()), default=0)
-        path = files.child(self.folder, f"{number:08d}-{label}")
-        yield path
-        files.touch(self.spark, f"{path}.done")
+        number = 1 + max((int(name["number"]) for name in self._names), default=0)
+        name = f"{number:08d}-{label}"
+        self._names.append(_NAME.fullmatch(name))
+        yield files.child(self.folder, name)
+        files.touch(self.spark, files.child(self.folder, f"{name}.done"))
+        self._names.append(_NAME.fullmatch(f"{name}.done"))
 
     def once(self, label: str, write: Callable[[str], None]) -> str:
         """The path of the finished write with a label, which ``write`` is called to make if there is none yet."""
@@ -66,16 +72,12 @@ class Journal:
             write(path)
         return path
 
-    def read(self, subfolder: str = "", schema: str | None = None, since: int = 0) -> DataFrame:
-        """The Parquet rows of the writes after version ``since``, or of one subfolder of each.
-
-        Given a schema, there may be none.
-        """
+    def read(self, subfolder: str, schema: str, since: int = 0) -> DataFrame:
+        """The Parquet rows in one subfolder of the writes after version ``since``, as far as they have it."""
         paths = [files.child(entry.path, subfolder) for entry in self.entries() if entry.number > since]
-        paths = [path for path in paths if files.exists(self.spark, path)]
-        if schema is None:
-            return self.spark.read.parquet(*paths)
+        paths = list(compress(paths, map_concurrently(self.spark, lambda path: files.exists(self.spark, path), paths)))
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
+    @cached_property
     def _names(self) -> list[re.Match]:
         return [match for name in files.list_names(self.spark, self.folder) if (match := _NAME.fullmatch(name))]

@@ -1,90 +1,180 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost that follows the changes and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from creditloom.operators.columns import stack_tables, with_expressions
+from creditloom.operators.columns import small_table, with_expressions
 from creditloom.operators.ordering import latest_per_key
-from creditloom.sources.journal import Entry, Journal
+from creditloom.sources import files
+from creditloom.sources.journal import Journal
+
+ROWS_PER_PARTITION = 2_000_000
+PARTITION = "key_partition"
+
+_LAYOUT_FILE = "_layout.json"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The state after a write. ``partitions`` lists, for each, the (folder, rows) that make it up, oldest first."""
+
+    schema: dict[str, Any]
+    position: Any
+    partitions: list[list[tuple[str, int]]]
+
+    @property
+    def n_snapshot_rows(self) -> int:
+        return sum(n_rows for parts in self.partitions for folder, n_rows in parts if _is_snapshot(folder))
+
+    @property
+    def n_stored_rows(self) -> int:
+        return sum(n_rows for parts in self.partitions for _, n_rows in parts)
 
 
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A stored table with one current row per key, in sorted partitions by a hash of the key's first column.
 
-    An upsert writes only the rows that change. Reading lays them over the last full snapshot, and after
-    ``compact_after`` upserts the result becomes the next snapshot. Each write is all or nothing, and can record a
-    ``position``: how far into some other table or feed it reaches.
+    An upsert writes only the rows that change. Reading lays them over the last snapshot of their partition, and opens
+    only the partitions of the keys that are asked for. A partition that ``compact_after`` upserts have touched gets a
+    new snapshot by itself; only a table that has outgrown its partitions is rewritten whole. Each write is all or
+    nothing, and can record a ``position``: how far into some other table or feed it reaches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, compact_after: int = 16) -> None:
-        self.key = key
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, key: str | Sequence[str], compact_after: int = 16) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.key = self.keys[0]
         self._journal = Journal(spark, folder)
         self._compact_after = compact_after
+        self._known_layout: _Layout | None = None
 
     def version(self) -> int:
         """A number that grows with every write; 0 before the first."""
         return self._journal.version()
 
-    def position(self) -> int:
+    def position(self) -> Any:
         """The position that the last write recorded."""
-        return int(self._current()[-1].label.rpartition("-")[2])
+        return self._layout.position
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are small their keys are broadcast, and the snapshot is not shuffled."""
-        base, *later = self._current()
-        snapshot = self._spark.read.parquet(base.path)
-        if not later:
-            return snapshot
-        changes = self._read_changes(later)
-        latest = latest_per_key(changes, [self.key], ["_version"]) if len(later) > 1 else changes
-        kept = snapshot.join(changes.select(self.key), self.key, "left_anti")
-        return latest.where("_present").select(*snapshot.columns).unionByName(kept)
+    @property
+    def n_partitions(self) -> int:
+        """How many partitions the rows are dealt into."""
+        return len(self._layout.partitions)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or only those in the partitions of the values that ``near`` has in column ``key``."""
+        if near is None or self.n_partitions == 1:
+            return self._read(range(self.n_partitions))
+        touched = near.select(self._partition(self._layout)).distinct().collect()
+        return self._read(number for (number,) in touched)
 
     def changes_since(self, version: int) -> DataFrame | None:
         """Every row that an upsert wrote after ``version``, superseded ones included; None if there was no upsert."""
-        later = [entry for entry in self._journal.entries() if entry.number > version and not _is_snapshot(entry)]
-        return self._read_changes(later).drop("_version", "_present") if later else None
+        later = [entry for entry in self._journal.entries() if entry.number > version and entry.label == "changes"]
+        return self._scan_changes([entry.path for entry in later]).drop("_version", "_present") if later else None
 
-    def upsert(self, rows: DataFrame, *, replacing: DataFrame | None = None, position: int = 0) -> None:
+    def upsert(self, rows: DataFrame, *, replacing: DataFrame | None = None, position: Any = 0) -> None:
         """Add or replace rows, which must differ in key; the first call creates the table.
 
         ``replacing`` lists distinct keys, among them all those of ``rows``. Any that has no new row is removed.
         """
         if not self.version():
-            self._write("snapshot", rows, position)
-            return
-        changes = with_expressions(rows, {"_present": "true"})
-        self._write("changes", changes if replacing is None else replacing.join(changes, self.key, "left"), position)
-        if len(self._current()) > self._compact_after:
-            self.compact()
+            self._write("snapshot", rows, _Layout(rows.schema.jsonValue(), position, [[]]))
+        else:
+            changes = with_expressions(rows, {"_present": "true"})
+            changes = changes if replacing is None else replacing.join(changes, self.keys, "left")
+            changes = with_expressions(changes, {"_version": f"{self.version()}L"})
+            self._write("changes", changes, replace(self._layout, position=position))
+
+        layout = self._layout
+        due = {n for n, parts in enumerate(layout.partitions) if _n_changes(parts) >= self._compact_after}
+        room = self.n_partitions * ROWS_PER_PARTITION
+        if layout.n_snapshot_rows > 2 * room or layout.n_stored_rows > 4 * room:
+            self._rewrite()
+        elif due:
+            others = [[] if number in due else parts for number, parts in enumerate(layout.partitions)]
+            self._write("snapshot", self._read(due), replace(layout, partitions=others))
 
     def compact(self) -> str:
         """Bring the current rows into one folder that any Parquet reader can use, and return its path."""
-        if len(self._current()) > 1:
-            self._write("snapshot", self.read(), self.position())
-        return self._current()[0].path
-
-    def _current(self) -> list[Entry]:
-        """The last snapshot and the upserts after it."""
-        entries = self._journal.entries()
-        if not entries:
-            raise FileNotFoundError(f"no table has been stored in {self._journal.folder}")
-        return entries[max(index for index, entry in enumerate(entries) if _is_snapshot(entry)) :]
-
-    def _read_changes(self, entries: Sequence[Entry]) -> DataFrame:
-        reader = self._spark.read.schema(self._spark.read.parquet(entries[0].path).schema)
-        return stack_tables(
-            reader.parquet(entry.path).selectExpr("*", f"{entry.number} AS _version") for entry in entries
+        folders = {folder.partition("/")[0] for parts in self._layout.partitions for folder, _ in parts}
+        if len(folders) == 1 and _is_snapshot(*folders):
+            return files.child(self.folder, *folders)
+        return self._rewrite()
+
+    @property
+    def _layout(self) -> _Layout:
+        if self._known_layout is None:
+            if not self.version():
+                raise FileNotFoundError(f"no table has been stored in {self.folder}")
+            last = self._journal.entries()[-1]
+            self._known_layout = _Layout(**files.read_json(self.spark, files.child(last.path, _LAYOUT_FILE)))
+        return self._known_layout
+
+    def _partition(self, layout: _Layout) -> Column:
+        key = F.col(self.key).cast(StructType.fromJson(layout.schema)[self.key].dataType)
+        return F.pmod(F.xxhash64(key), len(layout.partitions))
+
+    def _read(self, partitions: Iterable[int]) -> DataFrame:
+        """While the changes are small their keys are broadcast, and the snapshots are not shuffled."""
+        folders = [folder for number in partitions for folder, _ in self._layout.partitions[number]]
+        whole, later = (
+            [files.child(self.folder, folder) for folder in folders if _is_snapshot(folder) == wanted]
+            for wanted in (True, False)
         )
+        snapshot = self._scan(whole, StructType.fromJson(self._layout.schema))
+        if not later:
+            return snapshot
+        changes = self._scan_changes(later)
+        latest = latest_per_key(changes, self.keys, ["_version"]) if len(later) > 1 else changes
+        kept = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
+        return latest.where("_present").select(*snapshot.columns).unionByName(kept)
 
-    def _write(self, kind: str, rows: DataFrame, position: int) -> None:
-        with self._journal.writing(f"{kind}-{position}") as path:
-            rows.write.parquet(path)
-
-
-def _is_snapshot(entry: Entry) -> bool:
-    return entry.label.startswith("snapshot")
+    def _scan_changes(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._layout.schema)
+        return self._scan(paths, schema.add("_present", "boolean").add("_version", "long"))
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _rewrite(self) -> str:
+        rows = self.read()
+        n_partitions = max(math.ceil(rows.count() / ROWS_PER_PARTITION), 1)
+        return self._write("snapshot", rows, replace(self._layout, partitions=[[]] * n_partitions))
+
+    def _write(self, kind: str, rows: DataFrame, layout: _Layout) -> str:
+        """Store rows in the partitions of a layout, and with them that layout with their folders added."""
+        partitions = [list(parts) for parts in layout.partitions]
+        with self._journal.writing(kind) as path:
+            name, reader = path.rpartition("/")[2], self.spark.read.schema(rows.schema)
+            if len(partitions) == 1:
+                rows.sortWithinPartitions(*self.keys).write.parquet(path)
+                partitions[0].append((name, reader.parquet(path).count()))
+            else:
+                dealt = rows.withColumn(PARTITION, self._partition(layout)).hint("rebalance", PARTITION)
+                dealt.sortWithinPartitions(PARTITION, *self.keys).write.partitionBy(PARTITION).parquet(path)
+                for number, n_rows in reader.schema(dealt.schema).parquet(path).groupBy(PARTITION).count().collect():
+                    partitions[number].append((f"{name}/{PARTITION}={number}", n_rows))
+            written = replace(layout, partitions=partitions)
+            files.write_json(self.spark, files.child(path, _LAYOUT_FILE), asdict(written))
+        self._known_layout = written
+        return path
+
+
+def _is_snapshot(folder: str) -> bool:
+    return "snapshot" in folder
+
+
+def _n_changes(parts: Iterable[tuple[str, int]]) -> int:
+    return sum(not _is_snapshot(folder) for folder, _ in parts)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.concurrency import map_concurrently
 from creditloom.features import applications, matrix
 from creditloom.modelling.scorer import Scorer
-from creditloom.modelling.settings import LIGHT, TRIAL_ROUNDS
+from creditloom.modelling.settings import LIGHT
 from creditloom.operators.joins import star_join
 from creditloom.plans.training.saved_models import train_scorer
 from creditloom.sources import files
 from creditloom.sources.journal import Journal
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT
 from creditloom.sources.tables import FILES_PER_BATCH, LoanTables
 from creditloom.sources.workspace import output_folder
@@ -24,17 +25,18 @@ def stream_application_features(
     """Append each new application to ``features`` with all its history features.
 
     The histories are rolled up once, on the first start, and the fill for the score spread is learnt then from the
-    labelled applications. A batch only picks its applicants out of the stored blocks.
+    labelled applications. A batch reads only those partitions of the stored blocks that hold its applicants.
     """
     tables = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "stream_application_features")
     history = Journal(spark, files.child(folder, "history")).once("blocks", lambda path: _store_history(tables, path))
     stored = files.read_json(spark, files.child(history, "contents.json"))
-    blocks = map_concurrently(spark, lambda name: spark.read.parquet(files.child(history, name)), stored["blocks"])
+    blocks = [KeyedTable(spark, files.child(history, name), APPLICANT) for name in stored["blocks"]]
 
     def attach(batch: DataFrame) -> DataFrame:
         # A left join cannot broadcast its left side, so each block is first narrowed to the batch, which can be.
-        theirs = (block.join(batch.select(APPLICANT), APPLICANT, "left_semi") for block in blocks)
+        ids = batch.select(APPLICANT)
+        theirs = (block.read(near=ids).join(ids, APPLICANT, "left_semi") for block in blocks)
         return star_join(applications.add_features_with_fill(batch, stored["spread_fill"]), theirs, APPLICANT)
 
     arrivals = tables.stream("application_test", max_files_per_batch)
@@ -46,7 +48,7 @@ def stream_score_applications(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    rounds: int | None = TRIAL_ROUNDS,
+    rounds: int | None = None,
     max_files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each new application's score to ``scores``, from a model of the raw columns saved on the first start.
@@ -68,6 +70,7 @@ def stream_score_applications(
 
 def _store_history(tables: LoanTables, folder: str) -> None:
     blocks = matrix.history_blocks(tables, "all_history")
-    map_concurrently(tables.spark, lambda name: blocks[name].write.parquet(files.child(folder, name)), blocks)
+    stored = {name: KeyedTable(tables.spark, files.child(folder, name), APPLICANT) for name in blocks}
+    map_concurrently(tables.spark, lambda name: stored[name].upsert(blocks[name]), blocks)
     contents = {"blocks": list(blocks), "spread_fill": applications.mean_score_spread(tables["application_train"])}
     files.write_json(tables.spark, files.child(folder, "contents.json"), contents)

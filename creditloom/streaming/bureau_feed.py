@@ -26,15 +26,20 @@ def stream_bureau_monthly_status(
 ) -> DataFrame:
     """Keep each applicant's monthly bureau features current as loan-months arrive.
 
-    Months are summed per loan in the stream's state, so only one row per changed loan meets the bureau table.
+    Months are summed per loan in the stream's state, so only one row per changed loan has to find its applicant. For
+    that, the first start stores the owner of every loan in the bureau table, and a batch reads only its partitions.
     """
     tables = LoanTables(spark, data_dir)
     folder = output_folder(spark, output_dir, "stream_bureau_monthly_status")
     per_loan = KeyedTable(spark, files.child(folder, "loan_totals"), BUREAU_LOAN)
     per_applicant = KeyedTable(spark, files.child(folder, "current"), APPLICANT)
+    owners = KeyedTable(spark, files.child(folder, "loan_owners"), BUREAU_LOAN)
+    if not owners.version():
+        owners.upsert(tables["bureau"].select(BUREAU_LOAN, APPLICANT))
 
     def apply(changed: DataFrame, _: int) -> None:
-        per_loan.upsert(bureau.with_applicant(materialize(changed, "changed_loans"), tables["bureau"]))
+        changed = materialize(changed, "changed_loans")
+        per_loan.upsert(bureau.with_applicant(changed, owners.read(near=changed)))
         refresh_summary(per_applicant, per_loan, bureau.merge_month_totals)
 
     drain(bureau.month_totals(tables.stream("bureau_balance", max_files_per_batch)), folder, apply)

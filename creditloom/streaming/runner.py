@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.operators.columns import small_table
 from creditloom.sources import files
-from creditloom.sources.journal import Journal
+from creditloom.sources.appended_table import AppendedTable
 from creditloom.sources.keyed_table import KeyedTable
 
 
@@ -42,10 +42,6 @@ def keep_current(aggregate: DataFrame, key: str, folder: str) -> DataFrame:
 
 def append_once(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, name: str) -> DataFrame:
     """Append what ``transform`` makes of each batch to the table ``name``, unless it is there, and return the table."""
-    table = Journal(stream.sparkSession, files.child(folder, name))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.once(f"batch-{batch_id}", lambda path: transform(batch).write.parquet(path))
-
-    drain(stream, folder, append)
+    table = AppendedTable(stream.sparkSession, files.child(folder, name))
+    drain(stream, folder, lambda batch, batch_id: table.append(batch_id, lambda: transform(batch)))
     return table.read()

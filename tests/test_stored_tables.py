@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 
 from creditloom.catalog import jobs
+from creditloom.operators.incremental import refresh_summary, upsert_newer
 from creditloom.plans.features.model_inputs import model_input_tables, prepare_application_inputs
 from creditloom.plans.maintenance.bureau_reports import refresh_bureau_profile
+from creditloom.sources import keyed_table
+from creditloom.sources.appended_table import AppendedTable
 from creditloom.sources.deliveries import parse_lines
 from creditloom.sources.keyed_table import KeyedTable
 from tests.awkward_data import awkward_rows, write_tables
@@ -50,6 +53,54 @@ def test_an_upsert_writes_only_its_own_rows(spark, table, tmp_path):
     assert stored.read().count() == 1000
 
 
+def partitions_in(paths) -> set[str]:
+    return {str(path).rpartition("key_partition=")[2].partition("/")[0] for path in paths if "key_part" in str(path)}
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_partition(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", 100)
+    stored = KeyedTable(spark, str(tmp_path), "id", compact_after=2)
+    stored.upsert(spark.range(1000).selectExpr("id", "0 AS x"))
+    before = files_in(tmp_path)
+    for x in (1, 2, 3):
+        stored.upsert(table("id bigint, x int", [(5, x)]))
+
+    reopened = KeyedTable(spark, str(tmp_path), "id")
+    written = files_in(tmp_path).keys() - before.keys()
+    own = partitions_in(reopened.read(near=table("id int", [(5,)])).inputFiles())
+    assert (reopened.n_partitions, len(own)) == (10, 1)
+    assert partitions_in(written) == partitions_in(path for path in written if "snapshot" in str(path)) == own
+    expected = [(key, 3 * (key == 5)) for key in range(1000)]
+    assert tuples(reopened.read(), "id") == expected
+    assert tuples(spark.read.parquet(reopened.compact()).select("id", "x"), "id") == expected
+
+
+def test_a_summary_follows_moved_rows_by_reading_only_their_groups(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", 100)
+    loans, totals = KeyedTable(spark, str(tmp_path / "loans"), "id"), KeyedTable(spark, str(tmp_path / "n"), "owner")
+    loans.upsert(spark.range(800).selectExpr("id", "id % 400 AS owner", "0 AS day", "bigint(NULL) AS former_owner"))
+    opened = []
+
+    def count(rows):
+        opened.append(len(partitions_in(rows.inputFiles())))
+        return rows.groupBy("owner").count()
+
+    refresh_summary(totals, loans, count)
+    for move in [(1, 2, 1), (401, 999, 1)]:
+        upsert_newer(loans, table("id bigint, owner bigint, day int", [move]), ["day"], remember=["owner"])
+        refresh_summary(totals, loans, count)
+    assert opened[0] == 8 and max(opened[1:]) <= 2
+    assert dict(tuples(totals.read())) == {owner: 2 for owner in range(400) if owner != 1} | {2: 3, 999: 1}
+
+
+def test_appended_batches_are_merged_and_never_stored_twice(spark, table, tmp_path):
+    for batch_id in [0, 1, 2, 2, 1, 3]:
+        appended = AppendedTable(spark, str(tmp_path), compact_after=3)
+        appended.append(batch_id, lambda batch_id=batch_id: table("id int", [(batch_id,)]))
+    assert tuples(appended.read(), "id") == [(0,), (1,), (2,), (3,)]
+    assert len(appended.read().inputFiles()) == 2
+
+
 def test_a_half_written_upsert_is_not_seen(spark, table, tmp_path, crash_before_commit):
     stored = KeyedTable(spark, str(tmp_path), "id")
     stored.upsert(table("id int, x int", [(1, 1)]))

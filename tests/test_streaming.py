@@ -13,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from creditloom.catalog import jobs
 from creditloom.sources import files
-from creditloom.streaming.applications import stream_score_applications
+from creditloom.sources.schemas import HISTORY_TABLES
+from creditloom.sources.tables import LoanTables
+from creditloom.streaming.applications import stream_application_features, stream_score_applications
 from tests.awkward_data import awkward_rows, schema_of
-from tests.support import assert_matches_sql, by_key
+from tests.support import assert_falls_with_the_outside_score, assert_matches_sql, by_key
 
 # Each job, the tables it streams, and the stored table whose write is made to crash.
 STREAMS = {
@@ -102,3 +104,13 @@ def test_each_application_is_scored_once_by_the_one_saved_model(spark, tmp_path,
     assert all(0 < row["score"] == row["batch_score"] < 1 for row in scores.values())
     assert len({row["score"] for row in scores.values()}) > 1
     assert len(list((tmp_path / "out" / "model").glob("*.done"))) == 1
+
+
+def test_application_streams_read_the_stacked_table_that_the_loader_writes(spark, small_data, tmp_path):
+    tables = LoanTables(spark, small_data)
+    for name in ("applications", *HISTORY_TABLES):
+        tables[name].write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_matches_sql(stream_application_features(spark, str(tmp_path)), small_data, "stream_application_features")
+    scores = by_key(stream_score_applications(spark, str(tmp_path), rounds=3), "sk_id_curr")
+    assert len(scores) == tables["application_test"].count()
+    assert_falls_with_the_outside_score(small_data, scores)
