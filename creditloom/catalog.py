@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from creditloom.plans.evaluation import default_rates, scores
 from creditloom.plans.features import histories, matrices, model_inputs
-from creditloom.plans.maintenance import bureau_reports, loading, previous_files
+from creditloom.plans.maintenance import bureau_reports, loading, previous_files, rescoring
 from creditloom.plans.profiling import audits, charts, estimates, overview
-from creditloom.plans.training import cross_validation, experiments, holdout, saved_models
+from creditloom.plans.training import cross_validation, experiments, holdout, saved_models, scoring_jobs
 from creditloom.streaming import applications, bureau_feed
 from creditloom.streaming import histories as history_streams
 
@@ -33,6 +34,8 @@ JOB_MODULES = (
     holdout,
     cross_validation,
     saved_models,
+    scoring_jobs,
+    rescoring,
     experiments,
     history_streams,
     bureau_feed,
@@ -40,11 +43,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Iterable[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that begins with the arguments ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

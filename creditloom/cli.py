@@ -8,11 +8,12 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from creditloom.catalog import jobs
+from creditloom.catalog import JOB_MODULES, jobs
 from creditloom.session import local_session
 from creditloom.sources.workspace import store
 
@@ -21,6 +22,10 @@ def _count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _amount_or_all(text: str) -> float | None:
+    return None if text == "all" else float(text)
+
+
 # How a job's keyword argument is given on the command line, by its annotation.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "str": {},
@@ -28,17 +33,18 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "int": {"type": int},
     "int | None": {"type": _count_or_all, "metavar": "N|all"},
     "float": {"type": float},
+    "float | None": {"type": _amount_or_all, "metavar": "X|all"},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Sequence[str]": {"nargs": "+"},
     "Measures": {"type": json.loads, "metavar": "JSON"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk features and scores on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -57,10 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, on the session that ``spark-submit`` set up or else on this machine."""
-    options = vars(build_parser().parse_args(argv))
-    job, save, show = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(build_parser(modules).parse_args(argv))
+    job, save, show = jobs(modules)[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.modelling.ensemble import Ensemble
 from creditloom.modelling.examples import Examples
 from creditloom.modelling.settings import TreeSettings
+from creditloom.operators.columns import small_table
 from creditloom.operators.metrics import class_counts, roc_auc
 from creditloom.sources.schemas import TARGET
 
@@ -25,6 +29,8 @@ class StoppedFit:
 
     grown: Ensemble
     training: Examples
+    validation: Examples
+    round_limit: int
     valid_curve: Sequence[float | None]
 
     @property
@@ -38,9 +44,21 @@ class StoppedFit:
         return self.valid_curve[self.best_round - 1]
 
     @cached_property
+    def train_curve(self) -> Sequence[float | None]:
+        """The AUC on the rows that it learnt from, for the same sizes as the held-out curve."""
+        return list(auc_by_size(self.grown, self.training, len(self.valid_curve)))
+
+    @property
     def train_auc(self) -> float | None:
         """The AUC of the best ensemble on the rows it learnt from."""
-        return ensemble_auc(self.grown.first(self.best_round), self.training)
+        return self.train_curve[self.best_round - 1]
+
+    def figures(self) -> dict[str, Any]:
+        """The sizes of the two sides, the curves and their best point, as plain values."""
+        n_valid, n_valid_bad = self.validation.rows.selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
+        sizes = {"n_train": self.training.rows.count(), "n_valid": n_valid, "n_valid_bad": n_valid_bad}
+        names = ("round_limit", "best_round", "train_auc", "valid_auc", "train_curve", "valid_curve")
+        return sizes | {name: getattr(self, name) for name in names}
 
     @cached_property
     def best(self) -> Ensemble:
@@ -59,7 +77,8 @@ def fit_with_early_stopping(examples: Examples, held_out: str, settings: TreeSet
     quarter = settings.rounds // 4
     for n_trees in [quarter, settings.rounds] if quarter > 2 * settings.patience else [settings.rounds]:
         grown = Ensemble.fit(training, settings.limited_to(n_trees))
-        fit = StoppedFit(grown, training, until_patience_ends(auc_by_size(grown, validation), settings.patience))
+        curve = until_patience_ends(auc_by_size(grown, validation), settings.patience)
+        fit = StoppedFit(grown, training, validation, settings.rounds, curve)
         if len(fit.valid_curve) - fit.best_round >= settings.patience:
             break
     else:
@@ -68,16 +87,28 @@ def fit_with_early_stopping(examples: Examples, held_out: str, settings: TreeSet
     return fit
 
 
-def auc_by_size(ensemble: Ensemble, examples: Examples) -> Iterator[float | None]:
+def auc_by_size(ensemble: Ensemble, examples: Examples, n_trees: int | None = None) -> Iterator[float | None]:
     """The exact AUC after one tree, two trees and so on; None if a class is absent. Blocks are computed on demand."""
-    end = ensemble.n_trees + 1
-    for start in range(1, end, SIZES_PER_JOB):
-        yield from _aucs(ensemble, examples, range(start, min(start + SIZES_PER_JOB, end)))
+    for sizes, margins in ensemble.margins_by_size(examples, n_trees or ensemble.n_trees, SIZES_PER_JOB):
+        counts = class_counts(margins, ["n_trees"], "margin", TARGET)
+        found = {row.n_trees: row.auc for row in roc_auc(counts, ["n_trees"]).collect()}
+        yield from map(found.get, sizes)
 
 
 def ensemble_auc(ensemble: Ensemble, examples: Examples) -> float | None:
     """The exact AUC of a whole ensemble."""
-    return _aucs(ensemble, examples, range(ensemble.n_trees, ensemble.n_trees + 1))[0]
+    return roc_auc(class_counts(ensemble.log_odds(examples), [], "_log_odds", TARGET), []).first().auc
+
+
+def curve_table(spark: SparkSession, fits: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """One row per fit, numbered as its ``fold``, and number of trees, from the ``figures`` of each."""
+    points = [
+        (fold, size, fit["n_train"], fit["n_valid"], fit["round_limit"], *aucs, size == fit["best_round"])
+        for fold, fit in enumerate(fits)
+        for size, aucs in enumerate(zip(fit["train_curve"], fit["valid_curve"], strict=True), 1)
+    ]
+    sizes = "fold int, round_no int, n_train bigint, n_valid bigint, round_limit int"
+    return small_table(spark, points, f"{sizes}, train_auc double, valid_auc double, is_best boolean")
 
 
 def until_patience_ends(aucs: Iterable[float | None], patience: int) -> list[float | None]:
@@ -95,12 +126,6 @@ def best_so_far(aucs: Iterable[float | None]) -> list[int]:
     return [best for _, best in _with_best_size(aucs)]
 
 
-def _aucs(ensemble: Ensemble, examples: Examples, sizes: range) -> list[float | None]:
-    counts = class_counts(ensemble.margins_by_size(examples, sizes), ["n_trees"], "margin", TARGET)
-    found = {row.n_trees: row.auc for row in roc_auc(counts, ["n_trees"]).collect()}
-    return [found.get(size) for size in sizes]
-
-
 def _with_best_size(aucs: Iterable[float | None]) -> Iterator[tuple[float | None, int]]:
     best_size, best_auc = 1, -1.0
     for size, auc in enumerate(aucs, 1):

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from creditloom.functions.sql import literal
 from creditloom.modelling.examples import Examples
@@ -19,7 +18,7 @@ from creditloom.modelling.settings import TreeSettings
 from creditloom.operators.columns import named, small_table
 from creditloom.sources import files
 from creditloom.sources.schemas import APPLICANT, TARGET
-from creditloom.sources.workspace import shared_folder
+from creditloom.sources.workspace import checkpoint, scratch_path, shared_folder
 
 
 @dataclass(frozen=True)
@@ -55,14 +54,8 @@ class Ensemble:
         return self.model.getNumTrees
 
     def first(self, n_trees: int) -> Ensemble:
-        """The ensemble as it was after ``n_trees``. PySpark has no call for this, so the JVM model is rebuilt."""
-        if n_trees >= self.n_trees:
-            return self
-        whole = self.model._java_obj
-        cut = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees], whole.numFeatures(), whole.numClasses()
-        )
-        return replace(self, model=GBTClassificationModel(cut))
+        """The ensemble as it was after ``n_trees``."""
+        return self if n_trees >= self.n_trees else replace(self, model=self._part(slice(n_trees)))
 
     def centred_on(self, examples: Examples) -> Ensemble:
         """With the offset that makes the mean score of labelled rows their default rate. No ranking changes.
@@ -70,7 +63,7 @@ class Ensemble:
         MLlib starts from a regression tree on the labels instead of from the base rate, so a short ensemble overstates
         a rare outcome. The offset is solved on a histogram of the log-odds, which has at most 6,001 bins.
         """
-        bins = self._with_log_odds(examples).groupBy(*named(bin="round(greatest(-30, least(30, _log_odds)), 2)"))
+        bins = self.log_odds(examples).groupBy(*named(bin="round(greatest(-30, least(30, _log_odds)), 2)"))
         totals = bins.agg(*named(log_odds="avg(_log_odds)", n_rows="count(*)", n_bad=f"sum({TARGET})"))
         _, log_odds, n_rows, n_bad = np.array(totals.collect(), dtype=float).T
         low, high = -30.0, 30.0
@@ -83,29 +76,39 @@ class Ensemble:
     def score(self, examples: Examples, column: str = "score") -> Examples:
         """Add the probability of target 1."""
         probability = f"1 / (1 + exp(-(_log_odds + {literal(self.offset)}))) AS {column}"
-        return replace(examples, rows=self._with_log_odds(examples).selectExpr(*examples.rows.columns, probability))
+        return replace(examples, rows=self.log_odds(examples).selectExpr(*examples.rows.columns, probability))
 
-    def margins_by_size(self, examples: Examples, sizes: range) -> DataFrame:
-        """Each row once per ensemble size ``n_trees`` in a range, with the ``margin`` that so many trees give it.
+    def margins_by_size(self, examples: Examples, n_trees: int, per_block: int) -> Iterator[tuple[range, DataFrame]]:
+        """Blocks of the sizes up to ``n_trees``, each with every row's ``target`` and ``margin`` at each of its sizes.
 
-        The margin orders rows as the probability does. Each tree is walked once per row, whatever the number of sizes.
+        The margin orders rows as the probability does. A block walks only its own trees, and starts from the margin
+        that the block before it stored, so each tree is walked once per row.
         """
-        ensemble = self.first(sizes[-1])
-        kept = [name for name in examples.rows.columns if name != "features"]
-        walked = ensemble.model.copy().setLeafCol("leaves").transform(examples.rows)
-        leaves = walked.select(*kept, vector_to_array("leaves").alias("leaves"))
-
-        table = f"from_json({literal(str(ensemble._leaf_steps))}, 'array<array<double>>')"
-        steps = leaves.selectExpr(*kept, f"zip_with({table}, leaves, (tree, leaf) -> tree[int(leaf)]) AS steps")
-        before = f"aggregate(slice(steps, 1, {sizes[0]}), 0D, (total, step) -> total + step)"
+        rows = examples.rows.selectExpr(TARGET, "features", "0D AS margin")
         extend = "(totals, step) -> array_append(totals, element_at(totals, -1) + step)"
-        margins = f"aggregate(slice(steps, {sizes[0] + 1}, {len(sizes) - 1}), array({before}), {extend})"
-        staged = steps.selectExpr(*kept, f"posexplode({margins}) AS (position, margin)")
-        return staged.selectExpr(*kept, f"position + {sizes[0]} AS n_trees", "margin")
+        for start in range(0, n_trees, per_block):
+            trees = slice(start, min(start + per_block, n_trees))
+            walked = self._part(trees).setLeafCol("leaves").transform(rows)
+            table = f"from_json({literal(str(self._leaf_steps[trees]))}, 'array<array<double>>')"
+            steps = f"zip_with({table}, leaves, (tree, leaf) -> tree[int(leaf)])"
+            margins = f"slice(aggregate({steps}, array(margin), {extend}), 2, {per_block}) AS margins"
+            block = walked.withColumn("leaves", vector_to_array("leaves")).selectExpr(TARGET, "features", margins)
+            if trees.stop < n_trees:
+                block = checkpoint(block)
+            staged = block.selectExpr(TARGET, "posexplode_outer(margins) AS (position, margin)")
+            yield range(start + 1, trees.stop + 1), staged.selectExpr("*", f"position + {start + 1} AS n_trees")
+            rows = block.selectExpr(TARGET, "features", "element_at(margins, -1) AS margin")
+
+    def log_odds(self, examples: Examples) -> DataFrame:
+        """The rows with their ``_log_odds`` of target 1, before the offset."""
+        if list(examples.names) != list(self.names):
+            raise ValueError("the examples do not have the features that the model was fitted on")
+        # MLlib's margin is half the log-odds.
+        return self.model.transform(examples.rows).withColumn("_log_odds", 2 * vector_to_array("rawPrediction")[1])
 
     def split_counts(self) -> Counter[str]:
         """How often the trees split on each feature; unused features are absent."""
-        return Counter(self.names[int(index)] for index in re.findall(r"If \(feature (\d+)", self.model.toDebugString))
+        return Counter(self.names[node.feature] for node in self._nodes if node.feature >= 0)
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The used features ranked by their number of splits, with their share of the splits and of the gain."""
@@ -119,20 +122,32 @@ class Ensemble:
             "feature string, n_splits bigint, split_share double, rank_no int, gain_share double",
         )
 
-    def _with_log_odds(self, examples: Examples) -> DataFrame:
-        if list(examples.names) != list(self.names):
-            raise ValueError("the examples do not have the features that the model was fitted on")
-        # MLlib's margin is half the log-odds.
-        return self.model.transform(examples.rows).withColumn("_log_odds", 2 * vector_to_array("rawPrediction")[1])
+    def _part(self, trees: slice) -> GBTClassificationModel:
+        """A model of some of the trees. PySpark has no call for this, so the JVM model is rebuilt."""
+        whole = self.model._java_obj
+        part = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            whole.uid(), whole.trees()[trees], whole.treeWeights()[trees], whole.numFeatures(), whole.numClasses()
+        )
+        return GBTClassificationModel(part)
+
+    @cached_property
+    def _nodes(self) -> list[Row]:
+        """The nodes of all trees in order, from the table that MLlib saves them in. A leaf has feature -1."""
+        spark = SparkSession.active()
+        folder = scratch_path(spark, "trees")
+        self.model.write().save(folder)
+        nodes = spark.read.parquet(files.child(folder, "data")).select("treeID", "nodeData.*")
+        return sorted(nodes.selectExpr("treeID AS tree", "id", "split.featureIndex AS feature", "prediction").collect())
 
     @cached_property
     def _leaf_steps(self) -> list[list[float]]:
-        """What each leaf adds to the margin, per tree. MLlib prints and numbers leaves in the same order."""
-        trees = re.split(r"Tree \d+ \(weight", self.model.toDebugString)[1:]
-        return [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(trees, self.model.treeWeights, strict=True)
-        ]
+        """What each leaf adds to the margin, per tree. MLlib numbers nodes and leaves from left to right alike."""
+        weights = self.model.treeWeights
+        steps: list[list[float]] = [[] for _ in weights]
+        for node in self._nodes:
+            if node.feature < 0:
+                steps[node.tree].append(weights[node.tree] * node.prediction)
+        return steps
 
 
 def averaged_scores(models: Sequence[Ensemble], examples: Examples) -> DataFrame:

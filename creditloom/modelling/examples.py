@@ -7,10 +7,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import quoted
 from creditloom.operators.columns import numeric_columns, with_expressions
+from creditloom.sources import files
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.workspace import checkpoint
 
@@ -39,6 +40,17 @@ class Examples:
         arrays = table.selectExpr(*kept, f"transform(array({cells}), {finite}) AS features")
         return cls(arrays.withColumn("features", array_to_vector("features")), names)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Examples:
+        """Read what ``save`` wrote."""
+        names = files.read_json(spark, files.child(folder, "examples.json"))
+        return cls(spark.read.parquet(files.child(folder, "examples")), names)
+
+    def save(self, folder: str) -> None:
+        """Write the rows as ``examples``, and the names of the features beside them."""
+        self.rows.write.parquet(files.child(folder, "examples"))
+        files.write_json(self.rows.sparkSession, files.child(folder, "examples.json"), list(self.names))
+
     def checkpointed(self, n_rows: int) -> Examples:
         """Computed once and spread evenly, so that every fit, and recovery from a lost executor, starts from here.
 

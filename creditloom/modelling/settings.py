@@ -8,9 +8,6 @@ from pyspark.ml.classification import GBTClassifier
 
 from creditloom.operators.splits import SEED
 
-# The number of trees that jobs fit unless they are told otherwise: enough to try a job out in seconds.
-TRIAL_ROUNDS = 10
-
 
 @dataclass(frozen=True)
 class TreeSettings:

@@ -13,6 +13,7 @@ from creditloom.functions.flags import flag
 from creditloom.functions.sql import literal, quoted
 
 SEED = 2020
+N_FOLDS = 5
 
 # The leading 12 bits of a draw name its bucket. Draws are uniform, so the 4,096 buckets are equally full.
 _BUCKET = "shiftright(draw, 52)"
@@ -32,7 +33,7 @@ def holdout_rule(rows: DataFrame, key: str, valid_share: float = 0.3, seed: int
     return f"if({part} = 0, 'valid', 'train')"
 
 
-def fold_rule(rows: DataFrame, key: str, n_folds: int = 5, seed: int = SEED) -> str:
+def fold_rule(rows: DataFrame, key: str, n_folds: int = N_FOLDS, seed: int = SEED) -> str:
     """An expression that gives each of the n rows a random fold from 0; the first ``n % n_folds`` get one row more."""
     if n_folds < 2:
         raise ValueError(f"there must be at least two folds, not {n_folds}")

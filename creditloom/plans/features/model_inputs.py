@@ -11,7 +11,7 @@ from creditloom.operators.cleaning import fill_constant
 from creditloom.operators.column_stats import null_counts
 from creditloom.operators.columns import stack_labelled, text_columns
 from creditloom.operators.encoding import encode_text
-from creditloom.operators.splits import fold_rule, holdout_rule, split_by_label
+from creditloom.operators.splits import N_FOLDS, fold_rule, holdout_rule, split_by_label
 from creditloom.sources import files
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.tables import LoanTables
@@ -72,10 +72,10 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr(APPLICANT, TARGET, f"{holdout_rule(labelled, APPLICANT)} AS split")
 
 
-def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the labelled applications at random into five equal folds. The same ids always give the same folds."""
+def kfold_assign(spark: SparkSession, data_dir: str, *, n_folds: int = N_FOLDS) -> DataFrame:
+    """Deal the labelled applications at random into equal folds. The same ids always give the same folds."""
     labelled = LoanTables(spark, data_dir)["application_train"]
-    return labelled.selectExpr(APPLICANT, TARGET, f"{fold_rule(labelled, APPLICANT)} AS fold")
+    return labelled.selectExpr(APPLICANT, TARGET, f"{fold_rule(labelled, APPLICANT, n_folds)} AS fold")
 
 
 def _store_dictionary(rows: DataFrame, folder: str) -> DataFrame:

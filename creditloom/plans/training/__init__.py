@@ -1,4 +1,4 @@
 """Jobs that fit boosted trees and score applicants.
 
-``rounds`` limits the number of trees. It defaults to a short trial; pass None for the full limit of the job's preset.
+Each job grows up to the number of trees of its preset. ``rounds`` sets another limit, such as a low one for a trial.
 """

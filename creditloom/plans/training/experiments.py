@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.concurrency import map_concurrently, run_concurrently
 from creditloom.features import matrix
-from creditloom.modelling.early_stopping import auc_by_size, best_so_far, ensemble_auc, fit_with_early_stopping
+from creditloom.modelling.early_stopping import best_so_far, ensemble_auc, fit_with_early_stopping
 from creditloom.modelling.ensemble import Ensemble
 from creditloom.modelling.examples import Examples
 from creditloom.modelling.scorer import Scorer
-from creditloom.modelling.settings import LIGHT, LIGHT_WITH_HISTORY, PRESETS, TRIAL_ROUNDS, TUNED
+from creditloom.modelling.settings import LIGHT, LIGHT_WITH_HISTORY, PRESETS, TUNED
 from creditloom.operators.columns import small_table
 from creditloom.plans.training.inputs import IS_VALID, holdout_examples
 from creditloom.sources import files
@@ -21,7 +21,7 @@ MAX_PRUNING_PASSES = 5
 
 
 def early_stopping_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int | None = TRIAL_ROUNDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int | None = None
 ) -> DataFrame:
     """Training and held-out AUC after every tree until patience runs out. Stores a ``scorer`` as of the best tree."""
     tables = LoanTables(spark, data_dir)
@@ -32,7 +32,7 @@ def early_stopping_curve(
     fit = fit_with_early_stopping(examples, IS_VALID, settings)
     train_curve, _ = run_concurrently(
         spark,
-        lambda: list(auc_by_size(fit.grown.first(len(fit.valid_curve)), fit.training)),
+        lambda: fit.train_curve,
         lambda: Scorer(preparation, [fit.best]).save(spark, files.child(folder, "scorer")),
     )
     points = zip(train_curve, fit.valid_curve, best_so_far(fit.valid_curve), strict=True)
@@ -43,7 +43,7 @@ def early_stopping_curve(
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, *, rounds: int | None = None) -> DataFrame:
     """The raw application columns ranked by how often the early-stopped model splits on them."""
     tables = LoanTables(spark, data_dir)
     examples, _ = holdout_examples(tables["application_train"], tables, "applications")
@@ -51,7 +51,7 @@ def feature_importance(spark: SparkSession, data_dir: str, *, rounds: int | None
     return fit.best.importance(spark).drop("gain_share")
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, data_dir: str, *, rounds: int | None = None) -> DataFrame:
     """What each added history is worth: the same model on four growing feature sets, cut from one feature table."""
     tables = LoanTables(spark, data_dir)
     examples, _ = holdout_examples(tables["applications"], tables, "all_history")
@@ -70,7 +70,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, *, rounds: int | No
     )
 
 
-def compare_tree_settings(spark: SparkSession, data_dir: str, *, rounds: int | None = TRIAL_ROUNDS) -> DataFrame:
+def compare_tree_settings(spark: SparkSession, data_dir: str, *, rounds: int | None = None) -> DataFrame:
     """The three presets by held-out AUC on the raw columns. ``rounds`` limits 'tuned', and the others in proportion."""
     tables = LoanTables(spark, data_dir)
     examples, _ = holdout_examples(tables["application_train"], tables, "applications")
@@ -89,7 +89,7 @@ def compare_tree_settings(spark: SparkSession, data_dir: str, *, rounds: int | N
 
 
 def prune_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int | None = TRIAL_ROUNDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rounds: int | None = None
 ) -> DataFrame:
     """Shrink the full feature set by refitting without the features no tree uses. Stores ``kept_features``."""
     tables = LoanTables(spark, data_dir)

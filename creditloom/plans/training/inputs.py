@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.concurrency import run_concurrently
 from creditloom.features import matrix
@@ -17,6 +17,7 @@ from creditloom.sources.workspace import store
 
 IS_VALID = "split = 'valid'"
 IS_NEW = f"{TARGET} IS NULL"
+SCORE_OUTPUTS = ("scores", "test_scores.csv")
 
 
 def build_examples(rows: DataFrame, tables: LoanTables, preparation: Preparation) -> Examples:
@@ -43,3 +44,8 @@ def publish_scores(scores: DataFrame, folder: str, single_file: bool) -> DataFra
     new = stored.where(IS_NEW) if TARGET in stored.columns else stored
     write_score_file(new, files.child(folder, "test_scores.csv"), single_file=single_file)
     return stored
+
+
+def has_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a scoring job has put all its outputs in a folder. The score file is the last to arrive."""
+    return files.exists(spark, files.child(folder, SCORE_OUTPUTS[-1]))

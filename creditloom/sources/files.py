@@ -40,6 +40,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, failing if that is taken."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, failing if it exists."""
     file_system, location = _resolve(spark, path)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from creditloom.catalog import jobs
@@ -13,10 +15,12 @@ def test_every_job_has_help(name, capsys):
     assert ("data_dir" if name else "matrix_full") in capsys.readouterr().out
 
 
-def test_the_number_of_trees_can_be_left_to_the_preset():
+def test_the_number_of_trees_is_left_to_the_preset_unless_given():
     parser = build_parser()
     given = ([], ["--rounds", "7"], ["--rounds", "all"])
-    assert [parser.parse_args(["score_with_bureau", "data", *extra]).rounds for extra in given] == [10, 7, None]
+    assert [parser.parse_args(["score_with_bureau", "data", *extra]).rounds for extra in given] == [None, 7, None]
+    limits = [inspect.signature(job).parameters.get("rounds") for job in jobs().values()]
+    assert [limit.default for limit in limits if limit] == [None] * 17
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, tiny_data, tmp_path, capsys):

@@ -93,7 +93,10 @@ def test_the_curve_equals_the_auc_of_each_cut_model(model, examples, monkeypatch
     monkeypatch.setattr(early_stopping, "SIZES_PER_JOB", 2)
     held_out = examples.where(HELD_OUT)
     expected = [auc_of(model.first(size), held_out) for size in range(1, 6)]
+    part, walked = Ensemble._part, []
+    monkeypatch.setattr(Ensemble, "_part", lambda self, trees: walked.extend(range(5)[trees]) or part(self, trees))
     assert list(auc_by_size(model, held_out)) == pytest.approx(expected, rel=1e-12)
+    assert walked == [0, 1, 2, 3, 4]
 
 
 def test_patience_ends_before_a_later_gain_and_reads_no_further():
@@ -161,6 +164,9 @@ def test_resuming_with_other_rows_or_settings_is_refused(examples, tmp_path):
     FoldTraining(examples, QUICK, str(tmp_path)).run(max_new_folds=0)
     with pytest.raises(ValueError, match="labelled_rows changed"):
         FoldTraining(examples.where("sk_id_curr > 0"), QUICK, str(tmp_path)).run()
+    with pytest.raises(ValueError, match="labelled_rows changed"):
+        swapped = replace(examples.restricted_to(examples.names[::-1]), names=examples.names)
+        FoldTraining(swapped, QUICK, str(tmp_path)).run()
     with pytest.raises(ValueError, match="settings changed"):
         FoldTraining(examples, QUICK.limited_to(9), str(tmp_path)).run()
     with pytest.raises(FileNotFoundError, match="fold 0 is not finished"):

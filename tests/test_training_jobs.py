@@ -6,16 +6,23 @@ import csv
 import math
 import shutil
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from creditloom.catalog import equivalent_sql
+from creditloom.modelling.ensemble import Ensemble
 from creditloom.modelling.scorer import Scorer
-from creditloom.plans.training import cross_validation, experiments, holdout, saved_models
+from creditloom.modelling.settings import LIGHT
+from creditloom.plans.maintenance.rescoring import rescore_after_updates
+from creditloom.plans.training import cross_validation, experiments, holdout, saved_models, scoring_jobs
+from creditloom.sources import files
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.tables import LoanTables
-from tests.support import by_key, pairwise_auc, query, tuples
+from tests.support import assert_falls_with_the_outside_score, by_key, pairwise_auc, query, tuples
 
 ROUNDS = 3
 LEAST_AUC = 0.6
@@ -58,9 +65,14 @@ def assert_scores_are_published(spark, data, folder, scores, targets):
     assert dict(tuples(later)) == pytest.approx(new)
 
 
-def assert_falls_with_the_outside_score(data, scores):
-    outside = query(data, "SELECT sk_id_curr, ext_source_2 FROM application_test WHERE isfinite(ext_source_2)")
-    assert np.corrcoef([scores[key]["score"] for key in outside[0].to_pylist()], outside[1])[0, 1] < 0
+@pytest.fixture(scope="module")
+def runs(tmp_path_factory):
+    """Where each scoring job keeps its outputs, so that later tests need not train it again."""
+    return tmp_path_factory.mktemp("runs")
+
+
+def refuse_to_fit(*_):
+    raise RuntimeError("simulated crash in a fit")
 
 
 @pytest.mark.parametrize(
@@ -71,48 +83,134 @@ def assert_falls_with_the_outside_score(data, scores):
         (holdout.score_with_bureau, 274, []),
     ],
 )
-def test_holdout_jobs(spark, small_data, tmp_path, targets, split_sizes, job, n_features, more_reports):
-    scores = by_key(job(spark, small_data, str(tmp_path), rounds=ROUNDS), "sk_id_curr")
-    assert_scores_are_published(spark, small_data, tmp_path, scores, targets)
+def test_holdout_jobs(spark, small_data, runs, targets, split_sizes, job, n_features, more_reports):
+    folder = runs / job.__name__
+    scores = by_key(job(spark, small_data, str(folder), rounds=ROUNDS), "sk_id_curr")
+    assert_scores_are_published(spark, small_data, folder, scores, targets)
     train, valid = ([row for row in scores.values() if row["split"] == split] for split in ("train", "valid"))
     assert (len(train), len(valid)) == split_sizes
     assert auc_of(valid) > LEAST_AUC
 
-    (model,) = Scorer.load(spark, str(tmp_path / "scorer")).models
-    metrics = spark.read.parquet(str(tmp_path / "metrics")).first()
+    (model,) = Scorer.load(spark, str(folder / "scorer")).models
+    metrics = spark.read.parquet(str(folder / "metrics")).first()
     assert tuple(metrics) == pytest.approx((model.n_trees, auc_of(train), auc_of(valid)))
     assert len(model.names) == n_features
-    assert all(spark.read.parquet(str(tmp_path / name)).count() for name in ("importance", *more_reports))
+    assert all(spark.read.parquet(str(folder / name)).count() for name in ("importance", *more_reports))
 
 
 def test_ten_thousand_labels_give_good_and_unbiased_scores_in_one_file(spark, medium_data, tmp_path):
-    scores = holdout.score_from_applications(spark, medium_data, str(tmp_path), single_file=True)
+    scores = holdout.score_from_applications(spark, medium_data, str(tmp_path), rounds=10, single_file=True)
     valid = scores.where("split = 'valid'").collect()
     assert auc_of(valid) > 0.75
     assert np.mean([row.score for row in valid]) == pytest.approx(np.mean([row.target for row in valid]), abs=0.02)
     assert len(list((tmp_path / "test_scores.csv").glob("*.csv"))) == 1
 
 
-def test_the_main_job(spark, small_data, tmp_path, targets):
-    result = cross_validation.score_all_history_five_fold(spark, small_data, str(tmp_path), rounds=ROUNDS)
-    scores = by_key(result, "sk_id_curr")
-    assert_scores_are_published(spark, small_data, tmp_path, scores, targets)
-    assert all((row["fold"] is None) == (row["target"] is None) for row in scores.values())
-    assert auc_of(row for row in scores.values() if row["fold"] is not None) > LEAST_AUC
+@pytest.mark.parametrize(
+    "job", [experiments.compare_feature_sets, experiments.compare_tree_settings, experiments.prune_features]
+)
+def test_ten_thousand_labels_give_the_experiments_good_models(spark, medium_data, job):
+    assert min(row.valid_auc for row in job(spark, medium_data, rounds=2).collect()) > 0.75
+
 
-    metrics = by_key(spark.read.parquet(str(tmp_path / "fold_metrics")), "fold")
-    for fold in range(5):
-        assert metrics[fold]["valid_auc"] == pytest.approx(auc_of(r for r in scores.values() if r["fold"] == fold))
+def test_ten_thousand_labels_give_every_scoring_job_a_good_curve(spark, medium_data, tmp_path):
+    curves = scoring_jobs.scoring_job_curves(spark, medium_data, str(tmp_path), rounds=2).toPandas()
+    fits = curves.sort_values("round_no").groupby(["job", "fold"])
+    assert fits.round_no.agg(list).tolist() == [[1, 2]] * 6
+    assert sorted(fits.valid_auc.idxmax()) == curves.index[curves.is_best].tolist()
+    assert curves[curves.is_best][["train_auc", "valid_auc"]].min(axis=None) > 0.75
+    assert len(Scorer.load(spark, str(tmp_path / "score_all_history_five_fold" / "scorer")).models) == 3
 
 
-def test_the_main_job_on_awkward_rows_resumes_after_a_crash(spark, awkward_data, tmp_path, crash_before_commit):
-    crash_before_commit("fold-4")
-    with pytest.raises(RuntimeError, match="simulated crash"):
-        cross_validation.score_all_history_five_fold(spark, awkward_data, str(tmp_path), rounds=1)
-    scores = cross_validation.score_all_history_five_fold(spark, awkward_data, str(tmp_path), rounds=1)
-    assert len(by_key(scores.where("score BETWEEN 0 AND 1"), "sk_id_curr")) == 90
+def test_the_main_job(spark, small_data, runs, targets, monkeypatch):
+    folder = runs / "score_all_history_five_fold"
+    result = cross_validation.score_all_history_five_fold(spark, small_data, str(folder), rounds=ROUNDS)
+    scores = by_key(result, "sk_id_curr")
+    assert_scores_are_published(spark, small_data, folder, scores, targets)
+    assert all((row["fold"] is None) == (row["target"] is None) for row in scores.values())
+    labelled = [row for row in scores.values() if row["fold"] is not None]
+    assert auc_of(labelled) > LEAST_AUC
+
+    monkeypatch.setattr(Ensemble, "fit", refuse_to_fit)
+    metrics = by_key(cross_validation.fold_metrics(spark, small_data, str(folder)), "fold")
+    assert sorted(metrics) == list(range(5))
+    for fold, found in metrics.items():
+        own = [row for row in labelled if row["fold"] == fold]
+        sizes = (len(labelled) - len(own), len(own), sum(row["target"] for row in own), ROUNDS)
+        assert (found["n_train"], found["n_valid"], found["n_valid_bad"], len(found["valid_curve"])) == sizes
+        assert found["valid_auc"] == max(found["valid_curve"]) == pytest.approx(auc_of(own))
+        assert found["best_round"] == 1 + np.argmax(found["valid_curve"])
+
+
+def test_every_saved_scorer_repeats_its_job(spark, small_data, runs, targets):
+    compared = scoring_jobs.compare_saved_scorers(spark, small_data, str(runs), rounds=ROUNDS)
+    assert sorted(row.n_models for row in compared.select("job", "n_models").distinct().collect()) == [1, 1, 1, 5]
+    for job in (path.name for path in runs.iterdir()):
+        scores = by_key(compared.where(compared.job == job), "sk_id_curr")
+        assert read_score_file(runs / job / "later_batch").keys() == {key for key in targets if targets[key] is None}
+        for row in scores.values():
+            assert [row["job_score"], np.mean(row["model_scores"])] == pytest.approx([row["score"]] * 2)
+        assert_falls_with_the_outside_score(small_data, scores)
+
+
+def test_the_main_job_on_awkward_rows_resumes_after_crashes(
+    spark, awkward_data, tiny_data, tmp_path, crash_before_commit, monkeypatch
+):
+    def run(data):
+        return cross_validation.score_all_history_five_fold(spark, data, str(tmp_path), rounds=1)
+
+    # The later runs are given other sources, which must not get mixed up with the finished folds.
+    for data, crash_at in ((awkward_data, "fold-4"), (tiny_data, "_staging")):
+        crash_before_commit(crash_at)
+        with pytest.raises(RuntimeError, match="simulated crash"):
+            run(data)
+    move = files.move
+    monkeypatch.setattr(Ensemble, "fit", refuse_to_fit)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "move", lambda *paths: move(*paths) or 1 / 0)
+        run(tiny_data)
+
+    assert len(by_key(run(tiny_data).where("score BETWEEN 0 AND 1"), "sk_id_curr")) == 90
     attempts = spark.read.parquet(str(tmp_path / "fold_metrics")).select("fold", "attempt")
     assert tuples(attempts, "fold") == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
+    with pytest.raises(FileExistsError, match="never overwritten"):
+        run(awkward_data)
+
+
+def test_a_holdout_job_that_stopped_while_fitting_can_run_again(spark, tiny_data, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
+        patch.setattr(Ensemble, "fit", refuse_to_fit)
+        holdout.score_from_applications(spark, tiny_data, str(tmp_path), rounds=1)
+    assert not holdout.score_from_applications(spark, tiny_data, str(tmp_path), rounds=1).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "label_counts")).count() == 3
+
+
+def test_rescoring_equals_scoring_the_updated_histories_afresh(spark, small_data, tmp_path):
+    output, updated = tmp_path / "out", tmp_path / "updated"
+    found = by_key(rescore_after_updates(spark, small_data, str(output), rounds=ROUNDS), "sk_id_curr")
+    touched, tables = set(), LoanTables(spark, small_data)
+    for name, stored, key, origin in [
+        ("bureau", "loans", "sk_id_bureau", "update_id"),
+        ("previous_application", "history", "sk_id_prev", "file_id"),
+    ]:
+        rows = KeyedTable(spark, str(output / stored), key).read()
+        rows.select(tables[name].columns).write.parquet(str(updated / f"{name}.parquet"))
+        winners = rows.where(f"{origin} IS NOT NULL")
+        touched |= {row.sk_id_curr for row in winners.collect() + tables[name].join(winners, key, "semi").collect()}
+    for name in ("application_train", "application_test"):
+        shutil.copy(Path(small_data, f"{name}.parquet"), updated)
+
+    afresh = saved_models.score_new_applications(spark, str(updated), scorer_dir=str(output / "training" / "scorer"))
+    assert {key: row["score"] for key, row in found.items()} == pytest.approx(dict(tuples(afresh)))
+    assert {key: row["score_before"] for key, row in found.items()} == read_score_file(output / "training")
+    assert set() < {key for key, row in found.items() if row["refreshed"]} == touched & found.keys() < found.keys()
+    for row in query(updated, f"FROM ({equivalent_sql('matrix_previous_bureau')}) WHERE target IS NULL").to_pylist():
+        for block in ("prev_features", "bureau_features"):
+            assert found[row["sk_id_curr"]][block] == pytest.approx(dict(row[block]))
+
+    before = set(output.rglob("*"))
+    rescore_after_updates(spark, small_data, str(output), rounds=ROUNDS)
+    assert set(output.rglob("*")) == before
 
 
 def test_fold_models_disagree_a_little(spark, small_data, targets):
@@ -152,6 +250,12 @@ def test_the_early_stopping_curve_and_its_model(spark, small_data, tmp_path):
     assert Scorer.load(spark, str(tmp_path / "scorer")).models[0].n_trees == best.round_no
 
 
+def test_patience_ends_the_curve_before_the_limit(spark, small_data, monkeypatch):
+    monkeypatch.setattr(experiments, "LIGHT", replace(LIGHT, rounds=40, patience=3, learning_rate=1.0))
+    last = experiments.early_stopping_curve(spark, small_data).orderBy("round_no").collect()[-1]
+    assert last.best_round + 3 == last.round_no < last.round_limit == 40
+
+
 def test_importance_is_ranked_by_splits(spark, small_data):
     rows = experiments.feature_importance(spark, small_data, rounds=ROUNDS).orderBy("rank_no").collect()
     assert rows == sorted(rows, key=lambda row: (-row.n_splits, row.feature))
