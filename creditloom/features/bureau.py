@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.features.lateness import SEVERE_DAYS
 from creditloom.functions.arithmetic import difference, ratio
 from creditloom.functions.flags import code_flag, threshold_flag
 from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.operators.columns import named, pack_columns, with_expressions
+from creditloom.operators.joins import fits_broadcast
 from creditloom.operators.rollup import ALL_ROWS, Rollup, aggregate_by_spec, pivot_counts
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
 
@@ -102,6 +104,12 @@ def with_applicant(per_loan: DataFrame, loans: DataFrame) -> DataFrame:
     return per_loan.join(loans.select(BUREAU_LOAN, APPLICANT).where(f"{APPLICANT} IS NOT NULL"), BUREAU_LOAN)
 
 
+def months_of(loans: DataFrame, months: DataFrame) -> DataFrame:
+    """Few loans pick their months out during the scan. For many it is cheaper to sum all months per loan first."""
+    ids = loans.select(BUREAU_LOAN)
+    return months.join(F.broadcast(ids), BUREAU_LOAN, "left_semi") if fits_broadcast(ids) else months
+
+
 def month_totals(months: DataFrame) -> DataFrame:
     """Mergeable totals of the monthly records, per loan. This also works on a stream."""
     return MONTH_ROLLUP.partials(with_expressions(months, MONTH_FLAGS), BUREAU_LOAN)

@@ -44,11 +44,14 @@ def history_blocks(tables: LoanTables, feature_set: str, batch: DataFrame | None
     def history(name: str) -> DataFrame:
         return tables[name].join(F.broadcast(wanted), APPLICANT, "left_semi") if narrow else tables[name]
 
+    def bureau_block() -> DataFrame:
+        loans, months = history("bureau"), tables["bureau_balance"]
+        months = bureau.months_of(loans, months) if narrow else months
+        return bureau.profile(loans, months, active_shares=feature_set == "all_history")
+
     builders = {
         "previous_profile": lambda: previous.profile(history("previous_application")),
-        "bureau_profile": lambda: bureau.profile(
-            history("bureau"), tables["bureau_balance"], active_shares=feature_set == "all_history"
-        ),
+        "bureau_profile": bureau_block,
         "pos_profile": lambda: pos.profile(history("pos_cash_balance")),
         "instalment_profile": lambda: instalments.profile(history("installments_payments")),
         "card_profile": lambda: cards.profile(history("credit_card_balance")),

@@ -149,6 +149,10 @@ class Distribution:
             "n",
         )
 
+    def with_ties_counted(self) -> Distribution:
+        """Equal values as one row, so that ``kernel_density`` evaluates each distinct value once."""
+        return replace(self, values=self.values.groupBy(*self.groups, "value").agg(*named(weight="sum(weight)")))
+
     def coarsened(self, cells_per_bandwidth: int = 64) -> Distribution:
         """Merge neighbouring values into their centre of mass, for a fast ``kernel_density`` of very many values.
 

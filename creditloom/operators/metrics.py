@@ -84,6 +84,33 @@ def score_bands(rows: DataFrame, key: str, score: str, label: str, n_bands: int
     )
 
 
+def class_bands(cells: DataFrame, groups: Sequence[str], label: str, n_bands: int = 10) -> DataFrame:
+    """Cut each group's ``value`` into bands of about equal size, and count the good and bad rows in each.
+
+    Equal values share the band that their first row falls in, so numbers can be skipped. Missing values are band 0.
+    """
+    counts = cells.groupBy(*groups, *named(value=nan_to_null("value"))).agg(
+        *named(n_good=f"count_if({quoted(label)} = 0)", n_bad=f"count_if({quoted(label)} = 1)")
+    )
+    amounts = {"present": "if(value IS NULL, 0, n_good + n_bad)", "good": "n_good", "bad": "n_bad"}
+    band = f"if(value IS NULL, 0, int({n_bands} * (present_so_far - n_good - n_bad) DIV present_total) + 1)"
+    return (
+        running_totals(counts, groups, ["value"], amounts)
+        .groupBy(*groups, *named(band=band))
+        .agg(
+            *named(
+                min_value="min(value)",
+                max_value="max(value)",
+                n_good="sum(n_good)",
+                n_bad="sum(n_bad)",
+                good_share="try_divide(sum(n_good), max(good_total))",
+                bad_share="try_divide(sum(n_bad), max(bad_total))",
+                default_rate="sum(n_bad) / sum(n_good + n_bad)",
+            )
+        )
+    )
+
+
 def distribution_gap(cells: DataFrame, groups: Sequence[str], in_first: str) -> DataFrame:
     """Compare ``value`` between the rows that meet the condition ``in_first`` and the others.
 

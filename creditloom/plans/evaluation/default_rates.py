@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.features import arrears
+from creditloom.features.matrix import feature_names
 from creditloom.operators.columns import melt, named, text_columns
+from creditloom.operators.metrics import class_bands
 from creditloom.operators.ordering import row_numbers
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.sources.tables import LoanTables
@@ -36,3 +38,9 @@ def default_rate_by_delinquency(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy(*named(source_table="column_name", arrears_level="coalesce(value, -1)"))
         .agg(*named({"n_applicants": "count(*)"} | _DEFAULTS))
     )
+
+
+def class_shares_by_band(spark: SparkSession, data_dir: str, *, n_bands: int = 10) -> DataFrame:
+    """Good and bad loans over the whole range of every numeric column, in bands that both classes share."""
+    labelled = LoanTables(spark, data_dir)["application_train"]
+    return class_bands(melt(labelled, feature_names(labelled), [TARGET]), ["column_name"], TARGET, n_bands)

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.features import bureau
 from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.operators.columns import named
 from creditloom.operators.incremental import former, refresh_summary, upsert_newer
-from creditloom.operators.joins import fits_broadcast
 from creditloom.sources import files
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT, BUREAU, BUREAU_LOAN
@@ -55,9 +53,7 @@ def refresh_bureau_profile(spark: SparkSession, data_dir: str, output_dir: str |
 
     def recompute(touched_loans: DataFrame) -> DataFrame:
         touched_loans = materialize(touched_loans, "touched_loans")
-        ids = touched_loans.select(BUREAU_LOAN)
-        # Few loans pick their months out during the scan. For many it is cheaper to sum all months per loan first.
-        their_months = months.join(F.broadcast(ids), BUREAU_LOAN, "left_semi") if fits_broadcast(ids) else months
+        their_months = bureau.months_of(touched_loans, months)
         return bureau.profile(touched_loans, their_months).selectExpr("*", "true AS refreshed")
 
     if not profile.version():

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.matrix import feature_names
-from creditloom.functions.sql import literal_list
+from creditloom.functions.sql import literal, literal_list
 from creditloom.operators.columns import melt, stack_labelled
 from creditloom.operators.distributions import Distribution
 from creditloom.sources import files
@@ -54,7 +54,7 @@ def income_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve of all incomes, on 200 points."""
     incomes = _cells(spark, data_dir, [INCOME])
-    return Distribution.moments(incomes, ["column_name"]).kernel_density().drop("column_name", "n")
+    return Distribution.moments(incomes, ["column_name"]).with_ties_counted().kernel_density().drop("column_name", "n")
 
 
 def numeric_box_summaries(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MAIN_COLUMNS) -> DataFrame:
@@ -71,17 +71,31 @@ def income_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_violin_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomes below 500,000 of good and of bad loans, each as a density curve with its box."""
-    return violins_by_target(spark, data_dir, columns=[INCOME]).drop("column_name")
+    return violins_by_target(spark, data_dir, columns=[INCOME], amounts_below=COMPARISON_CAP).drop("column_name")
 
 
-def violins_by_target(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MAIN_COLUMNS) -> DataFrame:
-    """The main application columns of good and of bad loans, each as a density curve with its box."""
-    return _by_target(spark, data_dir, columns).violin()
+def violins_by_target(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MAIN_COLUMNS, amounts_below: float | None = None
+) -> DataFrame:
+    """The main application columns of good and of bad loans, each as a density curve with its box.
+
+    All finite values count, unless ``amounts_below`` limits those of the ``amt_`` columns.
+    """
+    return _by_target(spark, data_dir, columns, amounts_below).violin()
 
 
-def distribution_by_target(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MAIN_COLUMNS) -> DataFrame:
-    """The main application columns of good and of bad loans, each class with its own density bars and curve."""
-    classes = _by_target(spark, data_dir, columns)
+def distribution_by_target(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[str] = MAIN_COLUMNS,
+    amounts_below: float | None = COMPARISON_CAP,
+) -> DataFrame:
+    """The main application columns of good and of bad loans, each class with its own density bars and curve.
+
+    Of the ``amt_`` columns only the values under ``amounts_below`` count, or with None all of them.
+    """
+    classes = _by_target(spark, data_dir, columns, amounts_below)
     charts = {
         "bars": classes.density_histogram().withColumnsRenamed({"bin_no": "point_no", "bin_low": "x"}),
         "curve": classes.kernel_density(),
@@ -116,6 +130,8 @@ def _cells(spark: SparkSession, data_dir: str, columns: Sequence[str], condition
     return melt(LoanTables(spark, data_dir)["application_train"].where(condition), columns, [APPLICANT, TARGET])
 
 
-def _by_target(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Distribution:
-    cells = _cells(spark, data_dir, columns).where(f"value < {COMPARISON_CAP} OR NOT startswith(column_name, 'amt_')")
+def _by_target(spark: SparkSession, data_dir: str, columns: Sequence[str], amounts_below: float | None) -> Distribution:
+    cells = _cells(spark, data_dir, columns)
+    if amounts_below is not None:
+        cells = cells.where(f"value < {literal(amounts_below)} OR NOT startswith(column_name, 'amt_')")
     return Distribution.exact(cells, ["column_name", TARGET])

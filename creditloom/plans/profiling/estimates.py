@@ -12,6 +12,7 @@ from creditloom.operators.joins import lookup
 from creditloom.plans.profiling.charts import COMPARISON_CAP
 from creditloom.sources.schemas import APPLICANT, SOURCE_TABLES, TARGET
 from creditloom.sources.tables import LoanTables
+from creditloom.sources.workspace import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 TABLES_WITH_AMOUNTS = ("previous_application", "bureau", "installments_payments", "credit_card_balance")
@@ -37,7 +38,9 @@ def approx_payment_box_by_target(spark: SparkSession, data_dir: str) -> DataFram
     """Size and lateness of all past payments of good and of bad applicants, as boxes with sketched quartiles."""
     tables = LoanTables(spark, data_dir)
     payments = with_expressions(tables["installments_payments"], {"days_late": instalments.DAYS_LATE})
-    labelled = lookup(payments, tables["application_train"].select(APPLICANT, TARGET), [APPLICANT])
+    measures = payments.select(APPLICANT, "amt_payment", "days_late")
+    labelled = lookup(measures, tables["application_train"].select(APPLICANT, TARGET), [APPLICANT])
+    labelled = materialize(labelled.drop(APPLICANT), "labelled_payments")
     cells = melt(labelled, ["amt_payment", "days_late"], [TARGET]).withColumnRenamed("column_name", "measure")
     boxes = Distribution.sketched(cells, ["measure", TARGET]).box()
     return boxes.selectExpr("* EXCEPT (n_low, n_high)", "n_low + n_high AS n_outliers")

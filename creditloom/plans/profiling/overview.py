@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.features import applications, bureau, matrix
 from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.operators.column_stats import for_every_column, null_counts, numeric_health, shape, value_counts
-from creditloom.operators.columns import melt, named, small_table, stack_labelled
+from creditloom.operators.columns import melt, named, numeric_columns, small_table, stack_labelled, with_expressions
+from creditloom.operators.correlations import pairwise_correlations
 from creditloom.operators.joins import star_join
 from creditloom.operators.metrics import distribution_gap
 from creditloom.operators.ordering import head_rows
@@ -49,11 +50,25 @@ def matrix_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where new applications differ from labelled ones: null shares and Kolmogorov-Smirnov distance per column."""
-    rows = LoanTables(spark, data_dir)["applications"]
-    columns = matrix.feature_names(rows)
-    gaps = distribution_gap(melt(rows, columns, [TARGET]), ["column_name"], in_first=f"{TARGET} IS NOT NULL")
-    drift = gaps.toDF("column_name", "n_train", "n_test", "null_share_train", "null_share_test", "max_gap")
-    return for_every_column(drift, columns, zero=["n_train", "n_test"])
+    return _drift(LoanTables(spark, data_dir)["applications"])
+
+
+def matrix_train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same drift for every numeric feature of the full table.
+
+    Computed features are compared in single precision, so that the order of a sum cannot tell equal values apart.
+    """
+    tables = LoanTables(spark, data_dir)
+    features = matrix.feature_table(tables["applications"], tables, "all_history")
+    computed = numeric_columns(features, exclude=tables["applications"].columns)
+    return _drift(with_expressions(features, {name: f"float({name})" for name in computed}))
+
+
+def matrix_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features of the full table repeat one another: the correlation of every pair, where both are finite."""
+    tables = LoanTables(spark, data_dir)
+    features = matrix.feature_table(tables["applications"], tables, "all_history")
+    return pairwise_correlations(features, matrix.feature_names(features))
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +95,13 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete.fillna(0, ["n_applicants", "n_with_history", "n_rows", "max_rows"])
 
 
+def _drift(rows: DataFrame) -> DataFrame:
+    columns = matrix.feature_names(rows)
+    gaps = distribution_gap(melt(rows, columns, [TARGET]), ["column_name"], in_first=f"{TARGET} IS NOT NULL")
+    drift = gaps.toDF("column_name", "n_train", "n_test", "null_share_train", "null_share_test", "max_gap")
+    return for_every_column(drift, columns, zero=["n_train", "n_test"])
+
+
 def _rows_per_applicant(tables: LoanTables, name: str) -> DataFrame:
     if name != "bureau_balance":
         return tables[name].groupBy(APPLICANT).agg(*named({name: "count(*)"}))

@@ -2,7 +2,6 @@
 WITH series AS (
     SELECT {column_name: column_name, target: target} AS label, value
     FROM ${main_values}
-    WHERE value < 500000 OR NOT starts_with(column_name, 'amt_')
 )
 SELECT label.column_name, label.target, point_no, x, density, n, q1, median, q3, whisker_low, whisker_high
 FROM ${series_curves}

@@ -65,6 +65,24 @@ def test_a_small_batch_narrows_the_history_only_if_it_may_be_broadcast(spark, ti
     assert_same_table(narrowed.toArrow(), whole.join(batch, "sk_id_curr", "left_semi").toArrow())
 
 
+def test_a_small_batch_narrows_the_bureau_months_before_they_are_summed(spark, tiny_data):
+    tables = LoanTables(spark, tiny_data)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        block = matrix.history_blocks(tables, "bureau", tables["application_test"])["bureau_profile"]
+    assert re.search(r"BroadcastHashJoin \[sk_id_bureau#\w+\].*LeftSemi", plan_of(block))
+
+
+def test_payment_boxes_read_the_joined_rows_and_not_the_payments_again(spark, tiny_data):
+    plan = plan_of(jobs()["approx_payment_box_by_target"](spark, tiny_data))
+    assert (scans(plan), shuffles(plan), "sk_id_curr" in plan) == (1, 1, False)
+
+
+def test_equal_incomes_are_counted_before_they_meet_the_grid(spark, tiny_data):
+    plan = plan_of(jobs()["income_kernel_density"](spark, tiny_data))
+    assert scans(plan) == 1
+    assert re.search(r"Exchange hashpartitioning\(column_name#\d+, value#", plan.rpartition("Generate explode")[2])
+
+
 def test_melting_adds_no_filter_on_the_array_of_cells(spark):
     assert "Filter" not in plan_of(melt(spark.range(5).selectExpr("id", "id * 2 AS twice"), ["id", "twice"]))
 
