@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import io
 import itertools
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -38,6 +40,13 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each keep their highest use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_partitions(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -48,7 +57,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return table.mapInArrow(run, schema)
 
