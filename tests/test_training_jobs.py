@@ -197,7 +197,7 @@ def test_rescoring_equals_scoring_the_updated_histories_afresh(spark, small_data
         rows.select(tables[name].columns).write.parquet(str(updated / f"{name}.parquet"))
         winners = rows.where(f"{origin} IS NOT NULL")
         touched |= {row.sk_id_curr for row in winners.collect() + tables[name].join(winners, key, "semi").collect()}
-    for name in ("application_train", "application_test"):
+    for name in ("application_train", "application_test", "bureau_balance"):
         shutil.copy(Path(small_data, f"{name}.parquet"), updated)
 
     afresh = saved_models.score_new_applications(spark, str(updated), scorer_dir=str(output / "training" / "scorer"))
