@@ -88,7 +88,8 @@ def main_lines(page: Page, neighbours: Sequence[Page]) -> list[str]:
 
 def _is_copy(page: Page, neighbour: Page, shared: set[int]) -> bool:
     shared_length, length = sum(len(page.lines[number]) for number in shared), sum(map(len, page.lines))
-    same_heading = page.title == neighbour.title and shared.issuperset(page.headlines) and (page.title or page.headlines)
+    has_heading = page.title or page.headlines
+    same_heading = has_heading and page.title == neighbour.title and shared.issuperset(page.headlines)
     return shared_length >= (COPY_SHARE if same_heading else 1) * length
 
 

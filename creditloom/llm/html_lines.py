@@ -11,7 +11,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by how they show: not at all, as blocks of their own, and without content.
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("article blockquote caption dd dt figcaption li p pre td th".split())
 _BLOCKS = _PROSE | frozenset(
@@ -27,9 +29,10 @@ _ENDS["tr"] = {"td", "th", "tr"}
 # Tags, and words in a class, id or role, by which authors mark what surrounds the content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply responses share sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes the content and does not name furniture.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -71,8 +74,11 @@ def read_page(html: str) -> Page:
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """An inline element knows its ``block``. Sibling sections, and siblings of one class, have the same ``family``."""
+
     tag: str
     block: _Element | None = None
+    family: tuple[_Element, str, str] | None = None
     unseen: bool = False
     in_link: bool = False
     in_code: bool = False
@@ -94,6 +100,10 @@ class _Line(NamedTuple):
         block = self.block
         return block.in_article and (block.tag == "h1" or block.tag in _PROSE and not block.is_styled)
 
+    @property
+    def is_heading(self) -> bool:
+        return self.block.tag == "h1" or self.block.in_article and self.block.tag in _HEADINGS
+
     @property
     def is_menu(self) -> bool:
         return self.is_links and (self.block.tag == "li" or not self.is_prose)
@@ -152,12 +162,17 @@ class _Reader(HTMLParser):
         lines, position = list(itertools.compress(self._lines, wanted)), [0, *itertools.accumulate(wanted)]
         ranges = [(element, position[element.start], position[element.end]) for element in self._closed]
         ranges = [(element, start, end) for element, start, end in ranges if start < end]
+        # An article may be split over several like containers, which then make one box.
+        boxes: dict[object, tuple[int, int]] = {}
+        for element, start, end in ranges:
+            key = element.family or element
+            boxes[key] = (boxes[key][0] if key in boxes else start, end)
         return Page(
             title=self._title.strip(),
             lines=[line.text for line in lines],
             prose=[number for number, line in enumerate(lines) if line.is_prose],
             headlines=[number for number, line in enumerate(lines) if line.block.tag == "h1"],
-            boxes=sorted({(start, end) for _, start, end in ranges if lines[start].block is not lines[end - 1].block}),
+            boxes=sorted({box for box in boxes.values() if lines[box[0]].block is not lines[box[1] - 1].block}),
             articles=[(start, end) for element, start, end in ranges if element.is_article],
         )
 
@@ -166,7 +181,10 @@ class _Reader(HTMLParser):
 
     def _describe(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
-        element = _Element(tag, None, parent.unseen or tag in _UNSEEN, parent.in_link, parent.in_code or tag == "code")
+        element = _Element(tag, unseen=parent.unseen or tag in _UNSEEN, in_link=parent.in_link)
+        element.in_code = parent.in_code or tag == "code"
+        if tag == "section" or attributes.get("class"):
+            element.family = (parent, tag, attributes.get("class", ""))
         declared = tag == "article"
         if attributes:
             element.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -187,7 +205,7 @@ class _Reader(HTMLParser):
         if element.block is None:
             self._end_line()
             element.end = len(self._lines)
-            if element.cues or element.is_article or element.end - element.start > 1:
+            if element.cues or element.is_article or element.tag not in _PROSE or element.end - element.start > 1:
                 self._closed.append(element)
         self._open_tags[element.tag] -= 1
         return self._open.pop().tag
@@ -200,7 +218,11 @@ class _Reader(HTMLParser):
         self._pending, self._link_length = [], 0
 
     def _content_marks(self) -> list[bool]:
-        """Whether each line is outside all furniture. An article's own header keeps its headings."""
+        """Whether each line is outside all furniture. An article's own header keeps its headings.
+
+        On a page that declares its ``main`` part, everything after that part is furniture too, and before it all but
+        a headline.
+        """
         lengths = [0, *itertools.accumulate(len(line.text) for line in self._lines)]
         headlines = [0, *itertools.accumulate(line.block.tag == "h1" for line in self._lines)]
         furniture, bylines = [0] * len(lengths), [0] * len(lengths)
@@ -212,8 +234,12 @@ class _Reader(HTMLParser):
                 depth = bylines if element.in_article and element.cues == {"header"} else furniture
                 depth[element.start] += 1
                 depth[element.end] -= 1
+        if main := [element for element in self._closed if element.tag == "main" and element.start < element.end]:
+            bylines[0] += 1
+            bylines[main[0].start] -= 1
+            furniture[main[-1].end] += 1
         return [
-            not (in_furniture or line.is_menu or in_byline and line.block.tag not in _HEADINGS)
+            not (in_furniture or line.is_menu or in_byline and not line.is_heading)
             for line, in_furniture, in_byline in zip(self._lines, *map(itertools.accumulate, (furniture, bylines)))
         ]
 

@@ -75,6 +75,7 @@ def test_a_declared_article_keeps_its_paragraphs_but_not_its_template():
         "<article>{}<aside>a</aside><article>reader</article><footer>b</footer></article><article>teaser</article>",
         '<form><div><a href="/">Home</a> | <a href="/b">Other</a></div><div>{}</div></form>',
         '<table><tr><td>a side note<td><div class="q1">{}</div><div class="q2"><p>Reader says<p>Me too</div></table>',
+        "<div>Free shipping</div><main>{}</main><div>All rights reserved</div>",
         '<script>"<p>a</p>"</script><style>b</style><!-- c --><![odd]><p hidden>d</p><svg><text>e</text></svg>{}',
     ],
 )
@@ -83,6 +84,11 @@ def test_markup_settles_what_no_neighbour_can(layout):
     assert alone(layout.format(article)) == ["A & B", "inline é link <p>", "open", "last one"]
 
 
+def test_an_article_split_over_like_containers_stays_whole():
+    parts = '<div class="k"><h1>Title</h1><p>The first part</div><div class="k"><p>The end</div>'
+    assert alone(f'<div>{parts}<div class="z"><p>A reader says</div></div>') == ["Title", "The first part", "The end"]
+
+
 def test_the_header_of_an_article_keeps_its_headline():
     assert alone("<article><header><h1>Title</h1><p>By someone</p></header><p>Text") == ["Title", "Text"]
 
