@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ MIN_SITES = 8
 # A line is counted exactly if its estimate is within this many standard errors, and one site, of the threshold.
 DOUBTFUL_ERRORS = 6
 
+# Several equally widespread lines that make up this share of a text are a copied article.
+COPY_SHARE = 0.8
+
 
 def remove_boilerplate(
     documents: DataFrame,
@@ -36,19 +40,21 @@ def remove_boilerplate(
     Other columns are kept, but for one named like the added count. An empty table gives no rows.
 
     An article that is copied to many sites has only such lines, and all its copies would become empty. With
-    ``spare_copies`` a text that would lose every line keeps its own: those at most twice as frequent as its rarest.
+    ``spare_copies`` a text that would lose all or nearly all of itself keeps its own lines: those that are at most
+    twice as frequent as its rarest. Removing the spare copies is then left to document deduplication.
     """
     rows = set_aside(documents, id=F.col(id_column), text=F.col(text_column), site=F.col(site_column).cast("string"))
     rows = rows.withColumn("version", F.xxhash64("text"))
     lines = rows.select("id", "version", "site", F.posexplode(F.split("text", "\n")).alias("position", "content"))
     lines = lines.withColumn("content", F.btrim("content", F.lit(" \t\r"))).where("content != ''")
-    uses = materialize(lines.withColumn("line", F.xxhash64("content")).drop("content"), "lines")
+    hashed = lines.withColumns({"line": F.xxhash64("content"), "n_bytes": F.octet_length("content")})
+    uses = materialize(hashed.drop("content"), "lines")
 
     found = lookup(uses, widespread_lines(uses, min_sites, sketch_bits), ["line"])
-    marks = found.groupBy("id", "version").agg(F.collect_set(F.struct("position", "n_uses")).alias("marks"))
+    marks = found.groupBy("id", "version").agg(F.collect_set(F.struct("position", "n_uses", "n_bytes")).alias("marks"))
     marked = join_null_safe(rows.drop("text", "site"), marks, ["id", "version"], "left")
     marked = marked.withColumn("lines", F.split(own_column(text_column), "\n"))
-    removed = (_foreign_marks() if spare_copies else F.col("marks"))["position"]
+    removed = (_foreign_marks(own_column(text_column)) if spare_copies else F.col("marks"))["position"]
     marked = marked.withColumn("removed", F.coalesce(removed, F.array().cast("array<int>")))
 
     kept = F.array_except(F.transform("lines", lambda _, position: position), "removed")
@@ -77,9 +83,19 @@ def widespread_lines(uses: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     return materialize(likely.where(certain).drop("estimate").unionByName(confirmed), "widespread_lines")
 
 
-def _foreign_marks() -> Column:
-    """The marks of a text; if they cover all of it, only those of lines that are much more frequent than the text."""
-    n_filled = F.size(F.filter("lines", lambda line: F.btrim(line, F.lit(" \t\r")) != ""))
-    rarest = F.array(F.array_min("marks.n_uses"))
-    foreign = F.transform(rarest, lambda n_uses: F.filter("marks", lambda mark: mark["n_uses"] > 2 * n_uses))[0]
-    return F.when(F.size("marks") == n_filled, foreign).otherwise(F.col("marks"))
+def _foreign_marks(text: Column) -> Column:
+    """The marks of a text; if it is a copy, only those of lines that are much more frequent than the text itself."""
+
+    def given(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array(value), use)[0]
+
+    def foreign(own: Column) -> Column:
+        n_filled = F.size(F.filter("lines", lambda line: F.btrim(line, F.lit(" \t\r")) != ""))
+        own_bytes = F.aggregate(own["n_bytes"], F.lit(0), lambda total, n_bytes: total + n_bytes)
+        mostly_own = (F.size(own) > 1) & (own_bytes >= COPY_SHARE * F.octet_length(text))
+        is_copy = (F.size("marks") == n_filled) | mostly_own
+        return F.when(is_copy, F.array_except("marks", own)).otherwise(F.col("marks"))
+
+    # Binding a value to a lambda's argument makes Spark compute it once, and not for every mark.
+    own = given(F.array_min("marks.n_uses"), lambda rarest: F.filter("marks", lambda mark: mark.n_uses <= 2 * rarest))
+    return given(own, foreign)

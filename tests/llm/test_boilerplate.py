@@ -45,9 +45,9 @@ def test_odd_rows(table):
 
 def test_copies_of_an_article_can_keep_their_own_lines(table):
     rows = [(n, "headline\n\nstory\nnotice" if n < 3 else f"own {n}\nnotice", str(n)) for n in range(9)]
-    rows.append((9, "a reader quotes\nstory", "9"))
+    rows += [(9, "a reader quotes\nstory", "9"), (10, "headline\nstory\n!", "10")]
     found = remove_boilerplate(table(DOCUMENTS, rows), min_sites=3, spare_copies=True, count_column=None)
-    expected = ["headline\n\nstory"] * 3 + [f"own {n}" for n in range(3, 9)] + ["a reader quotes"]
+    expected = ["headline\n\nstory"] * 3 + [f"own {n}" for n in range(3, 9)] + ["a reader quotes", rows[10][1]]
     assert [text for _, text, _ in tuples(found, "doc_id")] == expected
 
 
