@@ -21,7 +21,7 @@ LONGEST_SUBWORD = 5
 _TRAINING_WORDS = 32
 _BATCH = 64
 _MIN_STEPS = 400
-_EMBEDDING_RATE = 10.0
+_EMBEDDING_RATE = 40.0
 _OUTPUT_RATE = 0.02
 
 # Every fifth document of a language is held out for calibration. Confidence grows with length up to this many words.
