@@ -6,6 +6,9 @@ last return the columns they were given. ``run`` stores every result as Parquet
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from creditloom.llm.rows import restore, set_aside
 from creditloom.llm.tokenizer import Vocabulary
 from creditloom.llm.topics import describe_documents
 from creditloom.sources import files
+from creditloom.sources.publishing import publish
 from creditloom.sources.workspace import output_folder, store
 
 
@@ -62,7 +66,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the folder's ``documents`` through all stages and return the packed pieces.
 
-    Each stage is stored under its name in ``output_dir``, or else in a new folder in ``spark.checkpoint.dir``.
+    Each stage is stored under its name in ``output_dir``, or else in a new folder in ``spark.checkpoint.dir``. A run
+    that stopped can be started again with the same ``output_dir``, and goes on after its last finished stage.
 
     Documents with a NULL, empty or letterless text leave at the first stage. Repeated rows, and rows without an id,
     leave at the third. A NULL source or language is a value of its own in the mixture. Long texts are processed whole,
@@ -71,10 +76,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), files.child(folder, name))
+        docs = _stored_once(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _stored_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    if not files.exists(spark, files.child(folder, name)):
+        publish(spark, folder, [name], lambda staging: store(compute(), files.child(staging, name)))
+    return spark.read.parquet(files.child(folder, name))
+
+
 def _working_copy(docs: DataFrame, *columns: str) -> DataFrame:
     """Just these columns, so that those which an operator adds cannot replace any of the documents' own."""
     return set_aside(docs, **{name: F.col(name) for name in columns})
