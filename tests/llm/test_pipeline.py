@@ -39,6 +39,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table, tmp_path):
     assert sum(row["source"] == "large" for row in mixed.values()) < 0.4 * len(mixed)
     assert {row.doc_id for row in pieces.collect()} == mixed.keys()
 
+    before = set((tmp_path / "out").rglob("*"))
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == pieces.count()
+    assert set((tmp_path / "out").rglob("*")) == before
+
 
 def test_an_empty_corpus(spark, table, tmp_path):
     table(DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
