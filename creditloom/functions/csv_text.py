@@ -57,7 +57,8 @@ def parse_loosely(text: str, data_type: str) -> str:
     # Most fields need no pattern match: without a decimal or hexadecimal exponent, 38 characters cannot overflow.
     exponent = " OR ".join(f"contains({text}, '{letter}')" for letter in "eEpP")
     is_plain = f"contains('0123456789', right({text}, 1)) AND octet_length({text}) <= 38 AND NOT ({exponent})"
-    spelling = f"if({is_finite(value)}, trim({text}) RLIKE {literal(_DECIMAL)}, trim({text}) RLIKE {literal(_INFINITY)})"
+    is_decimal, is_infinity = (f"trim({text}) RLIKE {literal(pattern)}" for pattern in (_DECIMAL, _INFINITY))
+    spelling = f"if({is_finite(value)}, {is_decimal}, {is_infinity})"
     return f"if({is_plain} OR {spelling}, {value}, NULL)"
 
 

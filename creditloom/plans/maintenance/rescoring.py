@@ -60,7 +60,8 @@ def _store_first_scores(scored: KeyedTable, scorer: Scorer, tables: LoanTables,
 
 def _refresh(scored: KeyedTable, scorer: Scorer, tables: LoanTables, histories: dict[str, KeyedTable]) -> None:
     """``scored`` records the version of each history that it reflects, so a stopped run is caught up by the next."""
-    changes = [changed_groups(history, APPLICANT, scored.position().get(name, 0)) for name, history in histories.items()]
+    reflected = scored.position()
+    changes = [changed_groups(history, APPLICANT, reflected.get(name, 0)) for name, history in histories.items()]
     if all(groups is None for groups in changes):
         return
     changed = stack_tables(groups for groups in changes if groups is not None)

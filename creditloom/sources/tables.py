@@ -52,7 +52,7 @@ class LoanTables:
         """A Parquet table as a stream of the files that are in it now and those that arrive later."""
         if name == "application_test" and not self._is_stored(name) and self._is_stored("applications"):
             return self.stream("applications", max_files_per_batch).where(f"{TARGET} IS NULL").drop(TARGET)
-        path, types = self._paths.get(f"{name}.parquet"), self._declared.get(name, {})
+        path, types = self._paths.get(f"{name}.parquet"), self._types(name)
         if path is None:
             raise FileNotFoundError(f"{self.folder} has no {name}.parquet to stream")
         reader = self.spark.readStream.schema(self._read_parquet(path, types).schema)
@@ -63,6 +63,9 @@ class LoanTables:
             path = f"{path[:-1]}[{path[-1]}]"
         return _conform(reader.parquet(path), types)
 
+    def _types(self, name: str) -> dict[str, str]:
+        return dict(self._declared.get(name, {}))
+
     def _is_stored(self, name: str) -> bool:
         return f"{name}.parquet" in self._paths or f"{name}.csv" in self._paths
 
@@ -74,18 +77,18 @@ class LoanTables:
                 return self["applications"].where(f"{TARGET} IS NOT NULL")
             if name == "application_test" and self._is_stored("applications"):
                 return self["applications"].where(f"{TARGET} IS NULL").drop(TARGET)
-        return self._read(name, self._declared.get(name, {}))
+        return self._read(name, self._types(name))
 
     def _stack_applications(self) -> DataFrame:
         """An undeclared column may be text in one half and look like numbers in the other; it is then text in both."""
         paths = [self._paths.get(f"{name}.csv") for name in APPLICATION_TABLES if f"{name}.parquet" not in self._paths]
         if len(paths) == len(APPLICATION_TABLES) and all(paths):
             train, test = map_concurrently(self.spark, lambda path: read_fields(self.spark, path), paths)
-            return with_types(stack_tables([train, test.drop(TARGET)]), self._declared.get("applications"))
+            return with_types(stack_tables([train, test.drop(TARGET)]), self._types("applications"))
         halves = {name: self[name] for name in APPLICATION_TABLES}
         texts = {column: "string" for half in halves.values() for column in text_columns(half)}
         train, test = (
-            self._read(name, {**self._declared.get(name, {}), **texts}) if texts.keys() & numeric_columns(half) else half
+            self._read(name, self._types(name) | texts) if texts.keys() & numeric_columns(half) else half
             for name, half in halves.items()
         )
         return stack_tables([train, test.drop(TARGET)])
