@@ -90,7 +90,7 @@ def _is_copy(page: Page, neighbour: Page, shared: set[int]) -> bool:
     shared_length, length = sum(len(page.lines[number]) for number in shared), sum(map(len, page.lines))
     has_heading = page.title or page.headlines
     same_heading = has_heading and page.title == neighbour.title and shared.issuperset(page.headlines)
-    return shared_length >= (COPY_SHARE if same_heading else 1) * length
+    return shared_length >= COPY_SHARE * length if same_heading else page.lines == neighbour.lines
 
 
 def _article_ranges(page: Page, lines: Sequence[str]) -> Sequence[Sequence[int]]:

@@ -226,15 +226,19 @@ class _Reader(HTMLParser):
         lengths = [0, *itertools.accumulate(len(line.text) for line in self._lines)]
         headlines = [0, *itertools.accumulate(line.block.tag == "h1" for line in self._lines)]
         furniture, bylines = [0] * len(lengths), [0] * len(lengths)
+        main = [element for element in self._closed if element.tag == "main" and element.start < element.end]
+        after_main = False
         for element in self._closed:
-            # A form or a "sidebar-layout" may wrap the whole page, which shows in it holding a headline and most text.
+            # A form or a "sidebar-layout" may wrap the page. It then holds a headline and most text, or the main part.
             is_wrapper = headlines[element.end] > headlines[element.start] and element.tag in ("article", "div", "form")
             is_wrapper &= 2 * (lengths[element.end] - lengths[element.start]) > lengths[-1]
+            is_wrapper |= after_main and element.start <= main[0].start
+            after_main = after_main or element in main[-1:]
             if element.cues and not is_wrapper:
                 depth = bylines if element.in_article and element.cues == {"header"} else furniture
                 depth[element.start] += 1
                 depth[element.end] -= 1
-        if main := [element for element in self._closed if element.tag == "main" and element.start < element.end]:
+        if main:
             bylines[0] += 1
             bylines[main[0].start] -= 1
             furniture[main[-1].end] += 1

@@ -60,6 +60,10 @@ def test_a_copy_next_door_erases_nothing_and_a_shared_quotation_stays():
     assert prose(1) in main_lines(revised[0], revised[1:])
 
 
+def test_a_page_that_is_all_template_has_no_text():
+    assert main_lines(read_page(unmarked_page("news", [])), [read_page(unmarked_page("news", [prose(1)]))]) == []
+
+
 def test_a_declared_article_keeps_its_paragraphs_but_not_its_template():
     markup = '<article><p>{}</p><p>In all three</p><div class="k7">Tell a friend</div></article>'.format
     page, *others = (read_page(markup(prose(seed))) for seed in range(3))
@@ -89,6 +93,11 @@ def test_an_article_split_over_like_containers_stays_whole():
     assert alone(f'<div>{parts}<div class="z"><p>A reader says</div></div>') == ["Title", "The first part", "The end"]
 
 
+def test_furniture_may_wrap_the_main_part_but_not_fill_it():
+    assert alone('<div class="sidebar-layout"><main><p>Text</main><p>Aside</div>') == ["Text"]
+    assert alone('<main><div class="ad">Advert</div></main>') == []
+
+
 def test_the_header_of_an_article_keeps_its_headline():
     assert alone("<article><header><h1>Title</h1><p>By someone</p></header><p>Text") == ["Title", "Text"]
 
