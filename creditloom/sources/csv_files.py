@@ -86,9 +86,9 @@ def infer_types(texts: DataFrame, columns: Sequence[str], missing_tokens: Sequen
     return {name: found.get(name, "double") for name in columns}
 
 
-def type_evidence(cells: DataFrame, **more: str) -> DataFrame:
+def type_evidence(cells: DataFrame, weight: str = "1", **more: str) -> DataFrame:
     """Per ``column_name``, any ``more`` aggregates, how many fields are of each ``kind``, and the ``inferred_type``."""
-    kinds = {f"n_{kind}": f"count_if(kind = '{kind}')" for kind in FIELD_KINDS}
+    kinds = {f"n_{kind}": f"sum(if(kind = '{kind}', {weight}, 0))" for kind in FIELD_KINDS}
     counts = cells.groupBy("column_name").agg(*named(more | kinds))
     return with_expressions(counts, {"inferred_type": csv_text.narrowest_type("n_integer", "n_decimal", "n_text")})
 

@@ -65,12 +65,14 @@ def validate(deliveries: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def infer_types(deliveries: DataFrame) -> DataFrame:
     """Per header name, the files that have it, the kinds of field in well-formed lines, and the type that fits all."""
-    pairs = "if(size(fields) = size(header), arrays_zip(header, fields), NULL)"
-    cells = _data_lines(deliveries, header="header").selectExpr(f"inline({pairs}) AS (name, text)")
-    kinds = cells.selectExpr("name AS column_name", f"{field_kind('text', parse_exactly)} AS kind")
+    lines = _data_lines(deliveries, n_fields="size(header)")
+    cells = lines.selectExpr("file_id", "posexplode(if(size(fields) = n_fields, fields, NULL)) AS (place, text)")
+    kinds = cells.groupBy("file_id", "place", *named(kind=field_kind("text", parse_exactly))).agg(*named(n="count(*)"))
+    names = _with_header(deliveries).selectExpr("file_id", "posexplode(header) AS (place, column_name)")
     # A mention in a header is one more kind of cell, which keeps the columns that never have a field.
-    mentions = _with_header(deliveries).selectExpr("explode(array_distinct(header)) AS column_name", "'header' AS kind")
-    return type_evidence(kinds.unionByName(mentions), n_files="count_if(kind = 'header')")
+    mentions = names.drop("place").distinct().selectExpr("column_name", "'header' AS kind", "1L AS n")
+    counted = kinds.join(names, ["file_id", "place"]).select(mentions.columns).union(mentions)
+    return type_evidence(counted, weight="n", n_files="count_if(kind = 'header')")
 
 
 class DeliveryStore:
