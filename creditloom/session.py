@@ -13,6 +13,10 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        # Wide tables and iterative jobs compile more plans than Spark's cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # With one user there is nothing to isolate, and streams can then share the compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
     }
