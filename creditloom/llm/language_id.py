@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.language_model import LanguageModel, letter_words, train
 from creditloom.llm.rows import restore, set_aside, uniform
-from creditloom.llm.tasks import ship_library
+from creditloom.llm.tasks import release_memory, ship_library
 from creditloom.llm.words import chunks
 from creditloom.operators.columns import small_table
 
@@ -49,13 +49,15 @@ def fit_language_model(
     within = (F.row_number().over(in_turn) <= n_documents) & (F.coalesce(earlier, F.lit(0)) < n_characters)
     sample = thinned.withColumn("within", within).where("within").select("label", "draw", "text").toArrow()
     sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
-    return train(sample["text"].combine_chunks(), sample["label"].to_pylist())
+    model = train(sample["text"].combine_chunks(), sample["label"].to_pylist())
+    release_memory()
+    return model
 
 
 def identify_languages(
     documents: DataFrame, model: LanguageModel, *, min_confidence: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected`` if that is within ``min_confidence``.
+    """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected`` unless that tops ``min_confidence``.
 
     The prediction depends on the whole text and on nothing else, so repeated rows get the same. A tie goes to the
     language that sorts first. A text that is NULL, empty or without a letter is ``und`` with score 0, and rejected.
@@ -67,7 +69,9 @@ def identify_languages(
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predict(shared_model.value, texts[chunk], min_confidence) for chunk in chunks(texts)])
+        found = [_predict(shared_model.value, texts[chunk], min_confidence) for chunk in chunks(texts)]
+        release_memory()
+        return pa.concat_arrays(found)
 
     # Otherwise Spark would copy the call into a later filter on its result, and classify every text twice.
     rows = set_aside(documents, found=identify.asNondeterministic()(text_column))

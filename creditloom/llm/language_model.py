@@ -17,6 +17,9 @@ N_BUCKETS = 1 << 18
 DIMENSION = 16
 LONGEST_SUBWORD = 5
 
+# Subwords take far more memory than their words, so they are made for this many words at a time.
+_WORDS_AT_ONCE = 4096
+
 # Training examples are runs of up to this many words, so that the model also learns what tells short texts apart.
 _TRAINING_WORDS = 32
 _BATCH = 64
@@ -46,19 +49,21 @@ class LanguageModel:
 
     def logits(self, words: Words) -> np.ndarray:
         """The raw scores. Subwords are summed once per distinct word, and then the words of each text."""
-        buckets, word = subwords(words.distinct)
+        per_word = np.hstack([self._word_sums(block) for block in _blocks(words.distinct)])
         text, n_texts = owners(np.diff(words.bounds)), len(words.bounds) - 1
-
-        def per_text(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(text, np.bincount(word, values, len(words.distinct))[words.index], n_texts)
-
-        sums = np.column_stack([per_text(coordinate[buckets]) for coordinate in self.embeddings.T])
-        return sums / np.maximum(per_text(None), 1)[:, None] @ self.output
+        sums = np.column_stack([np.bincount(text, amounts[words.index], n_texts) for amounts in per_word])
+        return sums[:, 1:] / np.maximum(sums[:, :1], 1) @ self.output
 
     def scale(self, n_words: np.ndarray) -> np.ndarray:
         """The inverse temperature for texts of these lengths, as a column."""
         return (self.sharpness * np.clip(n_words, 1, _CONFIDENT_WORDS) ** self.growth)[:, None]
 
+    def _word_sums(self, words: pa.Array) -> np.ndarray:
+        """A column per word: its number of subwords, and below that the sum of their embeddings."""
+        buckets, word = subwords(words)
+        sums = [np.bincount(word, coordinate[buckets], len(words)) for coordinate in self.embeddings.T]
+        return np.array([np.bincount(word, minlength=len(words)), *sums])
+
 
 def letter_words(texts: pa.Array) -> Words:
     """The words that hold a letter, in lower case and without digits and punctuation."""
@@ -123,8 +128,7 @@ class _Passages:
 
 def _descend(passages: _Passages, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the cross-entropy over about as many words as there are, at a rate that falls to zero."""
-    buckets, word = subwords(passages.words.distinct)
-    buckets, n_subwords = buckets[np.argsort(word, kind="stable")], np.bincount(word)
+    buckets, n_subwords = map(np.concatenate, zip(*map(_subwords_by_word, _blocks(passages.words.distinct))))
     first_subword = bounds_of(n_subwords)
     # Embeddings start at zero, so that a subword which training never meets speaks for no language.
     embeddings = np.zeros((N_BUCKETS, DIMENSION), np.float32)
@@ -159,6 +163,15 @@ def _calibrated(model: LanguageModel, held_out: _Passages) -> LanguageModel:
     return min((replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in grid), key=loss)
 
 
+def _blocks(words: pa.Array) -> list[pa.Array]:
+    return [words.slice(first, _WORDS_AT_ONCE) for first in range(0, max(len(words), 1), _WORDS_AT_ONCE)]
+
+
+def _subwords_by_word(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    buckets, word = subwords(words)
+    return buckets[np.argsort(word, kind="stable")].astype(np.int32), np.bincount(word)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
