@@ -3,7 +3,8 @@
 Unit vectors with a cosine of ``t`` are ``epsilon = sqrt(2 - 2t)`` apart, and no further along any orthogonal axes. The
 vectors are sorted by their cell in a grid of that width over the leading principal axes. Two intervals of this order
 are joined by joining their parts, unless their bounding boxes are more than epsilon apart. Spark does that down to
-blocks of a fixed size, and a task goes on from there.
+blocks of a fixed size, and a task goes on from there. Intervals that lie wholly within epsilon of each other are linked
+by their totals instead, so that a large, tight cluster costs linear time.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import literal
 from creditloom.llm.arrays import to_lists
 from creditloom.llm.components import connected_components, unite
 from creditloom.llm.tasks import Columns, map_groups, map_partitions, ship_library
 from creditloom.llm.vectors import is_finite, to_matrix, unit_rows
-from creditloom.operators.columns import named
+from creditloom.operators.columns import named, stack_tables
 from creditloom.operators.joins import lookup
 from creditloom.sources.workspace import materialize
 
 # Spark splits an interval into this many parts at a time. A task halves it until it has at most this many vectors.
 _FAN_OUT = 32
 _LEAF_ROWS = 256
-# Epsilon is widened by far more than the rounding of a projection.
-_SLACK = 1e-7
+# A bound must clear epsilon by this much, which is far more than the rounding of a projection.
+_SLACK = 1e-6
 
 
 def duplicate_components(
@@ -101,45 +103,74 @@ def principal_axes(vectors: DataFrame, dimension: int, n_axes: int) -> np.ndarra
     return np.linalg.eigh(scatter, "L")[1][:, ::-1][:, :n_axes]
 
 
-def near_blocks(boxes: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
-    """The pairs ``a <= b`` of blocks with one ``label`` whose boxes, from ``low`` to ``high``, are within epsilon.
+def near_intervals(boxes: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
+    """The pairs ``a <= b`` of intervals with one ``label`` that may hold links. An interval is ``width`` blocks.
 
-    Blocks are numbered along the grid order. Starting from the whole sequence of each label, every pair of intervals
-    that may hold a link is replaced by the pairs of its parts.
+    Blocks are numbered along the grid order. Each has a box from ``low`` to ``high``, the greatest length ``off_axes``
+    of a vector's remainder, its ``copies`` and its smallest id ``root``. Starting from each label's whole sequence,
+    a pair is dropped if its boxes are too far apart, marked ``all_linked`` if no two of its vectors can be, and else
+    replaced by the pairs of its parts, down to single blocks.
     """
     last_block = boxes.agg(F.max("block")).first()[0] or 0
     width = 1
     while width * _FAN_OUT <= last_block:
         width *= _FAN_OUT
     gaps = (f"pow(greatest(low_a[{i}] - high_b[{i}], low_b[{i}] - high_a[{i}], 0), 2)" for i in range(n_axes))
-    close = f"a <= b AND {' + '.join(gaps)} <= {epsilon**2!r}D"
+    spans = (f"pow(greatest(high_a[{i}] - low_b[{i}], high_b[{i}] - low_a[{i}]), 2)" for i in range(n_axes))
+    close = f"a <= b AND sqrt({' + '.join(gaps)}) <= {literal(epsilon + _SLACK)}"
+    all_linked = f"sqrt({' + '.join(spans)} + pow(off_axes_a + off_axes_b, 2)) <= {literal(epsilon - _SLACK)}"
+    summary = [*_box("low", "high", n_axes), *named(off_axes="max(off_axes)", copies="sum(copies)", root="min(root)")]
 
-    pairs = boxes.selectExpr("label", "0L AS a", "0L AS b").distinct()
+    pairs, levels = boxes.selectExpr("label", "0L AS a", "0L AS b").distinct(), []
     while width:
-        parts = boxes.groupBy("label", F.expr(f"block DIV {width} AS part")).agg(*_box("low", "high", n_axes))
-        pairs = pairs.toDF("label", "whole_a", "whole_b")
+        parts = boxes.groupBy("label", F.expr(f"block DIV {width} AS part")).agg(*summary)
+        pairs = pairs.selectExpr("label", "a AS whole_a", "b AS whole_b")
         for side in "ab":
-            box = (f"low AS low_{side}", f"high AS high_{side}")
-            split = parts.selectExpr("label", f"part DIV {_FAN_OUT} AS whole_{side}", f"part AS {side}", *box)
+            own = (f"{name} AS {name}_{side}" for name in parts.drop("label", "part").columns)
+            split = parts.selectExpr("label", f"part DIV {_FAN_OUT} AS whole_{side}", f"part AS {side}", *own)
             pairs = pairs.join(split, ["label", f"whole_{side}"])
-        pairs, width = pairs.where(close).select("label", "a", "b"), width // _FAN_OUT
-    return pairs
+        kept = ("label", "a", "b", "copies_a", "copies_b", "root_a", "root_b")
+        pairs = pairs.where(close).selectExpr(*kept, f"{width}L AS width", f"{all_linked} AS all_linked")
+        pairs = materialize(pairs, "interval_pairs")
+        levels.append(pairs.where("all_linked OR width = 1"))
+        pairs, width = pairs.where("NOT all_linked"), width // _FAN_OUT
+    return stack_tables(levels)
 
 
 def _join(vectors: DataFrame, min_cosine: float, n_axes: int, block_rows: int) -> DataFrame:
-    """Per linked vector and pair of blocks: its ``n_links`` there, and the ``root`` of its tree in their forest."""
+    """Per linked vector and pair of intervals: its ``n_links`` there, and the ``root`` of its tree in their forest."""
     dimension = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    axes, epsilon = principal_axes(vectors, dimension, n_axes), math.sqrt(2 - 2 * min_cosine) + _SLACK
-    ordered = _in_grid_order(vectors, axes, epsilon, block_rows)
+    axes, epsilon = principal_axes(vectors, dimension, n_axes), math.sqrt(2 - 2 * min_cosine)
+    ordered = _in_grid_order(vectors, axes, epsilon + _SLACK, block_rows)
     # A block may span several labels. Its share of each is known by the first position in it.
-    summary = [F.min("position").alias("first"), *_box("point", "point", axes.shape[1])]
-    boxes = materialize(ordered.groupBy("label", "block").agg(*summary), "boxes")
-
-    pairs = near_blocks(boxes, axes.shape[1], epsilon)
-    pairs = pairs.join(boxes.selectExpr("label", "block AS a", "first"), ["label", "a"])
-    tiles = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b")))).join(ordered, ["label", "block"])
-    join_blocks = functools.partial(_join_blocks, dimension=dimension, min_cosine=min_cosine, epsilon=epsilon)
-    return map_groups(tiles.drop("label"), ["first", "b"], join_blocks, "id long, n_links long, root long")
+    summary = named(
+        first="min(position)",
+        off_axes="sqrt(greatest(0, max(aggregate(point, 1D, (rest, x) -> rest - x * x))))",
+        copies="sum(copies)",
+        root="min(id)",
+    )
+    boxes = ordered.groupBy("label", "block").agg(*summary, *_box("point", "point", axes.shape[1]))
+    boxes = materialize(boxes, "boxes")
+    pairs = near_intervals(boxes, axes.shape[1], epsilon)
+
+    tiles = pairs.where("NOT all_linked").select("label", "a", "b")
+    tiles = tiles.join(boxes.selectExpr("label", "block AS a", "first"), ["label", "a"])
+    tiles = tiles.withColumn("block", F.explode(F.array_distinct(F.array("a", "b")))).join(ordered, ["label", "block"])
+    join_blocks = functools.partial(_join_blocks, dimension=dimension, min_cosine=min_cosine, epsilon=epsilon + _SLACK)
+    compared = map_groups(tiles.drop("label"), ["first", "b"], join_blocks, "id long, n_links long, root long")
+    whole = pairs.where("all_linked")
+    return compared if whole.isEmpty() else compared.union(_links_by_totals(whole, ordered))
+
+
+def _links_by_totals(pairs: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The rows of ``_join`` for intervals in which every vector of the one is linked to every vector of the other."""
+    forwards = pairs.selectExpr("label", "width", "a AS part", "copies_b AS others", "root_b AS root", "a = b AS own")
+    backwards = pairs.where("a < b").selectExpr("label", "width", "b", "copies_a", "root_a", "false")
+    totals = named(others="sum(others)", root="min(root)", own="max(own)")
+    parts = forwards.union(backwards).groupBy("label", "width", "part").agg(*totals)
+    blocks = parts.selectExpr("*", "explode(sequence(part * width, (part + 1) * width - 1)) AS block")
+    members = ordered.join(blocks, ["label", "block"]).selectExpr("id", "others - if(own, copies, 0)", "root")
+    return members.union(pairs.selectExpr("root_a", "0L", "root_b"))
 
 
 def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int) -> DataFrame:
@@ -177,7 +208,7 @@ def _join_blocks(tile: pa.RecordBatch, dimension: int, min_cosine: float, epsilo
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
     first = range(np.count_nonzero(tile["block"].to_numpy() == tile["a"][0].as_py()))
-    for left, right in _near_intervals(points, first, range(first.stop, len(ids)) or first, epsilon):
+    for left, right in _near_leaves(points, first, range(first.stop, len(ids)) or first, epsilon):
         left, right = slice(left.start, left.stop), slice(right.start, right.stop)
         linked = units[left] @ units[right].T >= min_cosine
         if left == right:
@@ -190,7 +221,7 @@ def _join_blocks(tile: pa.RecordBatch, dimension: int, min_cosine: float, epsilo
     yield {"id": ids[n_links > 0], "n_links": n_links[n_links > 0], "root": ids[roots[n_links > 0]]}
 
 
-def _near_intervals(points: np.ndarray, left: range, right: range, epsilon: float) -> Iterator[tuple[range, range]]:
+def _near_leaves(points: np.ndarray, left: range, right: range, epsilon: float) -> Iterator[tuple[range, range]]:
     """Pairs of short intervals that cover, once each, all close pairs between two equal or disjoint intervals."""
     ours, theirs = points[left.start : left.stop], points[right.start : right.stop]
     gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
@@ -202,4 +233,4 @@ def _near_intervals(points: np.ndarray, left: range, right: range, epsilon: floa
         return
     head, tail = longer[: len(longer) // 2], longer[len(longer) // 2 :]
     for pair in [(head, head), (head, tail), (tail, tail)] if left == right else [(head, shorter), (tail, shorter)]:
-        yield from _near_intervals(points, *pair, epsilon)
+        yield from _near_leaves(points, *pair, epsilon)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from creditloom.llm import embedding_duplicates, jobs, nearest_neighbours
-from creditloom.llm.embedding_duplicates import duplicate_components, near_blocks, principal_axes
+from creditloom.llm.embedding_duplicates import duplicate_components, near_intervals, principal_axes
 from creditloom.llm.nearest_neighbours import top_inner_products
 from tests.llm.test_components import smallest_reachable
 from tests.support import INF, NAN, assert_matches_sql, tuples
@@ -28,6 +28,17 @@ def best_of_all(vectors, query_ids, k):
     return rows
 
 
+def assert_components_match_every_pair(table, vectors, min_cosine, **options):
+    ids, labels = range(len(vectors)), (np.arange(len(vectors)) % 7 == 0).astype(int)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = [np.flatnonzero((units @ unit >= min_cosine) & (labels == label)) for unit, label in zip(units, labels)]
+    lowest = smallest_reachable(ids, [(a, b) for a, others in enumerate(near) for b in others if a < b])
+
+    rows = table("vec_id long, embedding array<float>, label int", zip(ids, vectors.tolist(), labels))
+    found = duplicate_components(rows, min_cosine, **options)
+    assert tuples(found, "vec_id") == [(n, len(near[n]) - 1, lowest[n], n == lowest[n]) for n in ids]
+
+
 @pytest.mark.parametrize("name", ["quantised_neighbours", "similar_embeddings"])
 def test_the_jobs_match_their_sql(spark, medium_data, name):
     assert_matches_sql(getattr(jobs, name)(spark, medium_data), medium_data, name)
@@ -79,22 +90,34 @@ def test_integer_scores_are_exact_up_to_64_bits(table, size, scores):
 def test_components_with_chains_copies_and_a_large_label(table, n_rows, block_rows):
     vectors = clustered(n_rows, n_rows // 20, 0.08).astype(np.float32).astype(float)
     vectors[:240:3] = vectors[1]
-    labels = (np.arange(n_rows) % 7 == 0).astype(int)
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    near = [np.flatnonzero((units @ unit >= 0.985) & (labels == label)) for unit, label in zip(units, labels)]
-    lowest = smallest_reachable(range(n_rows), [(a, b) for a, others in enumerate(near) for b in others if a < b])
+    assert_components_match_every_pair(table, vectors, 0.985, block_rows=block_rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_tight_cluster_is_linked_by_totals_and_not_pair_by_pair(table, monkeypatch):
+    found = []
+
+    def record(*arguments):
+        found.append(near_intervals(*arguments))
+        return found[0]
 
-    rows = table("vec_id long, embedding array<float>, label int", zip(range(n_rows), vectors.tolist(), labels))
-    found = duplicate_components(rows, 0.985, block_rows=block_rows)
-    assert tuples(found, "vec_id") == [(n, len(near[n]) - 1, lowest[n], n == lowest[n]) for n in range(n_rows)]
+    monkeypatch.setattr(embedding_duplicates, "near_intervals", record)
+    vectors = clustered(1500, 1, np.tile([0.01, 0.08, 2.0], 500)[:, None], 16).astype(np.float32).astype(float)
+    vectors[:60:3] = vectors[3]
+    assert_components_match_every_pair(table, vectors, 0.93, n_axes=3, block_rows=3)
+    settled = found[0].where("all_linked AND label = 0")
+    n_pairs, widest = settled.selectExpr("sum(if(a = b, 1, 2) * copies_a * copies_b)", "max(width)").first()
+    n_tight = sum(row % 7 != 0 for row in range(0, 1500, 3))
+    assert n_pairs > 0.8 * n_tight**2 and widest > 1
 
 
 def test_distant_blocks_and_intervals_are_skipped(spark):
     boxes = spark.range(1500).selectExpr("0 label", "id block", "array(double(id)) low", "array(id + 0.5D) high")
-    pairs = near_blocks(boxes, n_axes=1, epsilon=0.6).select("a", "b")
+    boxes = boxes.selectExpr("*", "1D off_axes", "1L copies", "block root")
+    pairs = near_intervals(boxes, n_axes=1, epsilon=0.6).select("a", "b")
     assert tuples(pairs, "a", "b") == [(a, b) for a in range(1500) for b in (a, a + 1) if b < 1500]
     line = np.arange(4096.0)[:, None]
-    assert len(list(embedding_duplicates._near_intervals(line, range(4096), range(4096), 1.5))) == 16 + 15
+    assert len(list(embedding_duplicates._near_leaves(line, range(4096), range(4096), 1.5))) == 16 + 15
 
 
 def test_the_leading_axis_is_where_the_vectors_vary(table):
