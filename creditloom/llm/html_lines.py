@@ -6,6 +6,7 @@ import functools
 import itertools
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -34,6 +35,7 @@ _FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
     "replies reply responses share sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+_LAYOUT_WORDS = frozenset("footer form header menu nav sidebar".split())
 # A class such as "has-sidebar" or "tag-social" describes the content and does not name furniture.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -223,21 +225,12 @@ class _Reader(HTMLParser):
         On a page that declares its ``main`` part, everything after that part is furniture too, and before it all but
         a headline.
         """
-        lengths = [0, *itertools.accumulate(len(line.text) for line in self._lines)]
-        headlines = [0, *itertools.accumulate(line.block.tag == "h1" for line in self._lines)]
-        furniture, bylines = [0] * len(lengths), [0] * len(lengths)
+        furniture, bylines = ([0] * (len(self._lines) + 1) for _ in range(2))
         main = [element for element in self._closed if element.tag == "main" and element.start < element.end]
-        after_main = False
-        for element in self._closed:
-            # A form or a "sidebar-layout" may wrap the page. It then holds a headline and most text, or the main part.
-            is_wrapper = headlines[element.end] > headlines[element.start] and element.tag in ("article", "div", "form")
-            is_wrapper &= 2 * (lengths[element.end] - lengths[element.start]) > lengths[-1]
-            is_wrapper |= after_main and element.start <= main[0].start
-            after_main = after_main or element in main[-1:]
-            if element.cues and not is_wrapper:
-                depth = bylines if element.in_article and element.cues == {"header"} else furniture
-                depth[element.start] += 1
-                depth[element.end] -= 1
+        for element in self._furniture(main):
+            depth = bylines if element.in_article and element.cues == {"header"} else furniture
+            depth[element.start] += 1
+            depth[element.end] -= 1
         if main:
             bylines[0] += 1
             bylines[main[0].start] -= 1
@@ -247,6 +240,22 @@ class _Reader(HTMLParser):
             for line, in_furniture, in_byline in zip(self._lines, *map(itertools.accumulate, (furniture, bylines)))
         ]
 
+    def _furniture(self, main: list[_Element]) -> Iterator[_Element]:
+        """The elements with cues, except those that wrap the content, as a form or a "sidebar-layout" may.
+
+        A wrapper holds the main part, or else most of the text and either a headline or every declared article.
+        """
+        measures = [(len(line.text), line.block.tag == "h1", line.block.in_article) for line in self._lines]
+        totals = [list(itertools.accumulate(column)) for column in zip((0, 0, 0), *measures)]
+        after_main = False
+        for element in self._closed:
+            if element.cues and not (after_main and element.start <= main[0].start):
+                length, n_headlines, n_declared = (total[element.end] - total[element.start] for total in totals)
+                has_content = n_headlines or (0 < n_declared == totals[2][-1] and element.cues <= _LAYOUT_WORDS)
+                if not (has_content and 2 * length > totals[0][-1] and element.tag in ("article", "div", "form")):
+                    yield element
+            after_main = after_main or element in main[-1:]
+
 
 @functools.lru_cache(maxsize=4096)
 def _furniture_words(names: str) -> frozenset[str]:

@@ -96,6 +96,8 @@ def test_an_article_split_over_like_containers_stays_whole():
 def test_furniture_may_wrap_the_main_part_but_not_fill_it():
     assert alone('<div class="sidebar-layout"><main><p>Text</main><p>Aside</div>') == ["Text"]
     assert alone('<main><div class="ad">Advert</div></main>') == []
+    assert alone("<form><article><p>Text</article><p>Aside</form>") == ["Text"]
+    assert alone('<p>Text<div class="comments"><article>A much longer comment</article></div>') == ["Text"]
 
 
 def test_the_header_of_an_article_keeps_its_headline():
