@@ -54,12 +54,9 @@ def parse_loosely(text: str, data_type: str) -> str:
     value = f"try_cast({text} AS {data_type})"
     if data_type not in FLOAT_TYPES:
         return value
-    # Most fields need no pattern match: without a decimal or hexadecimal exponent, 38 characters cannot overflow.
-    exponent = " OR ".join(f"contains({text}, '{letter}')" for letter in "eEpP")
-    is_plain = f"contains('0123456789', right({text}, 1)) AND octet_length({text}) <= 38 AND NOT ({exponent})"
-    is_decimal, is_infinity = (f"trim({text}) RLIKE {literal(pattern)}" for pattern in (_DECIMAL, _INFINITY))
-    spelling = f"if({is_finite(value)}, {is_decimal}, {is_infinity})"
-    return f"if({is_plain} OR {spelling}, {value}, NULL)"
+    # Besides decimals the cast takes only hexadecimals, type suffixes and the names of infinity and NaN. The test is
+    # kept this short because the JVM does not compile the code for a row once it passes 8,000 bytes.
+    return f"if(if({is_finite(value)}, {text} NOT RLIKE '[xXdDfF]', {text} RLIKE '[iI]'), {value}, NULL)"
 
 
 def parse_losslessly(text: str, data_type: str) -> str:

@@ -22,6 +22,7 @@ from creditloom.sources.tables import LoanTables
 from tests.support import INF, NAN, assert_same_table, by_key, session_settings, tuples
 
 MISFITS = ["twelve,1", "1.5,1", "3000000000,1", "1,12d", '1,"1,5"', "1,1e50", "1,-4e38", "1,0x1p3", "1," + "9" * 39]
+MISFITS += ["1,1e50f", "1,0x1p999", "1,+NaN"]
 
 
 @pytest.fixture
