@@ -8,7 +8,9 @@ The others are found by a round trip in which no text is shuffled:
 2. Each bucket adds up its entries and answers each chunk with the weights of the shingles that documents share.
 3. Each chunk builds its documents' vectors from the answers.
 
-Chunks and buckets have a fixed size; their number grows with the corpus.
+Chunks and buckets have a fixed size; their number grows with the corpus. So that a chunk never writes to more than
+``MAX_BUCKETS`` buckets, nor a bucket hears from ever more chunks, a corpus beyond 32 GB is dealt into regions with
+buckets of their own. Like buckets of all regions then exchange their sums before they answer.
 """
 
 from __future__ import annotations
@@ -25,21 +27,27 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import bounds_of, from_binary, owners, scramble, spans, to_binary
 from creditloom.llm.tasks import Columns, map_groups, map_partitions
 from creditloom.llm.words import CHUNK_BYTES, chunks, split_words, strings
+from creditloom.operators.columns import stack_tables
+from creditloom.sources.workspace import materialize
 
-# A shingle is known by its bucket and 40 more bits of its hash, so about one in a million is taken for another at any
-# size of corpus. An entry is those bits and a 16-bit note: the document's number in the chunk if the shingle occurs
-# there once, or else the REPEATED flag and the number of documents that hold it.
+MAX_BUCKETS = 8192
+
+# A shingle is known by its bucket and 40 more bits of its hash, so about one in a million per region is counted with
+# another. An entry is those bits and a 16-bit note: the document's number in the chunk if the shingle occurs there
+# once, or else the REPEATED flag and the number of documents that hold it.
 _FINGERPRINT_BITS = 40
 _NOTE_BITS = 16
 _REPEATED = 1 << 15
 _ENTRY = np.dtype("V7")
-_MAX_BUCKETS = (1 << 23) - 1
+_SUM = np.dtype([("fingerprint", "<i8"), ("n_docs", "<i8")])
 
 _MESSAGES = "chunk long, bucket long, entries binary, idf binary, ledger binary"
+_SUMS = "region long, bucket long, part long, sums binary"
 _VECTORS = "doc_id long, digest binary, shared double, private double, shingles binary, weights binary"
 
 
@@ -66,11 +74,16 @@ def shingle_vectors(texts: DataFrame, width: int, idf_floor: float, min_shared:
     whose digest also occurs with a smaller id.
     """
     n_docs, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    n_buckets = min(n_bytes // CHUNK_BYTES + 1, _MAX_BUCKETS)
+    n_regions = n_bytes // (CHUNK_BYTES * MAX_BUCKETS) + 1
+    n_buckets = n_bytes // (CHUNK_BYTES * n_regions) + 1
     # Sorting makes a retried task cut the same chunks as the attempt whose entries some buckets have already counted.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     tallies = map_partitions(ordered, functools.partial(_tally_partition, width=width, n_buckets=n_buckets), _MESSAGES)
-    answers = map_groups(tallies, ["bucket"], functools.partial(_answer, n_docs=n_docs, floor=idf_floor), _MESSAGES)
+    answer = functools.partial(_answer, n_docs=n_docs, floor=idf_floor)
+    if n_regions == 1:
+        answers = map_groups(tallies, ["bucket"], answer, _MESSAGES)
+    else:
+        answers = map_groups(_with_corpus_sums(tallies, n_regions), ["region", "bucket"], answer, _MESSAGES)
     return map_groups(answers, ["chunk"], functools.partial(_assemble, min_shared=min_shared), _VECTORS)
 
 
@@ -124,14 +137,54 @@ def _tally(documents: pa.RecordBatch, width: int, n_buckets: int) -> tuple[np.nd
     return shingles, notes, _Ledger(documents["doc_id"].to_numpy(), digests, total_tf, shingles[used], user, tf)
 
 
+def _with_corpus_sums(tallies: DataFrame, n_regions: int) -> DataFrame:
+    """The tallies by ``region``, and for each of its buckets the ``sums`` of the shingles that other regions hold too.
+
+    A shingle adds one sum per region to the exchange, however frequent it is.
+    """
+    tallies = materialize(tallies.withColumn("region", F.pmod(F.xxhash64("chunk"), n_regions)), "shingle_tallies")
+    entries = tallies.where("entries IS NOT NULL").select("region", "bucket", "entries")
+    regional = map_groups(entries, ["region", "bucket"], functools.partial(_sum_region, n_parts=n_regions), _SUMS)
+    return stack_tables([tallies, map_groups(regional, ["bucket", "part"], _sum_corpus, _SUMS).drop("part")])
+
+
+def _sum_region(tallies: pa.RecordBatch, n_parts: int) -> Iterator[Columns]:
+    sums = _sum_entries(from_binary(tallies["entries"], _ENTRY)[0])[0]
+    parts, sizes = np.unique((sums["fingerprint"] * n_parts) >> _FINGERPRINT_BITS, return_counts=True)
+    sender = {key: [tallies[key][0].as_py()] * len(parts) for key in ("region", "bucket")}
+    yield {**sender, "part": parts, "sums": to_binary(sums, bounds_of(sizes))}
+
+
+def _sum_corpus(regional: pa.RecordBatch) -> Iterator[Columns]:
+    sums, bounds = from_binary(regional["sums"], _SUM)
+    _, which, n_regions = np.unique(sums["fingerprint"], return_inverse=True, return_counts=True)
+    spread = np.flatnonzero(n_regions[which] > 1)
+    totals = sums[spread]
+    totals["n_docs"] = np.bincount(which, sums["n_docs"])[which[spread]]
+    senders = {key: regional[key] for key in ("region", "bucket", "part")}
+    yield {**senders, "sums": to_binary(totals, np.searchsorted(spread, bounds))}
+
+
+def _sum_entries(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of documents per fingerprint, in order, and which of these sums each entry belongs to."""
+    fingerprints, notes = _unpack(entries)
+    distinct, which = np.unique(fingerprints, return_inverse=True)
+    sums = np.empty(len(distinct), _SUM)
+    sums["fingerprint"] = distinct
+    sums["n_docs"] = np.bincount(which, np.where(notes < _REPEATED, 1, notes - _REPEATED))
+    return sums, which
+
+
 def _answer(messages: pa.RecordBatch, n_docs: int, floor: float) -> Iterator[Columns]:
     ledgers, tallies = _separate(messages)
     yield _messages(ledgers["chunk"], ledgers["bucket"], ledger=ledgers["ledger"])
 
     entries, bounds = from_binary(tallies["entries"], _ENTRY)
-    fingerprints, notes = _unpack(entries)
-    which = np.unique(fingerprints, return_inverse=True)[1]
-    frequency = np.bincount(which, np.where(notes < _REPEATED, 1, notes - _REPEATED))[which]
+    sums, which = _sum_entries(entries)
+    if "sums" in messages.column_names:
+        totals = from_binary(messages["sums"].drop_null(), _SUM)[0]
+        sums[np.searchsorted(sums["fingerprint"], totals["fingerprint"])] = totals
+    frequency = sums["n_docs"][which]
     shared = np.flatnonzero(frequency > 1)
     idf = (1 - (1 - floor) * np.log(frequency[shared]) / math.log(max(n_docs, 2))).astype(np.float32)
     bounds = np.searchsorted(shared, bounds)

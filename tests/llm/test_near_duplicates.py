@@ -58,8 +58,10 @@ def test_samples_agree_as_often_as_the_sets_are_similar(scale):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_weights_are_counted_across_chunks_and_buckets(spark, table, monkeypatch):
+@pytest.mark.parametrize("max_buckets", [shingles.MAX_BUCKETS, 3])
+def test_weights_are_counted_across_chunks_buckets_and_regions(spark, table, monkeypatch, max_buckets):
     monkeypatch.setattr(shingles, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(shingles, "MAX_BUCKETS", max_buckets)
     texts = families()
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
         found = by_key(shingles.shingle_vectors(table(DOCUMENTS, texts.items()), 5, 0.5, 0), "doc_id")
@@ -82,6 +84,15 @@ def test_small_blocks_lose_no_link_and_add_none(table):
     assert tuples(found, "doc_id") == [(key, lowest, key == lowest) for key, lowest in sorted(expected.items())]
 
 
+def test_regions_of_single_documents_and_empty_ones_give_the_same_classes(spark, table, monkeypatch):
+    monkeypatch.setattr(shingles, "CHUNK_BYTES", 200)
+    monkeypatch.setattr(shingles, "MAX_BUCKETS", 2)
+    texts = {1: prose(1, 200), 2: prose(2, 200), 3: edited(prose(1, 200), 0, 1), 4: prose(2, 200), 5: "", 6: "alone"}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = duplicate_classes(table(DOCUMENTS, texts.items()))
+    assert dict(tuples(found.drop("kept"))) == {1: 1, 2: 2, 3: 1, 4: 2, 5: 5, 6: 6}
+
+
 def test_the_job_on_the_sample_documents(spark, tiny_data):
     texts = {row["doc_id"]: row["text"] for row in query(tiny_data, "FROM documents").to_pylist()}
     assert dict(tuples(jobs.similar_documents(spark, tiny_data).drop("kept"))) == classes_from_every_pair(texts)
