@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.rows import restore, set_aside, uniform
-from creditloom.operators.joins import lookup
+from creditloom.operators.joins import join_null_safe, lookup
 from creditloom.sources.workspace import materialize
 
 # A table of up to this many combinations is raked in one partition, which needs no shuffle between the margins.
@@ -86,19 +86,21 @@ def sampling_rates(
     tokens = F.sum(F.greatest(F.col(tokens_column).cast("long"), F.lit(0)))
     cells = materialize(documents.groupBy(_values(targets).alias("values")).agg(tokens.alias("tokens")), "cells")
     n_cells, n_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
-    wanted = budget * (n_tokens or 1)
+    wanted, few_cells = budget * (n_tokens or 1), n_cells <= MAX_UNSHUFFLED_CELLS
 
     def arranged(table: DataFrame) -> DataFrame:
-        return table.coalesce(1) if n_cells <= MAX_UNSHUFFLED_CELLS else table
+        return table.coalesce(1) if few_cells else table
 
-    margins = [_Margin(position, target) for position, target in enumerate(targets.values())]
+    margins = [_Margin(position, target, few_cells) for position, target in enumerate(targets.values())]
     cells = _with_goals(arranged(cells), margins, wanted).withColumn("factor", F.signum("tokens") * budget)
     rate, gap = F.least("factor", F.lit(float(max_repeats))), float("inf")
     for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
         for margin in margins * SWEEPS_PER_JOB:
-            scaled = F.col("factor") * F.coalesce(F.try_divide(margin.goal, margin.tokens_at(rate)), F.lit(0.0))
-            cells = cells.withColumn("factor", F.least(scaled, F.lit(1e100)))
-        gaps = [F.abs(margin.tokens_at(rate) - F.col(margin.goal)) / wanted for margin in margins]
+            scaled = F.col("factor") * F.coalesce(F.try_divide(margin.goal, margin.supply), F.lit(0.0))
+            cells = margin.with_supply(cells, rate).withColumn("factor", F.least(scaled, F.lit(1e100)))
+        for margin in margins:
+            cells = margin.with_supply(cells, rate)
+        gaps = [F.abs(F.col(margin.supply) - F.col(margin.goal)) / wanted for margin in margins]
         cells = arranged(materialize(cells.withColumn("gap", F.array_max(F.array(*gaps))), "raked_cells"))
         earlier_gap, gap = gap, cells.agg(F.max("gap")).first()[0] or 0.0
         if gap <= tolerance or earlier_gap - gap <= tolerance / 10:
@@ -114,17 +116,32 @@ class _Margin:
 
     position: int
     target: Target
+    few_cells: bool
 
     @property
     def goal(self) -> str:
         return f"goal_{self.position}"
 
+    @property
+    def supply(self) -> str:
+        return f"supply_{self.position}"
+
     @property
     def value(self) -> Column:
         return F.col("values")[self.position]
 
-    def tokens_at(self, rate: Column) -> Column:
-        return F.sum(F.col("tokens") * rate).over(Window.partitionBy(self.value))
+    def with_supply(self, cells: DataFrame, rate: Column) -> DataFrame:
+        """Add the tokens that all combinations with the same value contribute at this rate.
+
+        With millions of sources, a window would bring all combinations of one language into one task. Their sum is
+        then combined before the shuffle and stored, and adaptive execution broadcasts or splits the join by its size.
+        """
+        supply = F.sum(F.col("tokens") * rate)
+        if self.few_cells:
+            return cells.withColumn(self.supply, supply.over(Window.partitionBy(self.value)))
+        cells = materialize(cells.drop(self.supply).withColumn("value", self.value), "raked_cells")
+        totals = materialize(cells.groupBy("value").agg(supply.alias(self.supply)), "margin_totals")
+        return join_null_safe(cells, totals, ["value"]).drop("value")
 
     def weight(self, available: Column) -> Column:
         if isinstance(self.target, Tempered):
@@ -138,7 +155,8 @@ def _with_goals(cells: DataFrame, margins: Sequence[_Margin], wanted: float) ->
     """Add, for each margin, the number of tokens that the combination's value should contribute."""
     totals = []
     for margin in margins:
-        available, part = margin.tokens_at(F.lit(1.0)), f"part_{margin.position}"
+        cells = margin.with_supply(cells, F.lit(1.0))
+        available, part = F.col(margin.supply), f"part_{margin.position}"
         weight = F.when(available > 0, margin.weight(available)).otherwise(0.0)
         cells = cells.withColumns({margin.goal: weight, part: F.try_divide("tokens", available)})
         totals.append(F.sum(F.col(margin.goal) * F.col(part)))

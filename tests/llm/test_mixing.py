@@ -50,6 +50,22 @@ def test_rates_equal_those_of_textbook_raking(corpus, monkeypatch, max_unshuffle
     np.testing.assert_allclose(rates, fitted / tokens, rtol=1e-3)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_combinations_are_raked_without_gathering_a_value_in_one_task(table, monkeypatch):
+    plans, materialize = [], mixing.materialize
+
+    def recorded(step, label):
+        plans.append(plan_of(step))
+        return materialize(step, label)
+
+    monkeypatch.setattr(mixing, "MAX_UNSHUFFLED_CELLS", 0)
+    monkeypatch.setattr(mixing, "materialize", recorded)
+    documents = table("lang string, n_tokens int", [(None, 30), ("aa", 10), ("bb", 0)])
+    rates = sampling_rates(documents, {"lang": Tempered(0)}, budget=0.3)
+    assert {values[0]: rate for values, _, rate in rates.collect()} == pytest.approx({None: 0.2, "aa": 0.6, "bb": 0})
+    assert not re.search("Window|Coalesce 1", "".join(plans))
+
+
 def test_other_combinations_make_up_for_one_that_is_used_up(corpus):
     tokens, rates = as_cubes(sampling_rates(corpus, TARGETS, budget=0.55))
     assert rates.max() == 1
