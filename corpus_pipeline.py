@@ -27,30 +27,54 @@ from creditloom.sources.workspace import output_folder, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told. One that is kept and has no ``lang`` gets the predicted one."""
+    """Drop the documents whose language cannot be told. One that is kept and has no ``lang`` gets the predicted one.
+
+    NULL, empty and letterless texts go, as do those on which two languages tie. Long texts are judged whole. A NULL in
+    another column drops nothing, repeated rows stay, extra columns pass unchanged, and an empty table stays empty.
+    """
     identified = identify_languages(_working_copy(docs, "text", "lang"), fit_language_model(docs))
     return restore(identified.where("NOT rejected"), lang=F.coalesce("lang", "lang_pred"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. A widely copied article keeps its own, so that one copy survives."""
+    """Remove the lines that many sources share. A widely copied article keeps its own, so that one copy survives.
+
+    Every row stays, also a repeated one or one without an id, and ``n_chars`` becomes the length of its new text. NULL
+    and empty texts stay so and long ones are read whole. A NULL source counts as none, and a line exactly at the
+    threshold goes. Extra columns pass unchanged, and an empty table stays empty.
+    """
     cleaned = remove_boilerplate(docs, spare_copies=True, count_column=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    Of rows with the same id one stays, and rows without an id go. A NULL text is a copy of nothing, empty texts are
+    copies of each other, and long ones are compared whole. A pair exactly at the threshold is linked. Extra columns
+    pass unchanged, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of sources, languages and topics."""
+    """Sample the documents to the target shares of sources, languages and topics.
+
+    The draw depends on the id alone, so repeated rows stay or go together, and rows without an id share one draw.
+    A NULL source or language is a value of its own, and a tie between topics goes to the first. NULL and empty
+    texts weigh nothing and long ones count whole. Extra columns pass unchanged, and an empty table stays empty.
+    """
     described = describe_documents(_working_copy(docs, "doc_id", "text", "source", "lang"))
     return restore(mix_documents(described, MIXTURE_TARGETS, budget=MIXTURE_BUDGET))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and give each piece, with its tokens, a place in a sequence."""
+    """Encode the documents and give each piece, with its tokens, a place in a sequence.
+
+    Every row is packed, also a repeated one or one without an id. A NULL or empty text is just the end id, and a long
+    one fills several sequences. Pieces of equal length are ordered by a hash of their id. Other columns are not read,
+    and an empty table gives no pieces.
+    """
     return pack_documents(docs, Vocabulary.load(spark), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
 
 
