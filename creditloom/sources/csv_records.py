@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.columns import named
-from creditloom.operators.ordering import row_numbers
 from creditloom.sources.workspace import materialize
 
 # A record of more lines than this is taken for two stray quotes, and fails the read.
@@ -33,7 +32,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines are stored with their place in a split, because another scan might split the files differently."""
+    """Every line with its ``line_no``, and as ``odd_before`` the number of odd lines in the file's earlier splits.
+
+    The lines are stored with their place in a split, because another scan might split the files differently.
+    """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
@@ -42,17 +44,18 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "value",
     )
     lines = materialize(lines, "csv_lines")
-    splits = lines.groupBy("file", "split").agg(*named(n_lines="count(*)", last_place="max(place)"))
-    shift = "sum(n_lines) OVER (PARTITION BY file ORDER BY split) - last_place AS shift"
-    shifts = materialize(splits.selectExpr("file", "split", shift), "csv_splits")
-    return lines.join(shifts, ["file", "split"]).selectExpr("file", "place + shift AS line_no", "is_odd", "value")
+    so_far = "OVER (PARTITION BY file ORDER BY split)"
+    counts = named(n_lines="count(*)", n_odd="count_if(is_odd)", last_place="max(place)")
+    shifts = f"sum(n_lines) {so_far} - last_place AS shift", f"sum(n_odd) {so_far} - n_odd AS odd_before"
+    splits = materialize(lines.groupBy("file", "split").agg(*counts).selectExpr("file", "split", *shifts), "csv_splits")
+    return lines.join(splits, ["file", "split"]).selectExpr("*", "place + shift AS line_no")
 
 
 def _spans(lines: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of each record that has several."""
-    odd = row_numbers(lines.where("is_odd").select("file", "line_no"), ["file"], ["line_no"])
-    ends = named(first="min(line_no)", last="max(line_no)")
-    spans = materialize(odd.groupBy("file", *named(span="(row_no - 1) DIV 2")).agg(*ends), "csv_spans")
+    span = "(odd_before + row_number() OVER (PARTITION BY file, split ORDER BY line_no) - 1) DIV 2 AS span"
+    odd = lines.where("is_odd").selectExpr("file", "line_no", span)
+    spans = materialize(odd.groupBy("file", "span").agg(*named(first="min(line_no)", last="max(line_no)")), "csv_spans")
     if unclosed := spans.where(f"first = last OR last - first >= {MAX_RECORD_LINES}").first():
         raise ValueError(f"{unclosed.file}: a quote on or before line {unclosed['first']} is never closed")
     return spans
