@@ -61,8 +61,9 @@ def identify_languages(
 
     The prediction depends on the whole text and on nothing else, so repeated rows get the same. A tie goes to the
     language that sorts first. A text that is NULL, empty or without a letter is ``und`` with score 0, and rejected.
-    A model that knows no language calls every text ``und``, but has no ground to reject one with letters. The three
-    columns replace any of the same name and all others are kept. An empty table gives no rows.
+    One in a script that training never met gets a learnt language, also with score 0. A model that knows no language
+    calls every text ``und``, but has no ground to reject one with letters. The three columns replace any of the same
+    name and all others are kept. An empty table gives no rows.
     """
     ship_library(documents.sparkSession)
     shared_model = documents.sparkSession.sparkContext.broadcast(model)

@@ -35,17 +35,28 @@ _CALIBRATION_EXAMPLES = 4000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted classifier. Its logits are scaled by ``sharpness * words ** growth``, which makes them calibrated."""
+    """A fitted classifier, with the ``alphabet`` of the texts that it learnt from.
+
+    Its logits are scaled by ``sharpness * words ** growth``, which makes them calibrated.
+    """
 
     languages: tuple[str, ...]
+    alphabet: str
     embeddings: np.ndarray
     output: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
 
     def probabilities(self, words: Words) -> np.ndarray:
-        """The probability of each language, for each text of ``letter_words``."""
-        return _softmax(self.logits(words) * self.scale(np.diff(words.bounds)))
+        """The probability of each language, for each text of ``letter_words``.
+
+        A softmax always favours one of its classes. The share of the words without any letter of the alphabet is
+        therefore left to unknown languages, so that a foreign script scores 0 however few languages the model knows.
+        """
+        n_words = np.diff(words.bounds)
+        legible = pc.match_substring_regex(words.distinct, f"[{self.alphabet}]").to_numpy(zero_copy_only=False)
+        n_foreign = np.diff(np.searchsorted(np.flatnonzero(~legible[words.index]), words.bounds))
+        return _softmax(self.logits(words) * self.scale(n_words)) * (1 - n_foreign / np.maximum(n_words, 1))[:, None]
 
     def logits(self, words: Words) -> np.ndarray:
         """The raw scores. Subwords are summed once per distinct word, and then the words of each text."""
@@ -93,7 +104,7 @@ def train(texts: pa.Array, labels: Sequence[str], seed: int = 0) -> LanguageMode
     usable = np.flatnonzero(np.diff(words.bounds))
     languages, language = np.unique(np.array(labels, object)[usable], return_inverse=True)
     if not len(languages):
-        return LanguageModel((), np.zeros((N_BUCKETS, 0), np.float32), np.zeros((0, 0), np.float32))
+        return LanguageModel((), "", np.zeros((N_BUCKETS, 0), np.float32), np.zeros((0, 0), np.float32))
 
     documents = [usable[language == number] for number in range(len(languages))]
     held_out = [own[_HELD_OUT_EVERY - 1 :: _HELD_OUT_EVERY] for own in documents]
@@ -103,7 +114,8 @@ def train(texts: pa.Array, labels: Sequence[str], seed: int = 0) -> LanguageMode
     if len(languages) < DIMENSION:
         # Both layers are linear, so their product gives the same logits from a smaller table.
         embeddings, output = embeddings @ output, np.eye(len(languages), dtype=np.float32)
-    model = LanguageModel(tuple(languages), np.asfortranarray(embeddings), output)
+    alphabet = "".join(sorted(set("".join(strings(words.distinct)))))
+    model = LanguageModel(tuple(languages), alphabet, np.asfortranarray(embeddings), output)
     calibration = [held if len(held) else own for held, own in zip(held_out, documents)]
     return _calibrated(model, _Passages(words, calibration, random))
 

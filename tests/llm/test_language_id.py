@@ -64,6 +64,16 @@ def test_odd_texts(table, model):
     assert identify_languages(documents.limit(0), model).isEmpty()
 
 
+@pytest.mark.parametrize("languages", [["aa"], ["aa", "bb"]])
+def test_a_model_of_few_languages_still_rejects_foreign_scripts(table, languages):
+    rows = [row for row in ROWS if row[2] in languages]
+    model = train(pa.array([text for _, text, _ in rows]), [language for *_, language in rows])
+    texts = ["совсем другое письмо " * 20, "άλλη γραφή kami", f"{prose(0, 60)} цитата", prose(1, 5), None]
+    found = identify_languages(table("n int, text string", enumerate(texts)), model).orderBy("n").collect()
+    assert [row.rejected for row in found] == [True, True, False, False, True]
+    assert found[0].score == 0 and found[0].lang_pred in languages
+
+
 def test_a_filter_on_the_result_classifies_once_and_shuffles_nothing(table, model):
     plan = plan_of(identify_languages(table(LABELLED, ROWS), model).where("NOT rejected"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
