@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from creditloom.functions.flags import flag
 from creditloom.functions.missing import nan_to_null
@@ -16,6 +16,14 @@ from creditloom.functions.sql import quoted
 from creditloom.operators.columns import named, with_expressions
 from creditloom.operators.ordering import running_totals
 
+_BAND_FIGURES = {
+    "n_rows": "count(*)",
+    "n_bad": "count_if(is_bad)",
+    "min_score": "min(value)",
+    "max_score": "max(value)",
+    "default_rate": "count_if(is_bad) / count(*)",
+}
+
 
 def class_counts(rows: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
     """``n_bad`` and ``n_good`` per group and distinct ``value`` of the expression ``score``, where that is present."""
@@ -64,24 +72,22 @@ def roc_points(counts: DataFrame) -> DataFrame:
 
 def score_bands(rows: DataFrame, key: str, score: str, label: str, n_bands: int = 10) -> DataFrame:
     """Cut the scored rows into equal bands by ascending score, ties by key, and give the share of bad rows in each."""
-    scored = rows.selectExpr(
-        f"{quoted(key)} AS id", f"{nan_to_null(f'double({score})')} AS value", f"{quoted(label)} = 1 AS is_bad"
-    )
-    amounts = {"rows": "1", "bad": flag("is_bad")}
-    return (
-        running_totals(scored.where("value IS NOT NULL"), [], ["value", "id"], amounts)
-        .groupBy(*named(band=f"int({n_bands} * (rows_so_far - 1) DIV rows_total) + 1"))
-        .agg(
-            *named(
-                n_rows="count(*)",
-                n_bad="count_if(is_bad)",
-                min_score="min(value)",
-                max_score="max(value)",
-                default_rate="count_if(is_bad) / count(*)",
-                captured_share="try_divide(max(bad_so_far), max(bad_total))",
-            )
-        )
-    )
+    captured = "try_divide(max(bad_so_far), max(bad_total))"
+    return _equal_bands(rows, key, score, label, n_bands).agg(*named(_BAND_FIGURES, captured_share=captured))
+
+
+def calibration_bands(rows: DataFrame, key: str, score: str, label: str, n_bands: int = 10) -> DataFrame:
+    """The bands of ``score_bands``, with how well the scores hold as probabilities of being bad.
+
+    ``mean_score`` should be near ``default_rate``. ``z_score`` is the surplus of bad rows in standard deviations, and
+    NULL if the scores leave nothing to chance. ``brier_score`` is the mean squared error.
+    """
+    fit = {
+        "mean_score": "avg(value)",
+        "z_score": "try_divide(count_if(is_bad) - sum(value), sqrt(sum(value * (1 - value))))",
+        "brier_score": "avg(pow(value - int(is_bad), 2))",
+    }
+    return _equal_bands(rows, key, score, label, n_bands).agg(*named(_BAND_FIGURES | fit))
 
 
 def class_bands(cells: DataFrame, groups: Sequence[str], label: str, n_bands: int = 10) -> DataFrame:
@@ -136,6 +142,15 @@ def distribution_gap(cells: DataFrame, groups: Sequence[str], in_first: str) ->
     )
 
 
+def _equal_bands(rows: DataFrame, key: str, score: str, label: str, n_bands: int) -> GroupedData:
+    scored = rows.selectExpr(
+        f"{quoted(key)} AS id", f"{nan_to_null(f'double({score})')} AS value", f"{quoted(label)} = 1 AS is_bad"
+    )
+    amounts = {"rows": "1", "bad": flag("is_bad")}
+    ranked = running_totals(scored.where("value IS NOT NULL"), [], ["value", "id"], amounts)
+    return ranked.groupBy(*named(band=f"int({n_bands} * (rows_so_far - 1) DIV rows_total) + 1"))
+
+
 def _running_good(partition: Sequence[str], order: str) -> str:
     within = f"PARTITION BY {', '.join(partition)}" if partition else ""
     return f"sum(n_good) OVER ({within} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
