@@ -20,7 +20,7 @@ def test_the_number_of_trees_is_left_to_the_preset_unless_given():
     given = ([], ["--rounds", "7"], ["--rounds", "all"])
     assert [parser.parse_args(["score_with_bureau", "data", *extra]).rounds for extra in given] == [None, 7, None]
     limits = [inspect.signature(job).parameters.get("rounds") for job in jobs().values()]
-    assert [limit.default for limit in limits if limit] == [None] * 17
+    assert [limit.default for limit in limits if limit] == [None] * 18
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, tiny_data, tmp_path, capsys):
