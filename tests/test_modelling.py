@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -171,3 +173,13 @@ def test_resuming_with_other_rows_or_settings_is_refused(examples, tmp_path):
         FoldTraining(examples, QUICK.limited_to(9), str(tmp_path)).run()
     with pytest.raises(FileNotFoundError, match="fold 0 is not finished"):
         FoldTraining(examples, QUICK, str(tmp_path)).models()
+
+
+@pytest.mark.parametrize(("room_for", "expected"), [(0.5, 1), (2.5, 2), (100, 5)])
+def test_folds_run_side_by_side_only_while_their_rows_fit(spark, examples, tmp_path, monkeypatch, room_for, expected):
+    per_core = int(room_for * 603 * len(examples.names) / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("creditloom.modelling.examples._MOST_CACHED_VALUES_PER_CORE", per_core)
+    threads = set()
+    monkeypatch.setattr(FoldTraining, "_fit_fold", lambda *_: threads.add(threading.get_ident()) or time.sleep(0.3))
+    assert FoldTraining(examples, QUICK, str(tmp_path)).run() == [0, 1, 2, 3, 4]
+    assert len(threads) == expected
