@@ -183,3 +183,13 @@ def test_folds_run_side_by_side_only_while_their_rows_fit(spark, examples, tmp_p
     monkeypatch.setattr(FoldTraining, "_fit_fold", lambda *_: threads.add(threading.get_ident()) or time.sleep(0.3))
     assert FoldTraining(examples, QUICK, str(tmp_path)).run() == [0, 1, 2, 3, 4]
     assert len(threads) == expected
+
+
+@pytest.mark.parametrize(("rows_per_core", "width"), [(100, 20), (400, 20), (100, 80)])
+def test_a_task_gets_no_more_values_from_a_longer_or_wider_table(spark, monkeypatch, rows_per_core, width):
+    monkeypatch.setattr("creditloom.modelling.examples._MOST_VALUES_PER_TASK", 2_000)
+    n_rows = rows_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows).selectExpr("id AS sk_id_curr", *(f"id + {at} AS x{at}" for at in range(width)))
+    stored = Examples.of(rows).checkpointed(n_rows).rows
+    assert n_rows * width / stored.rdd.getNumPartitions() == 2_000
+    assert tuples(stored.select("sk_id_curr"), "sk_id_curr") == [(key,) for key in range(n_rows)]
