@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from creditloom.catalog import jobs
-from creditloom.operators.incremental import refresh_summary, upsert_newer
+from creditloom.operators.incremental import refresh_summary, rows_of_groups, upsert_newer
 from creditloom.plans.features.model_inputs import model_input_tables, prepare_application_inputs
-from creditloom.plans.maintenance.bureau_reports import refresh_bureau_profile
+from creditloom.plans.maintenance.bureau_reports import refresh_bureau_profile, stored_loans
 from creditloom.sources import keyed_table
 from creditloom.sources.appended_table import AppendedTable
 from creditloom.sources.deliveries import parse_lines
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.tables import LoanTables
 from tests.awkward_data import awkward_rows, write_tables
 from tests.support import assert_matches_sql, tuples
 
@@ -182,3 +183,24 @@ def test_model_input_tables_are_flat_and_numeric(spark, tiny_data, tmp_path):
     train, test = (spark.read.parquet(str(tmp_path / name)) for name in ("train", "test"))
     assert (len(train.columns), test.columns) == (448, [name for name in train.columns if name != "target"])
     assert {data_type for _, data_type in train.dtypes} == {"int", "bigint", "double"}
+
+
+def test_a_large_history_is_written_once(spark, tiny_data, tmp_path, monkeypatch):
+    tables = LoanTables(spark, tiny_data)
+    expected = tuples(tables["bureau"].select("sk_id_bureau", "sk_id_curr"), "sk_id_bureau")
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", len(expected) // 3 + 1)
+    loans = stored_loans(tables, str(tmp_path))
+    assert (loans.version(), loans.n_partitions) == (1, 3)
+    assert tuples(loans.read().select("sk_id_bureau", "sk_id_curr"), "sk_id_bureau") == expected
+    with pytest.raises(FileExistsError):
+        loans.create(loans.read())
+
+
+@pytest.mark.parametrize(("n_groups", "is_copied"), [(2, True), (40, False)])
+def test_a_table_is_regrouped_only_for_few_groups(spark, tmp_path, monkeypatch, n_groups, is_copied):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", 50)
+    stored = KeyedTable(spark, str(tmp_path), "id")
+    stored.upsert(spark.range(200).selectExpr("id", "id DIV 2 AS owner"))
+    found = rows_of_groups(stored, spark.range(n_groups).toDF("owner"))
+    assert tuples(found.select("id", "owner"), "id") == [(key, key // 2) for key in range(2 * n_groups)]
+    assert (tmp_path / "by_owner").exists() == is_copied
