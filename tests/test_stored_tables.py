@@ -204,3 +204,27 @@ def test_a_table_is_regrouped_only_for_few_groups(spark, tmp_path, monkeypatch,
     found = rows_of_groups(stored, spark.range(n_groups).toDF("owner"))
     assert tuples(found.select("id", "owner"), "id") == [(key, key // 2) for key in range(2 * n_groups)]
     assert (tmp_path / "by_owner").exists() == is_copied
+
+
+@pytest.mark.parametrize("n_rows", [600, 1800])
+def test_a_summary_is_built_in_bounded_tasks_even_if_one_group_is_large(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr("creditloom.operators.incremental.ROWS_PER_SUMMARY_TASK", 100)
+    source, summary = KeyedTable(spark, str(tmp_path / "a"), "id"), KeyedTable(spark, str(tmp_path / "b"), "owner")
+    source.upsert(spark.range(n_rows, numPartitions=1).selectExpr("id", "if(id % 2 = 0, 0, id % 200) AS owner"))
+    task_sizes = []
+
+    def summarise(rows):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        task_sizes.extend(size for _, size in tuples(tasks))
+        return rows.groupBy("owner").count()
+
+    refresh_summary(summary, source, summarise)
+    assert max(task_sizes) <= 150
+    assert tuples(summary.read(), "owner") == [(0, n_rows // 2), *((key, n_rows // 200) for key in range(1, 200, 2))]
+
+
+def test_a_stored_partition_can_be_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 100)
+    stored = KeyedTable(spark, str(tmp_path), "id")
+    stored.upsert(spark.range(400, numPartitions=1))
+    assert (len(stored.read().inputFiles()), stored.read().count()) == (4, 400)
