@@ -19,7 +19,7 @@ from creditloom.sources import workspace
 from creditloom.sources.csv_files import read_csv, write_csv, write_score_file
 from creditloom.sources.schemas import SOURCE_TABLES
 from creditloom.sources.tables import LoanTables
-from tests.support import INF, NAN, assert_same_table, by_key, session_settings, tuples
+from tests.support import INF, NAN, assert_same_table, by_key, plan_of, session_settings, tuples
 
 MISFITS = ["twelve,1", "1.5,1", "3000000000,1", "1,12d", '1,"1,5"', "1,1e50", "1,-4e38", "1,0x1p3", "1," + "9" * 39]
 MISFITS += ["1,1e50f", "1,0x1p999", "1,+NaN"]
@@ -199,3 +199,9 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_each_number_is_parsed_once(spark, csv_file):
+    table = read_csv(spark, csv_file("n,x,y\n1,2.5,NA\n2,-inf,3\n"), {"n": "int", "x": "double", "y": "float"})
+    assert plan_of(table).count("try_cast(") == 3
+    assert tuples(table, "n") == [(1, 2.5, None), (2, -INF, 3.0)]
