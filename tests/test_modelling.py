@@ -162,6 +162,19 @@ def test_folds_survive_a_crash_and_never_see_their_own_rows(examples, tmp_path,
         assert report[fold]["valid_auc"] == pytest.approx(auc_of(fold_model, own_rows))
 
 
+def test_folds_are_dealt_and_counted_without_rereading_the_features(spark, model, examples, tmp_path, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+    watched = examples.rows.mapInArrow(lambda batches: (n_read.add(len(b)) or b for b in batches), examples.rows.schema)
+    monkeypatch.setattr(Ensemble, "fit", lambda *_: model)
+    folds = FoldTraining(replace(examples, rows=watched), QUICK, str(tmp_path), n_folds=2)
+    folds.run()
+    # Once for the fingerprint, and per fold for its two curves, its offset and its scores.
+    assert n_read.value == 603 * (1 + 2 * 4)
+    n_bad = dict(tuples(folds.out_of_fold_scores().groupBy("fold").sum("target")))
+    sizes = folds.report().select("fold", "n_train", "n_valid", "n_valid_bad")
+    assert tuples(sizes, "fold") == [(0, 301, 302, n_bad[0]), (1, 302, 301, n_bad[1])]
+
+
 def test_resuming_with_other_rows_or_settings_is_refused(examples, tmp_path):
     FoldTraining(examples, QUICK, str(tmp_path)).run(max_new_folds=0)
     with pytest.raises(ValueError, match="labelled_rows changed"):
