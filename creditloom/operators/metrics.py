Hold less in each task of matrix_train_test_drift

Symptom: On large tables matrix_train_test_drift spills while it counts and sorts the values of its 430 features.
Evidence: On 148,501 applications a task of the join and count held 375 MB and one of the sort 202 MB, because every value carried its column's name and tasks were sized by compressed bytes.
Fix: Columns go by number until the last step, and the number of joining and sorting tasks grows with the number of applicants.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1603 -> 1763 s, shuffle 4.66 -> 4.06 GB, spill 0.38 -> 0.00 GB, read 1.83 -> 1.81 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 997 -> 608 MB; at 6 GB of input CPU 5721 -> 5745 s, shuffle 27.18 -> 27.47 GB, spill 2.04 -> 0.00 GB, read 9.74 -> 9.56 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 940 -> 675 MB; with hot keys, at 1 GB of input CPU 1605 -> 1358 s, shuffle 4.41 -> 3.86 GB, spill 0.35 -> 0.00 GB, read 1.88 -> 1.87 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 997 -> 557 MB.

@@ -117,18 +117,19 @@ def class_bands(cells: DataFrame, groups: Sequence[str], label: str, n_bands: in
     )
 
 
-def distribution_gap(cells: DataFrame, groups: Sequence[str], in_first: str) -> DataFrame:
+def distribution_gap(cells: DataFrame, groups: Sequence[str], in_first: str, n_slices: int | None = None) -> DataFrame:
     """Compare ``value`` between the rows that meet the condition ``in_first`` and the others.
 
     Per group: ``n_first`` and ``n_second`` (values present), ``null_share_first``, ``null_share_second`` and
     ``max_gap``, the two-sample Kolmogorov-Smirnov distance, which is NULL if either side has no values.
+    See ``running_totals`` for ``n_slices``.
     """
     counts = cells.groupBy(*groups, *named(value=nan_to_null("value"))).agg(
         *named(rows_first=f"count_if({in_first})", rows_second=f"count_if(NOT ({in_first}))")
     )
     present = {side: f"if(value IS NULL, 0, rows_{side})" for side in ("first", "second")}
     return (
-        running_totals(counts, groups, ["value"], present)
+        running_totals(counts, groups, ["value"], present, n_slices)
         .groupBy(*groups)
         .agg(
             *named(

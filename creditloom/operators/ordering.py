@@ -16,26 +16,39 @@ from creditloom.sources.workspace import materialize
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], amounts: Mapping[str, str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str | Column],
+    amounts: Mapping[str, str],
+    n_slices: int | None = None,
 ) -> DataFrame:
     """Add, for each named SQL expression in ``amounts``, the columns ``<name>_so_far`` and ``<name>_total``.
 
     The first is the sum over the group's rows up to and including this one, the second over the whole group.
     ``order`` must tell the rows of a group apart, so count tied rows into one first. Amounts must not be NULL.
+
+    ``n_slices`` fixes the number of slices and of the tasks that sort them. Without it Spark sizes those tasks by
+    their compressed bytes, which for narrow rows are a small part of what the sort holds.
     """
-    return accumulate(store_slices(rows, groups, order), order, amounts)
+    return accumulate(store_slices(rows, groups, order, n_slices), order, amounts, n_slices)
 
 
-def store_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def store_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], n_slices: int | None = None
+) -> DataFrame:
     """The rows with ``_slice``, which grows with their order, and with their group as one NULL-safe key ``_group``.
 
     Range bounds are sampled, so the slices are stored: all their readers, and any retried task, must agree on them.
     """
     labels = {"_group": F.struct(*groups) if groups else F.lit(0), "_slice": F.spark_partition_id()}
-    return materialize(rows.repartitionByRange(*groups, *order).withColumns(labels), "slices")
+    keys = [*groups, *order]
+    ranges = rows.repartitionByRange(n_slices, *keys) if n_slices else rows.repartitionByRange(*keys)
+    return materialize(ranges.withColumns(labels), "slices")
 
 
-def accumulate(slices: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, str]) -> DataFrame:
+def accumulate(
+    slices: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, str], n_tasks: int | None = None
+) -> DataFrame:
     """The second half of ``running_totals``, for callers that have another use for the stored slices."""
     sums = slices.groupBy("_group", "_slice").agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
     earlier = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -50,7 +63,8 @@ def accumulate(slices: DataFrame, order: Sequence[str | Column], amounts: Mappin
         f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(F.expr(amount)).over(in_slice)
         for name, amount in amounts.items()
     }
-    return slices.join(offsets, ["_group", "_slice"]).withColumns(so_far).drop("_group", "_slice")
+    dealt = slices.repartition(n_tasks, "_group", "_slice") if n_tasks else slices
+    return dealt.join(offsets, ["_group", "_slice"]).withColumns(so_far).drop("_group", "_slice")
 
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import applications, bureau, matrix
+from creditloom.functions.sql import literal_list, quoted
 from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.operators.column_stats import for_every_column, null_counts, numeric_health, shape, value_counts
 from creditloom.operators.columns import melt, named, numeric_columns, small_table, stack_labelled, with_expressions
@@ -15,6 +18,11 @@ from creditloom.operators.ordering import head_rows
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, HISTORY_TABLES, SOURCE_TABLES, TARGET
 from creditloom.sources.tables import LoanTables
 
+# An applicant's features take about 4 KB in the joins, and each value that is new to the task another 80 bytes.
+_MOST_APPLICANTS_PER_TASK = 15_000
+# Sorting a value takes twice the memory of counting it, and slices are dealt by hash, so some tasks get several.
+_SLICES_PER_TASK = 3
+
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the sources, the history blocks and the full table, to show that no applicant is lost."""
@@ -59,9 +67,15 @@ def matrix_train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Computed features are compared in single precision, so that the order of a sum cannot tell equal values apart.
     """
     tables = LoanTables(spark, data_dir)
-    features = matrix.feature_table(tables["applications"], tables, "all_history")
+    rows, n_slices = tables["applications"], None
+    # Each row becomes hundreds of cells, which Spark does not foresee when it sizes tasks by the bytes they read.
+    needed = math.ceil(rows.count() / _MOST_APPLICANTS_PER_TASK)
+    if needed > 1:
+        n_tasks = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows, n_slices = rows.repartition(n_tasks, APPLICANT), max(n_tasks, needed * _SLICES_PER_TASK)
+    features = matrix.feature_table(rows, tables, "all_history")
     computed = numeric_columns(features, exclude=tables["applications"].columns)
-    return _drift(with_expressions(features, {name: f"float({name})" for name in computed}))
+    return _drift(with_expressions(features, {name: f"float({name})" for name in computed}), n_slices)
 
 
 def matrix_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +109,14 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete.fillna(0, ["n_applicants", "n_with_history", "n_rows", "max_rows"])
 
 
-def _drift(rows: DataFrame) -> DataFrame:
+def _drift(rows: DataFrame, n_slices: int | None = None) -> DataFrame:
     columns = matrix.feature_names(rows)
-    gaps = distribution_gap(melt(rows, columns, [TARGET]), ["column_name"], in_first=f"{TARGET} IS NOT NULL")
+    # Every distinct value is hashed and sorted together with its column, so columns go by number until the end.
+    numbers = [str(number) for number in range(len(columns))]
+    numbered = rows.select(TARGET, *map(quoted, columns)).toDF(TARGET, *numbers)
+    cells = with_expressions(melt(numbered, numbers, [TARGET]), {"feature": "int(column_name)"})
+    gaps = distribution_gap(cells, ["feature"], in_first=f"{TARGET} IS NOT NULL", n_slices=n_slices)
+    gaps = with_expressions(gaps, {"feature": f"string(array({literal_list(columns)})[feature])"})
     drift = gaps.toDF("column_name", "n_train", "n_test", "null_share_train", "null_share_test", "max_gap")
     return for_every_column(drift, columns, zero=["n_train", "n_test"])
 
