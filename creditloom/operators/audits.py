Shuffle each history once in repeated_rows_audit

Symptom: repeated_rows_audit shuffled 442 MB for 0.08 GB of input.
Evidence: Each table was shuffled by its whole rows and then by its key, and neither step shrank it: the 5,919,273 payments moved as 183 MB and again as 70 MB.
Fix: Rows are shuffled once by key and compared within it. A scan of the key columns first finds hot keys, whose rows are still combined before they move.
Effect: at 1 GB of input CPU 723 -> 479 s, shuffle 4.95 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.94 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 3221 -> 1948 s, shuffle 29.88 -> 20.29 GB, spill 2.49 -> 0.00 GB, read 4.62 -> 5.64 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 1275 -> 369 MB; with hot keys, at 1 GB of input CPU 596 -> 656 s, shuffle 4.60 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 2.00 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 805 -> 235 MB.

@@ -1,4 +1,4 @@
-"""Checks of keys and repeated rows. Each counts per key first, so a hot key or a much copied row is one row."""
+"""Checks of keys and repeated rows. A hot key or a much copied row is counted where it lies, before any shuffle."""
 
 from __future__ import annotations
 
@@ -6,9 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import quoted
+from creditloom.functions.sql import literal_list, quoted
 from creditloom.operators.cleaning import nans_to_nulls
 from creditloom.operators.columns import named
+from creditloom.operators.joins import HOT_KEY_SHARE
+
+# So many buckets that an average one holds half the share of a hot key.
+_N_BUCKETS = round(2 / HOT_KEY_SHARE)
+# Fewer rows are no burden on a task, whatever their share of the table.
+_FEWEST_HOT_ROWS = 10_000
 
 
 def link_audit(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -25,12 +31,50 @@ def link_audit(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def repetition_audit(table: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """One row: all rows, distinct rows, distinct values of ``grain``, and how many of those have differing rows."""
-    distinct_rows = nans_to_nulls(table).groupBy(*map(quoted, table.columns)).agg(*named(_copies="count(*)"))
-    per_key = distinct_rows.groupBy(*grain).agg(*named(_copies="sum(_copies)", _variants="count(*)"))
+    """One row: all rows, distinct rows, distinct values of ``grain``, and how many of those have differing rows.
+
+    Most keys have one row or a few, which combining cannot shrink, so they are shuffled once, by key. A hot key would
+    swamp its task that way, so a scan of the key columns first finds the rows that have to be combined instead.
+    """
+    rows, keys = nans_to_nulls(table), [quoted(name) for name in grain]
+    is_hot = _in_hot_bucket(rows, keys)
+    counts = _count_by_sorting(rows.where(f"NOT ({is_hot})"), keys)
+    counts = counts.unionByName(_count_by_combining(rows.where(is_hot), keys))
+    return counts.agg(*named({name: f"coalesce(sum({name}), 0)" for name in counts.columns}))
+
+
+def _in_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A condition that holds for the hot keys, and for the others that share a hash bucket with one.
+
+    Buckets are counted because counting the keys themselves would shuffle every one of them.
+    """
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {_N_BUCKETS})"
+    sizes = dict(rows.groupBy(*named(bucket=bucket)).count().collect())
+    limit = max(_FEWEST_HOT_ROWS, HOT_KEY_SHARE * sum(sizes.values()))
+    hot = sorted(number for number, size in sizes.items() if size >= limit)
+    return f"{bucket} IN ({literal_list(hot)})" if hot else "false"
+
+
+def _count_by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each row adds to the audit's counts. Sorted within their key, copies of a row share a rank."""
+    others = [name for name in map(quoted, rows.columns) if name not in keys]
+    in_key = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(others or keys)})"
+    ranks = named(place=f"row_number() {in_key}", first_copy=f"rank() {in_key}", variant=f"dense_rank() {in_key}")
+    return rows.select(*ranks).selectExpr(
+        "1 AS n_rows",
+        "int(place = first_copy) AS n_distinct_rows",
+        "int(place = 1) AS n_grain_keys",
+        "int(place = first_copy AND variant = 2) AS n_conflicting_keys",
+    )
+
+
+def _count_by_combining(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each key adds to the audit's counts. This takes two shuffles, but no task gets all the rows of a key."""
+    distinct_rows = rows.groupBy(*map(quoted, rows.columns)).agg(*named(_copies="count(*)"))
+    per_key = distinct_rows.groupBy(*keys).agg(*named(_copies="sum(_copies)", _variants="count(*)"))
     return per_key.selectExpr(
-        "coalesce(sum(_copies), 0) AS n_rows",
-        "coalesce(sum(_variants), 0) AS n_distinct_rows",
-        "count(*) AS n_grain_keys",
-        "count_if(_variants > 1) AS n_conflicting_keys",
+        "_copies AS n_rows",
+        "_variants AS n_distinct_rows",
+        "1 AS n_grain_keys",
+        "int(_variants > 1) AS n_conflicting_keys",
     )
