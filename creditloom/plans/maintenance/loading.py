@@ -34,7 +34,8 @@ def load_csv_sources(
     folder = output_folder(spark, output_dir, "load_csv_sources")
 
     def load(name: str) -> tuple[str, DataFrame]:
-        return name, content_summary(store(sources[name], files.child(folder, f"{name}.parquet")))
+        path = files.child(folder, f"{name}.parquet")
+        return name, content_summary(sources[name], during=lambda rows: store(rows, path))
 
     return stack_labelled(dict(map_concurrently(spark, load, LOADED_TABLES)), "table_name")
 
